@@ -75,7 +75,7 @@ def snapshot_date_from_filename(c: Column | str) -> Column:
     year = F.when(yy >= 69, yy + 1900).otherwise(yy + 2000)
     iso = F.format_string("%04d-%02d-%02d", year, month, day)
     valid = F.instr(name, "_") > 0
-    valid = valid & rest.rlike(pattern) & F.try_to_date(iso, F.lit("yyyy-MM-dd")).isNotNull()
+    valid = valid & rest.rlike(pattern) & F.try_to_date(iso, "yyyy-MM-dd").isNotNull()
     return F.when(valid, iso)
 
 
