@@ -45,7 +45,8 @@ def test_distinct_tickers_within_five_percent(spark, sf_dir):
 
 
 def test_weight_quartiles_rank_within_tolerance(spark, sf_dir):
-    _, got = spark_rows(Q.approx_weight_quantiles(spark, sf_dir))
+    got = [(r["indice"], r["data"], r["n"], r["p25"], r["p50"], r["p75"])
+           for r in Q.approx_weight_quantiles(spark, sf_dir).collect()]
     con = duckdb_views(sf_dir)
     _, exact = duck_rows(con, SQL.WEIGHT_QUANTILES_EXACT_SQL)
     exact_by_key = {(r[0], r[1]): r for r in exact}
