@@ -86,10 +86,7 @@ NOTICE_ENVELOPE = T.StructType([
         T.StructField("eventTime", T.StringType()),
         T.StructField("s3", T.StructType([
             T.StructField("bucket", T.StructType([T.StructField("name", T.StringType())])),
-            T.StructField("object", T.StructType([
-                T.StructField("key", T.StringType()),
-                T.StructField("size", T.LongType()),
-            ])),
+            T.StructField("object", T.StructType([T.StructField("key", T.StringType())])),
         ])),
     ]))),
 ])
