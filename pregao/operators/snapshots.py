@@ -28,32 +28,36 @@ GOLD_COLUMNS = ["soma_qtd_teorica", "soma_participacao", "soma_variacao_particip
 
 # --------------------------------------------------------------------------- deliveries
 
-def delivery_ranking(landing: DataFrame) -> DataFrame:
+def delivery_ranking(landing: DataFrame, source: str | None = None) -> DataFrame:
     """One row per delivery (indice, data, lote_id) with its time and its recency rank.
 
     ``ordem`` is 1 for the newest delivery of a snapshot (greatest recebido_em, ties to the
-    greatest lote_id), 2 for the one before, and so on. Deliveries are few (one per index and
-    date), so the window over them is small whatever the row volume.
+    greatest lote_id), 2 for the one before, and so on. When deliveries come from several
+    sources, ``source`` names an integer column that is part of the delivery key and breaks
+    time ties before lote_id (greater wins). Deliveries are few (one per index and date), so
+    the window over them is small whatever the row volume.
     """
-    deliveries = (landing.groupBy("indice", "data", "lote_id")
-                  .agg(F.max("recebido_em").alias("recebido_em")))
-    order = Window.partitionBy(*SNAPSHOT).orderBy(F.col("recebido_em").desc(),
-                                                  F.col("lote_id").desc())
+    key = ["indice", "data", "lote_id"] + ([source] if source else [])
+    deliveries = landing.groupBy(*key).agg(F.max("recebido_em").alias("recebido_em"))
+    order = [F.col("recebido_em").desc()] + ([F.col(source).desc()] if source else [])
+    order.append(F.col("lote_id").desc())
     return (deliveries
-            .withColumn("ordem", F.row_number().over(order))
+            .withColumn("ordem", F.row_number().over(Window.partitionBy(*SNAPSHOT).orderBy(*order)))
             .withColumn("entregas", F.count(F.lit(1)).over(Window.partitionBy(*SNAPSHOT))))
 
 
-def newest_delivery_keys(landing: DataFrame) -> DataFrame:
-    """(indice, data, lote_id, recebido_em, entregas) of the newest delivery of every snapshot."""
-    return (delivery_ranking(landing).where(F.col("ordem") == 1)
-            .select("indice", "data", "lote_id", "recebido_em", "entregas"))
+def newest_delivery_keys(landing: DataFrame, source: str | None = None) -> DataFrame:
+    """Key, time and delivery count of the newest delivery of every snapshot."""
+    key = ["indice", "data", "lote_id"] + ([source] if source else [])
+    return (delivery_ranking(landing, source).where(F.col("ordem") == 1)
+            .select(*key, "recebido_em", "entregas"))
 
 
-def newest_delivery_rows(landing: DataFrame) -> DataFrame:
+def newest_delivery_rows(landing: DataFrame, source: str | None = None) -> DataFrame:
     """Landing rows of the newest delivery of each (indice, data); older deliveries are ignored."""
-    keys = broadcast_if_small(newest_delivery_keys(landing).select("indice", "data", "lote_id"))
-    return landing.join(keys, ["indice", "data", "lote_id"], "left_semi")
+    key = ["indice", "data", "lote_id"] + ([source] if source else [])
+    keys = broadcast_if_small(newest_delivery_keys(landing, source).select(*key))
+    return landing.join(keys, key, "left_semi")
 
 
 def select_newest_deliveries(landing: DataFrame) -> DataFrame:
@@ -125,9 +129,9 @@ def merge_into_history(history: DataFrame, refined_landing: DataFrame) -> DataFr
     return _pick_one_per_holding(kept.unionByName(fresh))
 
 
-def merged_snapshots(history: DataFrame, landing: DataFrame) -> DataFrame:
+def merged_snapshots(history: DataFrame, landing: DataFrame, source: str | None = None) -> DataFrame:
     """The merged snapshot set M: newest landing deliveries upserted over stored history."""
-    refined = refine(newest_delivery_rows(landing))
+    refined = refine(newest_delivery_rows(landing, source))
     return merge_into_history(history, refined)
 
 

@@ -47,7 +47,7 @@ def register_table(spark: SparkSession, name: str, schema: T.StructType, keys: l
                    path: str) -> None:
     """Create an external Parquet table over ``path`` if it does not exist (database included)."""
     if "." in name:
-        database = name.split(".", 1)[0]
+        database = name.split(".", 1)[0].strip("`")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     partitioned = f" PARTITIONED BY ({', '.join(f'`{k}`' for k in keys)})" if keys else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema, keys)}) USING parquet"
@@ -55,5 +55,12 @@ def register_table(spark: SparkSession, name: str, schema: T.StructType, keys: l
 
 
 def recover_partitions(spark: SparkSession, name: str) -> None:
-    """Make partitions written straight to the table's location visible in the catalog."""
-    spark.catalog.recoverPartitions(name)
+    """Make partitions written straight to the table's location visible in the catalog.
+
+    A table whose location has not been written yet has nothing to recover.
+    """
+    try:
+        spark.catalog.recoverPartitions(name)
+    except Exception as err:
+        if "does not exist" not in str(err):
+            raise
