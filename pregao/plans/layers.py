@@ -90,9 +90,12 @@ def read_layer(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def refresh_layers(spark: SparkSession, history: DataFrame, landing: DataFrame,
-                   tables: LayerTables, source: str | None = None) -> DataFrame:
+                   tables: LayerTables, source: str | None = None,
+                   changed: DataFrame | None = None) -> DataFrame:
     """Upsert landing deliveries over ``history`` and rewrite the affected layer dates.
 
+    ``landing`` holds every delivery known so far; ``changed`` (indice, data) says which
+    snapshots received new deliveries in this run (default: every snapshot in ``landing``).
     Returns, for every (camada, indice, data) present in a written table, its row count.
     """
     register_layer_tables(spark, tables)
@@ -105,7 +108,7 @@ def refresh_layers(spark: SparkSession, history: DataFrame, landing: DataFrame,
     calendar = keys.select("indice", "data", order.alias("data_anterior"),
                            following.alias("data_seguinte"))
     calendar = broadcast_if_small(calendar)
-    delivered = landing.select(*S.SNAPSHOT).distinct()
+    delivered = (changed if changed is not None else landing).select(*S.SNAPSHOT).distinct()
     touched = calendar.join(delivered, S.SNAPSHOT, "left_semi")
 
     all_dates = calendar.select("data").distinct()
