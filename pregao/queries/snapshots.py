@@ -82,3 +82,9 @@ def cast_snapshot_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     renamed = S.rename_report_columns(_landing(spark, source_dir))
     return S.cast_measures(renamed).select("lote_id", "indice", "codigo", "data",
                                            "qtd_teorica", "participacao")
+
+
+def forecast_daily_quantity_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast of each index's next total quantity change, with its one-step backtest error."""
+    from pregao.operators.forecast import forecast_daily_change
+    return forecast_daily_change(S.daily_quantity_change(silver(spark, source_dir)))
