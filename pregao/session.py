@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -61,20 +62,31 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, which ``DataFrame.checkpoint`` also uses.
+
+    On a cluster it must be set (``spark.checkpoint.dir``); only a local-mode session without
+    one gets a fresh scratch folder, because there every task runs on this machine.
+    """
+    base = checkpoint_dir(spark)
+    if base:
+        return base.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="pregao-local-") + "/checkpoints")
+    raise ValueError("no shared folder: set spark.checkpoint.dir (and optionally spark.pregao.lakeDir)")
+
+
 def lake_dir(spark: SparkSession) -> str:
     """Root folder for tables and stream state written by the jobs.
 
     ``spark.pregao.lakeDir`` wins; otherwise a ``pregao-lake`` folder inside the shared
-    checkpoint folder. There is deliberately no machine-local fallback.
+    checkpoint folder.
     """
+    base = shared_dir(spark)
     value = spark.conf.get(LAKE_DIR_CONF, None)
     if value:
         return value.rstrip("/")
-    base = checkpoint_dir(spark)
-    if not base:
-        raise ValueError(
-            "no shared output folder: set spark.pregao.lakeDir or spark.checkpoint.dir")
-    return base.rstrip("/") + "/pregao-lake"
+    return base + "/pregao-lake"
 
 
 def source_lake_dir(spark: SparkSession, source_dir: str) -> str:
