@@ -183,32 +183,62 @@ _EMA_CARRY = T.StructType([
 
 
 def _ema_from_zero(alpha: float):
-    """Per bucket: EMA started from a zero state (``_local``) and the decay of the carried state."""
-    def run(pdf):
+    """EMA of each (series, bucket) run started from a zero state, plus the carried-state decay.
+
+    Input partitions hold whole (series, bucket) runs sorted by time and id; Arrow batches
+    are processed one at a time with pandas' grouped EWM (vectorised over all runs of the
+    batch). A run that continues into the next batch carries its state and length over.
+    """
+    def run(batches):
         import numpy as np
         import pandas as pd
-        pdf = pdf.sort_values(["captured_at", "response_id"], kind="mergesort")
-        prices = pdf["preco"].to_numpy(dtype="float64")
-        seeded = pd.Series(np.concatenate([[0.0], prices]))
-        pdf["_local"] = seeded.ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
-        pdf["_decay"] = np.power(1.0 - alpha, np.arange(1, len(prices) + 1, dtype="float64"))
-        return pdf[[f.name for f in _EMA_PART.fields]]
+        carry_key, carry_state, carry_len = None, 0.0, 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = (pdf["asset"].astype(str) + "\x00" + pdf["vs_currency"].astype(str) + "\x00"
+                    + pdf["_bucket"].astype(str)).to_numpy()
+            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            sizes = np.diff(np.r_[starts, len(keys)])
+            seeds = np.zeros(len(starts))
+            offsets = np.zeros(len(starts), dtype="int64")
+            if keys[0] == carry_key:
+                seeds[0], offsets[0] = carry_state, carry_len
+            # Interleave one seed value before each run, then a grouped EWM over the runs.
+            run_of_row = np.repeat(np.arange(len(starts)), sizes)
+            data_pos = np.arange(len(keys)) + run_of_row + 1
+            seed_pos = starts + np.arange(len(starts))
+            values = np.empty(len(keys) + len(starts))
+            values[data_pos] = pdf["preco"].to_numpy(dtype="float64")
+            values[seed_pos] = seeds
+            groups = np.repeat(np.arange(len(starts)), sizes + 1)
+            smoothed = (pd.Series(values).groupby(groups).ewm(alpha=alpha, adjust=False).mean()
+                        .to_numpy())
+            local = smoothed[data_pos]
+            position = np.arange(len(keys)) - starts[run_of_row] + offsets[run_of_row] + 1
+            pdf = pdf.assign(_local=local, _decay=np.power(1.0 - alpha, position.astype("float64")))
+            carry_key, carry_state, carry_len = keys[-1], float(local[-1]), int(position[-1])
+            yield pdf[[f.name for f in _EMA_PART.fields]]
     return run
 
 
-def _carry_between_buckets(pdf):
-    """Per series: EMA state entering each bucket, chaining the bucket summaries in order."""
-    pdf = pdf.sort_values("_bucket")
-    state = None
-    entering = []
-    for first, last_local, last_decay in zip(pdf["_primeiro"], pdf["_ultimo_local"],
-                                             pdf["_ultimo_decay"]):
-        if state is None:
-            state = first
-        entering.append(state)
-        state = last_local + last_decay * state
-    pdf["_entrada"] = entering
-    return pdf[[f.name for f in _EMA_CARRY.fields]]
+def _carry_between_buckets(batches):
+    """EMA state entering each bucket, chaining each series' bucket summaries in order.
+
+    Input partitions hold whole series sorted by bucket; one row per (series, bucket), so the
+    loop runs over summaries, never over quotes.
+    """
+    key, state = None, None
+    for pdf in batches:
+        entering = []
+        for asset, currency, first, last_local, last_decay in zip(
+                pdf["asset"], pdf["vs_currency"], pdf["_primeiro"], pdf["_ultimo_local"],
+                pdf["_ultimo_decay"]):
+            if (asset, currency) != key:
+                key, state = (asset, currency), first
+            entering.append(state)
+            state = last_local + last_decay * state
+        yield pdf.assign(_entrada=entering)[[f.name for f in _EMA_CARRY.fields]]
 
 
 def tick_price_ema(valid: DataFrame, alpha: float = 0.1) -> DataFrame:
@@ -217,19 +247,21 @@ def tick_price_ema(valid: DataFrame, alpha: float = 0.1) -> DataFrame:
     ema(first) = its price; ema(next) = alpha * price + (1 - alpha) * ema(previous). Each
     hour of a series is computed in parallel from a zero state, then the state entering each
     hour is chained over the small per-hour summaries, and applied as
-    ema = local + decay * entering_state.
+    ema = local + decay * entering_state. Python runs once per Arrow batch, not per group.
     """
     rows = with_bucket(valid.select("response_id", "asset", "vs_currency", "captured_at", "preco"),
                        "captured_at")
-    local = (rows.groupBy(*SERIES, "_bucket").applyInPandas(_ema_from_zero(alpha), _EMA_PART)
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    runs = (rows.repartition(*SERIES, "_bucket")
+            .sortWithinPartitions(*SERIES, "_bucket", "captured_at", "response_id"))
+    local = runs.mapInPandas(_ema_from_zero(alpha), _EMA_PART).persist(StorageLevel.MEMORY_AND_DISK)
     order = F.struct("captured_at", "response_id")
     summary = local.groupBy(*SERIES, "_bucket").agg(
         F.min_by("preco", order).alias("_primeiro"),
         F.max_by("_local", order).alias("_ultimo_local"),
         F.max_by("_decay", order).alias("_ultimo_decay"))
-    carry = broadcast_if_small(
-        summary.groupBy(*SERIES).applyInPandas(_carry_between_buckets, _EMA_CARRY))
+    chained = (summary.repartition(*SERIES).sortWithinPartitions(*SERIES, "_bucket")
+               .mapInPandas(_carry_between_buckets, _EMA_CARRY))
+    carry = broadcast_if_small(chained)
     return (local.join(carry, SERIES + ["_bucket"])
             .select("response_id", "asset", "vs_currency", "captured_at", "preco",
                     (F.col("_local") + F.col("_decay") * F.col("_entrada")).alias("ema")))

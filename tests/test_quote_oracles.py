@@ -30,8 +30,14 @@ def test_matches_sql(spark, request, which, query, sql):
     assert_same_rows(query(spark, source), duckdb_views(source), sql)
 
 
-def test_ema_matches_sequential_recurrence(spark, sf_dir):
-    got = {r["response_id"]: r["ema"] for r in Q.tick_price_ema(spark, sf_dir).collect()}
+@pytest.mark.parametrize("batch_rows", [10000, 7])
+def test_ema_matches_sequential_recurrence(spark, sf_dir, batch_rows):
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    try:
+        got = {r["response_id"]: r["ema"] for r in Q.tick_price_ema(spark, sf_dir).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
     con = duckdb_views(sf_dir)
     rows = con.sql("WITH " + SQL.VALID_CTE + " SELECT response_id, asset, vs_currency, preco FROM valid"
                    " ORDER BY asset, vs_currency, captured_at, response_id").fetchall()
