@@ -38,20 +38,29 @@ def dedupe_quote_captures(responses: DataFrame) -> DataFrame:
 def valid_quotes(responses: DataFrame) -> DataFrame:
     """Distinct captures with status 200 and a price (zero kept), the input of price analytics.
 
-    The status filter reaches the Parquet scan, so failed captures are never parsed.
+    The status filter reaches the Parquet scan, so failed captures are never shuffled or
+    parsed. Copies are collapsed first and the JSON is parsed after that shuffle, so parsing
+    runs spread over the shuffle partitions whatever the input's split count.
     """
-    ok = responses.where(F.col("status_code") == 200)
+    ok = (responses.where(F.col("status_code") == 200)
+          .select("response_id", "asset", "vs_currency", "captured_at", "body").distinct())
     priced = ok.select("response_id", "asset", "vs_currency", "captured_at",
                        PF.quote_price("body", "asset", "vs_currency").alias("preco"))
-    return priced.where(F.col("preco").isNotNull()).distinct()
+    return priced.where(F.col("preco").isNotNull())
 
 
 def captures_with_validity(responses: DataFrame) -> DataFrame:
-    """Distinct captures (without body) with ``valida``: whether the capture is a valid quote."""
+    """Distinct captures (without body) with ``valida``: whether the capture is a valid quote.
+
+    Only bodies of status-200 captures travel through the de-duplication shuffle and are
+    parsed after it.
+    """
+    body = F.when(F.col("status_code") == 200, F.col("body")).alias("body")
+    distinct = (responses.select("response_id", "asset", "vs_currency", "captured_at",
+                                 "status_code", body).distinct())
     price = F.when(F.col("status_code") == 200, PF.quote_price("body", "asset", "vs_currency"))
-    return (responses.select("response_id", "asset", "vs_currency", "captured_at", "status_code",
-                             price.isNotNull().alias("valida"))
-            .distinct())
+    return distinct.select("response_id", "asset", "vs_currency", "captured_at", "status_code",
+                           price.isNotNull().alias("valida"))
 
 
 def split_capture_time(responses: DataFrame) -> DataFrame:
@@ -153,9 +162,9 @@ def approx_daily_price_percentiles(valid: DataFrame, accuracy: int = 10_000) ->
 
 def approx_distinct_assets_hourly(responses: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC hour: approximate distinct assets captured and with a valid quote."""
-    price = F.when(F.col("status_code") == 200, PF.quote_price("body", "asset", "vs_currency"))
-    return (responses.select(PF.utc_hour_start("captured_at").alias("hora"), "asset",
-                             F.when(price.isNotNull(), F.col("asset")).alias("_valido"))
+    caps = captures_with_validity(responses)
+    return (caps.select(PF.utc_hour_start("captured_at").alias("hora"), "asset",
+                        F.when(F.col("valida"), F.col("asset")).alias("_valido"))
             .groupBy("hora").agg(
                 F.approx_count_distinct("asset", rsd).alias("ativos"),
                 F.approx_count_distinct("_valido", rsd).alias("ativos_validos")))
