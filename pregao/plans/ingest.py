@@ -32,8 +32,9 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 QUARANTINE_KEYS = ["data_carteira", "file_name"]
 
-# Landing rows are partitioned per delivery, so rewriting a delivery replaces it exactly.
-LANDING_KEYS = ["data", "lote_id"]
+# Landing rows are partitioned by snapshot date; a batch replaces its own deliveries inside
+# the dates it touches and keeps every other delivery of those dates.
+LANDING_KEYS = ["data"]
 
 
 @dataclass(frozen=True)
@@ -63,8 +64,20 @@ def write_quarantine(files: DataFrame, path: str) -> None:
 
 
 def write_landing_batch(rows: DataFrame, path: str) -> None:
-    """Write landing rows partitioned per (data, lote_id): a rerun replaces, never duplicates."""
-    write_partitioned(rows.select(*R.LANDING_COLUMNS), path, LANDING_KEYS)
+    """Write landing rows by date; the batch's deliveries replace any earlier copy of themselves.
+
+    The stored rows of the touched dates that belong to other deliveries are kept, so writing
+    the same batch twice, or a batch after a failure, never duplicates a delivery. The merged
+    dates are checkpointed before the partitions they were read from are replaced.
+    """
+    spark = rows.sparkSession
+    batch = rows.select(*R.LANDING_COLUMNS)
+    dates = batch.select("data").distinct()
+    lots = batch.select("lote_id").distinct()
+    stored = (read_landing(spark, path).join(dates, "data", "left_semi")
+              .join(lots, "lote_id", "left_anti").select(*R.LANDING_COLUMNS))
+    merged = stored.unionByName(batch).checkpoint(eager=True)
+    write_partitioned(merged, path, LANDING_KEYS)
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
