@@ -19,18 +19,22 @@ from pregao.operators.snapshots import (
 HOLDING_VALUES = ["codigo", "acao", "tipo", "qtd_teorica", "participacao"]
 
 
-def latest_snapshot_per_index(merged: DataFrame) -> DataFrame:
+def _keys(merged: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return (merged if keys is None else keys).select(*SNAPSHOT)
+
+
+def latest_snapshot_per_index(merged: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """All rows of each index's greatest stored date (not the latest row per ticker)."""
-    newest = broadcast_if_small(merged.groupBy("indice").agg(F.max("data").alias("max_data")))
+    newest = broadcast_if_small(_keys(merged, keys).groupBy("indice").agg(F.max("data").alias("max_data")))
     return (merged.join(newest, "indice")
             .where(F.col("data") == F.col("max_data"))
             .select("indice", "max_data", *HOLDING_VALUES))
 
 
-def snapshot_as_of_date(merged: DataFrame, as_of: str) -> DataFrame:
+def snapshot_as_of_date(merged: DataFrame, as_of: str, keys: DataFrame | None = None) -> DataFrame:
     """Each index's composition as it stood on ``as_of``: its greatest snapshot on or before it."""
     current = broadcast_if_small(
-        merged.where(F.col("data") <= F.lit(as_of))
+        _keys(merged, keys).where(F.col("data") <= F.lit(as_of))
         .groupBy("indice").agg(F.max("data").alias("data_vigente")))
     return (merged.where(F.col("data") <= F.lit(as_of))
             .join(current, "indice")
@@ -38,13 +42,13 @@ def snapshot_as_of_date(merged: DataFrame, as_of: str) -> DataFrame:
             .select("indice", "data_vigente", *HOLDING_VALUES))
 
 
-def ticker_membership_spells(merged: DataFrame) -> DataFrame:
+def ticker_membership_spells(merged: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Maximal runs of consecutive index calendar dates at which a ticker is held.
 
     Gaps-and-islands: position of the date in the index calendar minus the position of the
     row in the ticker's own series is constant along a spell.
     """
-    calendar = broadcast_if_small(snapshot_calendar(merged).select("indice", "data", "posicao"))
+    calendar = broadcast_if_small(snapshot_calendar(_keys(merged, keys)).select("indice", "data", "posicao"))
     per_ticker = Window.partitionBy("indice", "codigo").orderBy("data")
     rows = (merged.select("indice", "codigo", "data")
             .join(calendar, SNAPSHOT)
@@ -55,9 +59,9 @@ def ticker_membership_spells(merged: DataFrame) -> DataFrame:
             .select("indice", "codigo", "inicio", "fim", "datas"))
 
 
-def share_class_changes(merged: DataFrame) -> DataFrame:
+def share_class_changes(merged: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Holdings whose share-class label differs from their row in the previous snapshot."""
-    paired = holdings_with_previous(merged)
+    paired = holdings_with_previous(merged, keys)
     prev_tipo = F.col("anterior.tipo")
     return (paired.where(F.col("anterior").isNotNull() & ~F.col("tipo").eqNullSafe(prev_tipo))
             .select("indice", "data", "codigo", prev_tipo.alias("tipo_anterior"), "tipo"))
@@ -100,9 +104,9 @@ def snapshot_concentration(merged: DataFrame) -> DataFrame:
                     F.when(F.col("hhi") != 0, 1.0 / F.col("hhi")).alias("membros_efetivos")))
 
 
-def snapshot_calendar_gaps(merged: DataFrame) -> DataFrame:
+def snapshot_calendar_gaps(merged: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Weekdays strictly inside each index's covered period with no snapshot of that index."""
-    calendar = snapshot_calendar(merged).select("indice", "data")
+    calendar = _keys(merged, keys).distinct()
     spans = calendar.groupBy("indice").agg(F.min("data").alias("ini"), F.max("data").alias("fim"))
     days = (spans.select("indice", F.explode(F.sequence(
                 F.to_date("ini"), F.to_date("fim"), F.expr("INTERVAL 1 DAY"))).alias("dia"),
@@ -238,13 +242,14 @@ def top_weighted_holdings(merged: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("indice", "data", "posicao", *HOLDING_VALUES)
 
 
-def ticker_weight_moving_average(merged: DataFrame, snapshots: int = 5) -> DataFrame:
+def ticker_weight_moving_average(merged: DataFrame, snapshots: int = 5,
+                                 keys: DataFrame | None = None) -> DataFrame:
     """Each holding's mean weight over the index's last ``snapshots`` snapshot dates.
 
     Dates where the ticker is absent (or unweighted) are skipped, and ``n`` says how many
     weights were averaged. The window is per (indice, codigo), ranged over calendar positions.
     """
-    calendar = broadcast_if_small(snapshot_calendar(merged).select("indice", "data", "posicao"))
+    calendar = broadcast_if_small(snapshot_calendar(_keys(merged, keys)).select("indice", "data", "posicao"))
     span = (Window.partitionBy("indice", "codigo").orderBy("posicao")
             .rangeBetween(-(snapshots - 1), 0))
     return (merged.join(calendar, SNAPSHOT)

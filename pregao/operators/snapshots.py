@@ -115,14 +115,17 @@ def _pick_one_per_holding(rows: DataFrame) -> DataFrame:
                     "data", "codigo", "indice", "w.origem"))
 
 
-def merge_into_history(history: DataFrame, refined_landing: DataFrame) -> DataFrame:
+def merge_into_history(history: DataFrame, refined_landing: DataFrame,
+                       landed: DataFrame | None = None) -> DataFrame:
     """Replace whole snapshots of ``history`` with the refined landing snapshots.
 
     Every (indice, data) present in ``refined_landing`` is taken from it; every other keeps its
     history rows. A date missing from landing never deletes history. Returns the refined
     columns plus ``origem`` ('landing' or 'history'), one row per (indice, data, codigo).
+    ``landed`` may give those (indice, data) keys from a cheaper source than the refined rows.
     """
-    landed = broadcast_if_small(refined_landing.select(*SNAPSHOT).distinct())
+    landed = broadcast_if_small(
+        (landed if landed is not None else refined_landing).select(*SNAPSHOT).distinct())
     kept = (history.join(landed, SNAPSHOT, "left_anti")
             .select(*REFINED_COLUMNS).withColumn("origem", F.lit("history")))
     fresh = refined_landing.select(*REFINED_COLUMNS).withColumn("origem", F.lit("landing"))
@@ -132,17 +135,28 @@ def merge_into_history(history: DataFrame, refined_landing: DataFrame) -> DataFr
 def merged_snapshots(history: DataFrame, landing: DataFrame, source: str | None = None) -> DataFrame:
     """The merged snapshot set M: newest landing deliveries upserted over stored history."""
     refined = refine(newest_delivery_rows(landing, source))
-    return merge_into_history(history, refined)
+    return merge_into_history(history, refined, landing.select(*SNAPSHOT))
+
+
+def snapshot_keys(history: DataFrame, landing: DataFrame) -> DataFrame:
+    """The (indice, data) of every snapshot of the merged set, from a narrow scan of the inputs.
+
+    Every landing snapshot has a newest delivery with rows, and every history snapshot is
+    either kept or replaced, so these are exactly the merged set's snapshots, without
+    computing the merge.
+    """
+    return history.select(*SNAPSHOT).unionByName(landing.select(*SNAPSHOT)).distinct()
 
 
 # --------------------------------------------------------------------------- calendar
 
-def snapshot_calendar(merged: DataFrame) -> DataFrame:
+def snapshot_calendar(keys: DataFrame) -> DataFrame:
     """Each index's distinct snapshot dates with the previous one (``data_anterior``) and position.
 
-    Small (indices x dates); the window runs per index over its dates only.
+    ``keys`` is any frame with (indice, data): the merged set itself or, cheaper, its
+    snapshot keys. Small (indices x dates); the window runs per index over its dates only.
     """
-    dates = merged.select(*SNAPSHOT).distinct()
+    dates = keys.select(*SNAPSHOT).distinct()
     order = Window.partitionBy("indice").orderBy("data")
     return (dates.withColumn("data_anterior", F.lag("data").over(order))
             .withColumn("posicao", F.row_number().over(order)))
@@ -150,7 +164,7 @@ def snapshot_calendar(merged: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- silver
 
-def holdings_with_previous(merged: DataFrame) -> DataFrame:
+def holdings_with_previous(merged: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Merged rows at every date except each index's first, with the holding's previous row.
 
     The previous snapshot is one date for the whole index: the greatest stored date before
@@ -160,7 +174,7 @@ def holdings_with_previous(merged: DataFrame) -> DataFrame:
     the merge produced, so this adds no shuffle.
     """
     calendar = broadcast_if_small(
-        snapshot_calendar(merged).where(F.col("data_anterior").isNotNull())
+        snapshot_calendar(merged if keys is None else keys).where(F.col("data_anterior").isNotNull())
         .select("indice", "data", "data_anterior"))
     per_ticker = Window.partitionBy("indice", "codigo").orderBy("data")
     prev = F.lag(F.struct(
@@ -194,9 +208,9 @@ def silver_from_previous(paired: DataFrame) -> DataFrame:
     )
 
 
-def silver_snapshot_deltas(merged: DataFrame) -> DataFrame:
-    """The silver layer over a merged snapshot set."""
-    return silver_from_previous(holdings_with_previous(merged))
+def silver_snapshot_deltas(merged: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """The silver layer over a merged snapshot set (``keys``: its snapshot keys, if at hand)."""
+    return silver_from_previous(holdings_with_previous(merged, keys))
 
 
 # --------------------------------------------------------------------------- gold and series

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pregao.operators import analytics as A
 from pregao.operators import snapshots as S
-from pregao.queries.snapshots import merged, silver
+from pregao.queries.snapshots import merged, silver, snapshot_keys
 
 # Default reference date of snapshot_as_of_date (a market holiday in the sample calendar).
 DEFAULT_AS_OF = "2031-03-03"
@@ -18,22 +18,22 @@ def _m(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_snapshot_per_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every index's most recent snapshot, all of its rows."""
-    return A.latest_snapshot_per_index(_m(spark, source_dir))
+    return A.latest_snapshot_per_index(_m(spark, source_dir), snapshot_keys(spark, source_dir))
 
 
 def snapshot_as_of_date(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Every index's composition as it stood on a chosen date."""
-    return A.snapshot_as_of_date(_m(spark, source_dir), as_of)
+    return A.snapshot_as_of_date(_m(spark, source_dir), as_of, snapshot_keys(spark, source_dir))
 
 
 def ticker_membership_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each ticker's continuous spells of membership in each index."""
-    return A.ticker_membership_spells(_m(spark, source_dir))
+    return A.ticker_membership_spells(_m(spark, source_dir), snapshot_keys(spark, source_dir))
 
 
 def share_class_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Holdings whose share-class label changed since the previous snapshot."""
-    return A.share_class_changes(_m(spark, source_dir))
+    return A.share_class_changes(_m(spark, source_dir), snapshot_keys(spark, source_dir))
 
 
 def rebalance_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def snapshot_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def snapshot_calendar_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekdays without a snapshot inside each index's covered period."""
-    return A.snapshot_calendar_gaps(_m(spark, source_dir))
+    return A.snapshot_calendar_gaps(_m(spark, source_dir), snapshot_keys(spark, source_dir))
 
 
 def ticker_index_memberships(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def gold_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def index_total_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total quantity per snapshot with its true change next to the flagship sum of deltas."""
     m = _m(spark, source_dir)
-    daily = S.daily_quantity_change(S.silver_snapshot_deltas(m))
+    daily = S.daily_quantity_change(S.silver_snapshot_deltas(m, snapshot_keys(spark, source_dir)))
     return A.index_total_quantity(m, daily)
 
 
@@ -101,4 +101,4 @@ def top_weighted_holdings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ticker_weight_moving_average(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each holding's weight smoothed over the index's last five snapshots."""
-    return A.ticker_weight_moving_average(_m(spark, source_dir), 5)
+    return A.ticker_weight_moving_average(_m(spark, source_dir), 5, snapshot_keys(spark, source_dir))

@@ -21,9 +21,15 @@ def merged(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.merged_snapshots(_history(spark, source_dir), _landing(spark, source_dir))
 
 
+def snapshot_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(indice, data) of every merged snapshot, from a narrow scan of history and landing."""
+    return S.snapshot_keys(_history(spark, source_dir), _landing(spark, source_dir))
+
+
 def silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver rows over the merged set of a source folder."""
-    return S.silver_snapshot_deltas(merged(spark, source_dir).drop("origem"))
+    return S.silver_snapshot_deltas(merged(spark, source_dir).drop("origem"),
+                                    snapshot_keys(spark, source_dir))
 
 
 def refine_landing_rows(spark: SparkSession, source_dir: str) -> DataFrame:
