@@ -53,10 +53,15 @@ def newest_delivery_keys(landing: DataFrame, source: str | None = None) -> DataF
             .select(*key, "recebido_em", "entregas"))
 
 
-def newest_delivery_rows(landing: DataFrame, source: str | None = None) -> DataFrame:
-    """Landing rows of the newest delivery of each (indice, data); older deliveries are ignored."""
+def newest_delivery_rows(landing: DataFrame, source: str | None = None,
+                         keys: DataFrame | None = None) -> DataFrame:
+    """Landing rows of the newest delivery of each (indice, data); older deliveries are ignored.
+
+    ``keys`` may pass the (already size-checked) result of ``newest_delivery_keys``.
+    """
     key = ["indice", "data", "lote_id"] + ([source] if source else [])
-    keys = broadcast_if_small(newest_delivery_keys(landing, source).select(*key))
+    if keys is None:
+        keys = broadcast_if_small(newest_delivery_keys(landing, source).select(*key))
     return landing.join(keys, key, "left_semi")
 
 
@@ -134,8 +139,10 @@ def merge_into_history(history: DataFrame, refined_landing: DataFrame,
 
 def merged_snapshots(history: DataFrame, landing: DataFrame, source: str | None = None) -> DataFrame:
     """The merged snapshot set M: newest landing deliveries upserted over stored history."""
-    refined = refine(newest_delivery_rows(landing, source))
-    return merge_into_history(history, refined, landing.select(*SNAPSHOT))
+    key = ["indice", "data", "lote_id"] + ([source] if source else [])
+    newest = broadcast_if_small(newest_delivery_keys(landing, source).select(*key))
+    refined = refine(newest_delivery_rows(landing, source, newest))
+    return merge_into_history(history, refined, newest.select(*SNAPSHOT))
 
 
 def snapshot_keys(history: DataFrame, landing: DataFrame) -> DataFrame:
