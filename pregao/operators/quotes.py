@@ -8,12 +8,12 @@ status 200 whose body holds a price at [asset][vs_currency].
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pregao import functions as PF
-from pregao.functions.timeparts import MICROS_PER_HOUR, MICROS_PER_SECOND
+from pregao.functions.timeparts import MICROS_PER_SECOND
 from pregao.operators.series import (
     previous_in_series, running_max_in_series, trailing_window_stats, with_bucket,
 )

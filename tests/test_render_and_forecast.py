@@ -4,7 +4,6 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from pregao import schemas
 from pregao.operators import reports as R
 from pregao.operators import snapshots as S
 from pregao.operators.forecast import forecast_daily_change

@@ -4,6 +4,7 @@ import os
 import time
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pregao import schemas
@@ -12,7 +13,7 @@ from pregao.queries import streams as Q
 from pregao.queries import streams_sql as SQL
 from pregao.sources import read_table
 from pregao.streaming import jobs as J
-from tests.compare import assert_same_rows, duckdb_views, spark_rows
+from tests.compare import assert_same_rows, duckdb_views
 
 CASES = [
     (Q.stream_price_ticks, SQL.PRICE_TICKS_SQL),
@@ -31,8 +32,7 @@ def test_matches_sql(spark, request, which, query, sql):
 
 def _split_into_files(df, folder, order_col, parts):
     """Write ``df`` as ``parts`` Parquet files in ``order_col`` order, one file per part."""
-    ranked = df.withColumn("_parte", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col)))
+    ranked = df.withColumn("_parte", F.ntile(parts).over(Window.orderBy(order_col)))
     paths = []
     for i in range(1, parts + 1):
         path = os.path.join(folder, f"parte-{i:03d}")
