@@ -67,7 +67,8 @@ def write_landing_batch(rows: DataFrame, path: str) -> None:
     """Write landing rows by date; the batch's deliveries replace any earlier copy of themselves.
 
     The stored rows of the touched dates that belong to other deliveries are kept, so writing
-    the same batch twice, or a batch after a failure, never duplicates a delivery. The merged
+    the same batch twice, or a batch after a failure, never duplicates a delivery. A delivery
+    must arrive whole in one batch (a report file, an uploaded landing file). The merged
     dates are checkpointed before the partitions they were read from are replaced.
     """
     spark = rows.sparkSession
