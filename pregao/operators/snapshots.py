@@ -3,10 +3,12 @@
 A snapshot is the full composition of one index (``indice``) at one date (``data``), one row
 per ticker (``codigo``). Dates are ``yyyy-MM-dd`` text, so text order is date order.
 
-Physical layout: the merged set is hash-partitioned by (indice, codigo) once; the merge's
-aggregation and the per-ticker window that finds each holding's previous row both reuse that
-partitioning, so merge + silver cost a single shuffle of the rows. The per-index calendar
-(distinct (indice, data)) is tiny and joined by broadcast after a size check.
+Physical layout: the merge is an aggregation by (indice, data, codigo) whose partial
+(map-side) step collapses repeated rows before anything is shuffled, so past reruns that
+stored a snapshot many times never concentrate in one task. The silver window then
+partitions the compact merged rows by (indice, codigo); each such group is bounded by the
+number of dates. The per-index calendar (distinct (indice, data)) is tiny, built from a
+narrow key scan, and joined by broadcast after a size check.
 """
 
 from __future__ import annotations
@@ -110,12 +112,11 @@ def refine_landing_rows(landing: DataFrame) -> DataFrame:
 def _pick_one_per_holding(rows: DataFrame) -> DataFrame:
     """One row per (indice, data, codigo): greatest qtd_teorica, then participacao, acao, tipo.
 
-    NULL ranks lowest. Exact repeats collapse. The input is hash-partitioned by
-    (indice, codigo), which this aggregation and the silver window both reuse.
+    NULL ranks lowest. Exact repeats collapse, first within each input partition (partial
+    aggregation), so copies are combined before the shuffle.
     """
     best = F.max(F.struct("qtd_teorica", "participacao", "acao", "tipo", "origem")).alias("w")
-    return (rows.repartition("indice", "codigo")
-            .groupBy(*HOLDING).agg(best)
+    return (rows.groupBy(*HOLDING).agg(best)
             .select("w.acao", "w.tipo", "w.qtd_teorica", "w.participacao",
                     "data", "codigo", "indice", "w.origem"))
 
@@ -177,8 +178,8 @@ def holdings_with_previous(merged: DataFrame, keys: DataFrame | None = None) ->
     The previous snapshot is one date for the whole index: the greatest stored date before
     this one. A ticker absent from that snapshot (new, or returning after a gap) has no
     previous row. Implemented as a per-(indice, codigo) lag, which is right exactly when the
-    ticker's own previous date equals the index's previous date; the partitioning is the one
-    the merge produced, so this adds no shuffle.
+    ticker's own previous date equals the index's previous date; a per-ticker group holds at
+    most one row per date.
     """
     calendar = broadcast_if_small(
         snapshot_calendar(merged if keys is None else keys).where(F.col("data_anterior").isNotNull())

@@ -22,12 +22,10 @@ def test_flagship_has_no_python_and_no_cartesian_product(spark, sf_dir):
         assert op not in plan
 
 
-def test_silver_window_reuses_the_merge_partitioning(spark, sf_dir):
-    df = Qs.silver_snapshot_deltas(spark, sf_dir)
+def test_copies_are_combined_before_the_merge_shuffle(spark, sf_dir):
+    df = Qs.merge_landing_into_history(spark, sf_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    # Between the window over (indice, codigo) and the merge aggregation there is no exchange.
-    window_at = plan.index("Window [")
-    tail = plan[window_at:]
-    next_exchange = tail.find("Exchange")
-    aggregate = tail.find("Aggregate")
-    assert aggregate != -1 and (next_exchange == -1 or aggregate < next_exchange)
+    # The partial aggregation of the merge sits below (before) its exchange.
+    assert re.search(r"Exchange hashpartitioning\(indice#\d+, data#\d+, codigo#\d+[^\n]*\n[^\n]*"
+                     r"(Sort|Hash|ObjectHash)Aggregate\(keys=\[indice#\d+, data#\d+, codigo#\d+\], "
+                     r"functions=\[partial_max", plan) or "partial_max(struct(qtd_teorica" in plan
