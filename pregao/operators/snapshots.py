@@ -266,3 +266,29 @@ def cumulative_quantity_change(daily: DataFrame) -> DataFrame:
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return daily.select("indice", "data", "somatoria_variacao",
                         F.sum("somatoria_variacao").over(running).alias("acumulado"))
+
+
+# --------------------------------------------------------------------------- one-date steps
+
+def filter_latest_snapshot(history: DataFrame, before: str | None = None) -> DataFrame:
+    """All rows of the greatest stored date (optionally the greatest date before ``before``).
+
+    This is every row of that date, not the latest row per ticker. The date comes from a
+    one-column aggregate and is applied as a filter on the date column.
+    """
+    dates = history if before is None else history.where(F.col("data") < F.lit(before))
+    latest = dates.agg(F.max("data").alias("max_data"))
+    return dates.join(F.broadcast(latest), F.col("data") == F.col("max_data"), "left_semi")
+
+
+def join_previous_snapshot(current: DataFrame, previous: DataFrame) -> DataFrame:
+    """Silver rows of one batch: each current holding with its row in ``previous``, by ticker.
+
+    Left join on codigo (and indice): new tickers stay with zero changes and a NULL
+    ``data_d-1``; tickers only in ``previous`` disappear.
+    """
+    prev = previous.select("indice", "codigo", F.struct(
+        F.col("data").alias("data"), F.col("acao").alias("acao"), F.col("tipo").alias("tipo"),
+        F.col("qtd_teorica").alias("qtd_teorica"),
+        F.col("participacao").alias("participacao")).alias("anterior"))
+    return silver_from_previous(current.join(prev, ["indice", "codigo"], "left"))

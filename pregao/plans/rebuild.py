@@ -30,3 +30,25 @@ def rebuild_from_reports(spark: SparkSession, files: DataFrame, landing: DataFra
     refresh_layers(spark, history, deliveries, tables, source="_fonte")
     silver = read_layer(spark, tables.silver_path, schemas.SILVER)
     return S.daily_quantity_change(silver)
+
+
+def reprocess_dates(spark: SparkSession, files: DataFrame, dates: list[str], landing: DataFrame,
+                    history: DataFrame, ingest_targets: I.IngestTargets,
+                    tables: LayerTables) -> DataFrame:
+    """Load the report files of chosen past dates again and refresh only what they change.
+
+    Files are picked by name ('...Dia_<dd-MM-yy>.csv'); a date without a file means no work.
+    The picked files are ingested (replacing their own earlier deliveries), and the layers are
+    refreshed for those snapshots and the next stored date after each. Returns the daily
+    quantity-change series of the written silver layer.
+    """
+    from pregao.operators.reports import scan_reports_for_dates
+    chosen = files.join(scan_reports_for_dates(files, dates).select("file_id"), "file_id", "left_semi")
+    I.ingest_reports(chosen, ingest_targets)
+    stored = I.read_landing(spark, ingest_targets.landing)
+    picked = stored.join(chosen.select(F.col("file_id").alias("lote_id")), "lote_id", "left_semi")
+    deliveries = (stored.withColumn("_fonte", F.lit(FROM_FILE))
+                  .unionByName(landing.withColumn("_fonte", F.lit(FROM_LANDING))))
+    refresh_layers(spark, history, deliveries, tables, source="_fonte",
+                   changed=picked.select(*S.SNAPSHOT).distinct())
+    return S.daily_quantity_change(read_layer(spark, tables.silver_path, schemas.SILVER))

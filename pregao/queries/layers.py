@@ -99,3 +99,16 @@ def render_snapshot_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     rendered = render(history, target + "/files")
     rendered.write.mode("overwrite").parquet(target + "/table")
     return spark.read.schema(schemas.REPORT_FILES).parquet(target + "/table")
+
+
+def reprocess_report_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reload the report files of chosen dates over an existing layer build and refresh them."""
+    from pregao.plans.rebuild import reprocess_dates
+    from pregao.queries.reports import DEFAULT_REPORT_DATES
+    base = layer_tables(spark, source_dir, "rebuild")
+    targets = I.IngestTargets.under(base.root + "/ingest")
+    files = read_table(spark, source_dir, "report_files")
+    landing = read_table(spark, source_dir, "landing_rows")
+    history = read_table(spark, source_dir, "snapshot_history")
+    rebuild_from_reports(spark, files, landing, history, targets, base)
+    return reprocess_dates(spark, files, DEFAULT_REPORT_DATES, landing, history, targets, base)
