@@ -54,3 +54,15 @@ def _is_missing_path(err: AnalysisException) -> bool:
     if code == "PATH_NOT_FOUND":
         return True
     return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
+
+
+def read_catalog_table(spark: SparkSession, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a table registered in the catalog by name, in its declared column order.
+
+    Partition columns come last in a partitioned table; giving ``schema`` restores the
+    declared order (and checks the columns exist).
+    """
+    df = spark.table(name)
+    if schema is None:
+        return df
+    return df.select(*[f"`{f.name}`" for f in schema.fields])
