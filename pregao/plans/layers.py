@@ -99,7 +99,6 @@ def refresh_layers(spark: SparkSession, history: DataFrame, landing: DataFrame,
     Returns, for every (camada, indice, data) present in a written table, its row count.
     """
     register_layer_tables(spark, tables)
-    merged = S.merged_snapshots(history, landing, source).drop("origem")
 
     # Calendar from keys only: a narrow scan of (indice, data).
     keys = (history.select(*S.SNAPSHOT).unionByName(landing.select(*S.SNAPSHOT)).distinct())
@@ -125,12 +124,20 @@ def refresh_layers(spark: SparkSession, history: DataFrame, landing: DataFrame,
     previous = (calendar.join(silver_dates, "data", "left_semi")
                 .where(F.col("data_anterior").isNotNull())
                 .select(F.col("data_anterior").alias("data")))
-    needed = broadcast_if_small(refined_dates.union(silver_dates).union(previous).distinct())
     refined_dates = broadcast_if_small(refined_dates)
     silver_dates = broadcast_if_small(silver_dates)
+    # The dates to read are bounded by the calendar; as a literal list they prune the date
+    # partitions of both inputs at the scan, so a one-day refresh never merges all history.
+    needed = sorted(r["data"] for r in refined_dates.union(silver_dates).union(previous)
+                    .distinct().collect())
+    every_date = len(needed) == all_dates.count()
+    if not every_date:
+        history = history.where(F.col("data").isin(needed))
+        landing = landing.where(F.col("data").isin(needed))
+    merged = S.merged_snapshots(history, landing, source).drop("origem")
 
     # One materialised input for all three writes, cut from the tables being rewritten.
-    part = merged.join(needed, "data", "left_semi").checkpoint(eager=True)
+    part = merged.checkpoint(eager=True)
 
     refined = part.join(refined_dates, "data", "left_semi").select(*S.REFINED_COLUMNS)
     write_partitioned(refined, tables.refined_path, LAYER_KEYS)

@@ -55,9 +55,11 @@ def write_layer_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
     Returns the rows per date partition of the written table.
     """
     landing = read_table(spark, source_dir, "landing_rows")
-    merged = S.merged_snapshots(read_table(spark, source_dir, "snapshot_history"), landing)
-    delivered = landing.select("data").distinct()
-    batch = merged.join(delivered, "data", "left_semi").select(*S.REFINED_COLUMNS)
+    history = read_table(spark, source_dir, "snapshot_history")
+    # The delivered dates are few; as a literal list they prune history at the scan.
+    delivered = sorted(r["data"] for r in landing.select("data").distinct().collect())
+    merged = S.merged_snapshots(history.where(F.col("data").isin(delivered)), landing)
+    batch = merged.select(*S.REFINED_COLUMNS)
     target = source_lake_dir(spark, source_dir) + "/delivered_dates/refined"
     write_partitioned(batch, target, ["data"])
     return (read_layer(spark, target, schemas.REFINED)
