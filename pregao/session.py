@@ -17,7 +17,8 @@ def build_session(master: str | None = None, app_name: str = "pregao",
     """Create (or reuse) a session with the settings every job here assumes.
 
     UTC session time, ANSI mode on, adaptive execution with skew-join splitting and
-    partition coalescing, and no web UI.
+    partition coalescing, streaming state in RocksDB (spilled to local disk and checkpointed,
+    not held on the JVM heap), and no web UI.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +30,8 @@ def build_session(master: str | None = None, app_name: str = "pregao",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
