@@ -126,3 +126,12 @@ SELECT indice, data, posicao, {_HOLDING} FROM (
     SELECT *, row_number() OVER (PARTITION BY indice, data
                                  ORDER BY participacao DESC, codigo ASC NULLS LAST) AS posicao
     FROM m WHERE participacao IS NOT NULL) WHERE posicao <= 10"""
+
+WEIGHT_MOVING_AVERAGE_SQL = "WITH " + MERGED_CTE + """,
+pos AS (SELECT indice, data, row_number() OVER (PARTITION BY indice ORDER BY data) AS p
+        FROM (SELECT DISTINCT indice, data FROM m))
+SELECT m.indice, m.codigo, m.data, m.participacao,
+       CAST(avg(m.participacao) OVER w AS DECIMAL(9,6)) AS media_movel,
+       count(m.participacao) OVER w AS n
+FROM m JOIN pos USING (indice, data)
+WINDOW w AS (PARTITION BY m.indice, m.codigo ORDER BY pos.p RANGE BETWEEN 4 PRECEDING AND CURRENT ROW)"""

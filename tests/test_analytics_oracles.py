@@ -23,6 +23,7 @@ CASES = [
     (Q.index_total_quantity, SQL.INDEX_TOTAL_QUANTITY_SQL),
     (Q.weight_total_check, SQL.WEIGHT_TOTAL_CHECK_SQL),
     (Q.top_weighted_holdings, SQL.TOP_WEIGHTED_SQL),
+    (Q.ticker_weight_moving_average, SQL.WEIGHT_MOVING_AVERAGE_SQL),
 ]
 
 
