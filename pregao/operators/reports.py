@@ -3,7 +3,7 @@
 A report file is one row (file_id, path, file_name, modified_at, length, content). Each file
 is decoded and split inside its own row, so parsing is narrow: after de-duplicating copies
 of a file (one shuffle keyed by file_id) the rows stay partitioned by file_id, and the
-per-file validation (an aggregation of the exploded rows) and the join of its verdict back to
+per-file validation (an aggregation of the exploded rows) and the join of its outcome back to
 the rows reuse that partitioning instead of shuffling again. Arrays are materialised once
 per file (exploded, never re-derived inside per-line lambdas), so work stays linear in the
 file size.

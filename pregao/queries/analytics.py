@@ -8,7 +8,7 @@ from pregao.operators import analytics as A
 from pregao.operators import snapshots as S
 from pregao.queries.snapshots import merged, silver, snapshot_keys
 
-# Default reference date of snapshot_as_of_date (a market holiday in the sample calendar).
+# Default as-of date of snapshot_as_of_date (a market holiday in the sample calendar).
 DEFAULT_AS_OF = "2031-03-03"
 
 
