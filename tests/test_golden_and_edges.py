@@ -149,6 +149,7 @@ def _report(lines, eol="\n", final=True):
     return text.encode("latin-1")
 
 
+# A made-up daily report for the test: title, header, three holdings and two trailer lines.
 REPORT = ["Carteira do Dia 02/01/25", "Código;Ação;Tipo;Qtde. Teórica;Part. (%)",
           "AAAA3;ALFA;ON      NM;1.000.000;50,000;", "BBBB4;BETA;PN      N1;4.000.000.000;30,000;",
           "CCCC3;AÇÚCAR;ON      NM;3.000.000;20,000;", "Total;;;4.004.000.000;100,000;",
