@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from pregao import schemas
 from pregao.operators import reports as R
+from pregao.operators.sizing import released_after
 from pregao.sinks import read_partitioned, write_partitioned
 
 ARCHIVE_SCHEMA = T.StructType([
@@ -102,8 +103,9 @@ def ingest_reports(files: DataFrame, targets: IngestTargets) -> None:
     """
     distinct = R.distinct_files(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_archive(distinct, targets.archive)
-        write_quarantine(distinct, targets.quarantine)
-        write_landing_batch(R.landing_rows_from_reports(distinct), targets.landing)
+        with released_after():
+            write_archive(distinct, targets.archive)
+            write_quarantine(distinct, targets.quarantine)
+            write_landing_batch(R.landing_rows_from_reports(distinct), targets.landing)
     finally:
         distinct.unpersist()
