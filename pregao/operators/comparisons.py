@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pregao.operators.snapshots import (
-    delivery_ranking, newest_delivery_rows, refine,
+    delivery_ranking, newest_delivery_keys, newest_delivery_rows, refine,
 )
 from pregao.operators.sizing import broadcast_if_small
 
@@ -51,12 +51,16 @@ def reports_vs_landing(report_rows: DataFrame, landing: DataFrame) -> DataFrame:
     delivery, both refined with exact repeats once. Counts holdings equal in both, different,
     only in the file and only in landing.
     """
-    a = one_per_ticker(refine(newest_delivery_rows(report_rows).distinct()))
-    b = one_per_ticker(refine(newest_delivery_rows(landing).distinct()))
-    both = broadcast_if_small(a.select("indice", "data").distinct()
-                              .join(b.select("indice", "data").distinct(), ["indice", "data"]))
-    a = a.join(both, ["indice", "data"], "left_semi")
-    b = b.join(both, ["indice", "data"], "left_semi")
+    key = ["indice", "data", "lote_id"]
+    a_keys = broadcast_if_small(newest_delivery_keys(report_rows).select(*key))
+    b_keys = broadcast_if_small(newest_delivery_keys(landing).select(*key))
+    # Snapshots with both a file and a landing delivery, from the small key tables.
+    both = broadcast_if_small(a_keys.select("indice", "data")
+                              .join(b_keys.select("indice", "data"), ["indice", "data"]))
+    a_keys = a_keys.join(both, ["indice", "data"], "left_semi")
+    b_keys = b_keys.join(both, ["indice", "data"], "left_semi")
+    a = one_per_ticker(refine(newest_delivery_rows(report_rows, keys=a_keys).distinct()))
+    b = one_per_ticker(refine(newest_delivery_rows(landing, keys=b_keys).distinct()))
     cmp = _outer(a, b, "arquivo", "landing")
     in_both = F.col("em_arquivo") & F.col("em_landing")
     return cmp.groupBy("indice", "data").agg(
