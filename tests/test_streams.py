@@ -110,3 +110,30 @@ def test_late_captures_beyond_watermark_are_dropped(spark, scratch_dir):
     got = {(r["hora"].strftime("%H"), r["n"]) for r in J.read_hourly_counts(spark, out).collect()}
     # 10:10 arrives once the watermark is past 12:20 and is dropped; 12:25 is still in time.
     assert got == {("10", 1), ("12", 3)}
+
+
+def test_tick_dedupe_within_watermark_collapses_copies(spark, scratch_dir):
+    # Made-up captures for the test: capture 1 is recorded twice, in two different files.
+    batches = [
+        [(1, "bitcoin", "usd", "2031-01-01 10:00:00", 200, '{"bitcoin":{"usd":97000}}'),
+         (2, "bitcoin", "usd", "2031-01-01 10:01:00", 200, '{"bitcoin":{"usd":"1.5"}}')],
+        [(1, "bitcoin", "usd", "2031-01-01 10:00:00", 200, '{"bitcoin":{"usd":97000}}'),
+         (3, "bitcoin", "usd", "2031-01-01 10:02:30", 429, '{"bitcoin":{"usd":5}}')],
+    ]
+    inbox = scratch_dir + "/inbox"
+    parts = []
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "response_id long, asset string, vs_currency string, "
+                                         "captured_at string, status_code int, body string")
+        df.withColumn("captured_at", F.to_timestamp("captured_at")).coalesce(1).write.parquet(
+            f"{inbox}/b{i}")
+        parts.append(f"{inbox}/b{i}")
+        time.sleep(1.1)
+    flat = scratch_dir + "/flat"
+    _move_in(spark, parts, flat)
+    paths = J.StreamPaths.under(scratch_dir + "/ticks")
+    J.stream_price_ticks(J.read_table_stream(spark, flat, schemas.QUOTE_RESPONSES, max_files=1),
+                         paths, dedupe_watermark="1 hour")
+    got = sorted((r["response_id"], r["tick_json"]) for r in J.read_ticks(spark, paths.output).collect())
+    assert got == [(1, '{"date":"2031-01-01","time":"10:00:00","btc_price_usd":"97000.00"}'),
+                   (2, '{"date":"2031-01-01","time":"10:01:00","btc_price_usd":"1.50"}')]
