@@ -292,3 +292,13 @@ def join_previous_snapshot(current: DataFrame, previous: DataFrame) -> DataFrame
         F.col("qtd_teorica").alias("qtd_teorica"),
         F.col("participacao").alias("participacao")).alias("anterior"))
     return silver_from_previous(current.join(prev, ["indice", "codigo"], "left"))
+
+
+def normalize_class_labels(landing: DataFrame) -> DataFrame:
+    """Every distinct raw share-class label with its normalised form and how many rows carry it.
+
+    A NULL label is its own row (NULL in, NULL out).
+    """
+    return (landing.groupBy(F.col("tipo").alias("tipo_bruto"))
+            .agg(F.count(F.lit(1)).alias("linhas"))
+            .select("tipo_bruto", PF.normalize_class_label("tipo_bruto").alias("tipo"), "linhas"))

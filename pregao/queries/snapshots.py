@@ -94,3 +94,8 @@ def forecast_daily_quantity_change(spark: SparkSession, source_dir: str) -> Data
     """Forecast of each index's next total quantity change, with its one-step backtest error."""
     from pregao.operators.forecast import forecast_daily_change
     return forecast_daily_change(S.daily_quantity_change(silver(spark, source_dir)))
+
+
+def normalize_class_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct landing share-class labels with their normalised form and row counts."""
+    return S.normalize_class_labels(_landing(spark, source_dir))

@@ -113,3 +113,7 @@ SELECT lote_id, indice, codigo, data,
        TRY_CAST(trunc(qtde_teorica) AS BIGINT) AS qtd_teorica,
        TRY_CAST(CAST(part_pct AS VARCHAR) AS DECIMAL(5,3)) AS participacao
 FROM landing_rows"""
+
+CLASS_LABELS_SQL = """
+SELECT tipo_bruto, regexp_replace(tipo_bruto, '\\s+', '_', 'g') AS tipo, linhas
+FROM (SELECT tipo AS tipo_bruto, count(*) AS linhas FROM landing_rows GROUP BY tipo)"""

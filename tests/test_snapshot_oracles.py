@@ -18,6 +18,7 @@ CASES = [
     (Q.select_newest_deliveries, SQL.NEWEST_DELIVERIES_SQL, False),
     (Q.rename_report_columns, SQL.RENAMED_LANDING_SQL, False),
     (Q.cast_snapshot_measures, SQL.CAST_MEASURES_SQL, False),
+    (Q.normalize_class_label, SQL.CLASS_LABELS_SQL, False),
 ]
 
 
