@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -55,9 +56,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+@lru_cache(maxsize=2)
+def _slice_powers(base: int) -> np.ndarray:
+    out = np.full(2 * SLICE_BYTES, base, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
 def _powers(base: np.uint64, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``; those that slices need are kept, longer texts make their own."""
+    if n <= 2 * SLICE_BYTES:
+        return _slice_powers(int(base))[:n]
     out = np.full(n, base, np.uint64)
-    out[:1] = 1
+    out[0] = 1
     return np.multiply.accumulate(out)
 
 
@@ -65,34 +76,22 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 _LOWER_CODES = _BYTE_CODES.copy()
 _LOWER_CODES[65:91] = _BYTE_CODES[97:123]
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
-
-
-class _PowerTable:
-    """Powers of the hash base and of its inverse, grown to the largest slice seen."""
-
-    def __init__(self) -> None:
-        self.size, self.up, self.down = 0, None, None
-
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if n > self.size:
-            self.size = max(n, SLICE_BYTES)
-            self.up, self.down = _powers(_BASE, self.size), _powers(_INVERSE, self.size)
-        return self.up, self.down
+# Bytes that separate words: white space, or anything in ASCII but letters and digits.
+WHITE_SPACE = np.zeros(256, bool)
+WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True,
-                powers: _PowerTable | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+                separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(row, 64-bit hash, first byte, byte after the last) of every word, in order.
 
-    Words are runs of anything but space and the control characters 9 to 13; they never cross
-    rows. ``lower`` hashes A-Z as a-z.
+    Words are runs of anything but separators and never cross rows. ``lower`` hashes A-Z as a-z.
     """
     if not len(data):
         return (np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
-    up, down = (powers or _PowerTable()).upto(len(data) + 1)
-    inside = ~_IS_SPACE[data]
+    up, down = _powers(_BASE, len(data) + 1), _powers(_INVERSE, len(data) + 1)
+    inside = ~separators[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
