@@ -112,19 +112,15 @@ def shingle_hashes(row: np.ndarray, words: np.ndarray, size: int) -> tuple[np.nd
     if not n:
         return row, words
     total = np.zeros(n, np.uint64)
-    for k in range(size):
+    for k in range(min(size, n)):
         total[:n - k] += mix(words[k:] + np.uint64(k + 1)) * np.uint64(2 * k + 1)
-    whole = np.zeros(n, bool)
-    whole[:max(0, n - size + 1)] = row[:max(0, n - size + 1)] == row[size - 1:]
-    out_row, out = row[whole], mix(total[whole])
     first = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
     count = np.diff(np.r_[first, n])
-    short = count < size
-    if short.any():
-        extra = np.array([int(mix(np.array([sum(int(mix(words[f + k:f + k + 1] + np.uint64(k + 1))[0]) * (2 * k + 1)
-                                                for k in range(c)) + c & 0xFFFFFFFFFFFFFFFF], np.uint64))[0])
-                          for f, c in zip(first[short], count[short])], np.uint64)
-        out_row, out = np.r_[out_row, row[first[short]]], np.r_[out, extra]
-        order = np.argsort(out_row, kind="stable")
-        out_row, out = out_row[order], out[order]
-    return out_row, out
+    left = np.repeat(first + count, count) - np.arange(n)
+    for at, words_in_row in zip(first[count < size], count[count < size]):
+        place = np.arange(words_in_row, dtype=np.uint64)
+        terms = mix(words[at:at + words_in_row] + place + np.uint64(1)) * (place * np.uint64(2) + np.uint64(1))
+        total[at] = terms.sum() + np.uint64(words_in_row)
+        left[at] = size
+    whole = left >= size
+    return row[whole], mix(total[whole])
