@@ -2,7 +2,7 @@
 
 Two linked sets share most n-grams, so it suffices to index a part of each set. N-grams fall into
 two classes by how often they occur in all documents. A document with enough rare ones is indexed
-by a prefix of single rare n-grams. One that consists of frequent n-grams, such as a member of a
+by a prefix of single n-grams, the rarest first. One that consists of frequent n-grams, such as a member of a
 large group of copies, has its prefix extended to the whole set and is indexed by combinations of
 several frequent n-grams, so many that a linked document must agree in one of them. Documents that
 meet under an index entry are compared by a parity sketch that never overestimates the difference,
@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from pregao.llm.common import cut, mix, shingle_hashes, table, text_slices, word_hashes
 from pregao.llm.components import connected_components
 
-# Bits of the parity sketch, and cells of the table that tells frequent n-grams from rare ones:
-# so many for each document, within bounds that keep the table and its one-bit copy small.
 SKETCH_BITS = 512
-CELLS_PER_DOCUMENT, MOST_CELLS, CELLS_IN_ROW = 16, 1 << 26, 1 << 16
+# Cells of the table that orders n-grams by frequency: so many for each document, up to a bound that
+# keeps the table, of one byte a cell, small. A cell of level 16 holds as many n-grams as the mean.
+CELLS_PER_DOCUMENT, MOST_CELLS, CELLS_IN_ROW = 16, 1 << 24, 1 << 16
+MEAN_LEVEL, FREQUENT_LEVEL, LEAST_MEAN = 16, 64, 8
 # An index entry with more documents than this is compared in pairs of blocks of this size.
 BLOCK = 1000
 # Nearest partners that a document proposes under an index entry, by pass; in the last all of them.
@@ -61,19 +62,21 @@ def most_different(sizes: np.ndarray | int, percent: int) -> np.ndarray | int:
     return sizes - 2 * -(-percent * sizes // (100 + percent))
 
 
-def index_entries(grams: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
+def index_entries(grams: np.ndarray, level: np.ndarray, percent: int) -> np.ndarray:
     """Index entries of a set, at least one of which every linked set has too.
 
-    A linked set lacks at most ``spare`` of these n-grams, so ``spare`` + 1 rare ones, in the
-    order of their hashes, suffice. With fewer, all rare ones are indexed, and the frequent ones
+    ``level`` says how frequent each n-gram is; n-grams are ordered by it, then by hash. A linked
+    set lacks at most ``spare`` of these n-grams, so the first ``spare`` + 1 suffice if rare. With fewer, all rare ones are indexed, and the frequent ones
     are dealt into more cells than two linked sets of this size can differ in, each cell's
     combination being one entry. Cells left empty count only where the others are too few.
     """
     n = len(grams)
     spare = n - -(-percent * n // 100)
+    frequent = level > FREQUENT_LEVEL
     rare = grams[~frequent]
     if len(rare) > spare:
-        return rare[:spare + 1]
+        order = (level[~frequent].astype(np.uint64) << np.uint64(56)) | (rare >> np.uint64(8))
+        return rare[np.argsort(order, kind="stable")[:spare + 1]]
     out, common = [rare], mix(grams[frequent])
     for size in range(_size_class(n), _size_class(n * 100 / percent) + 1):
         largest = int(np.ceil(2 ** ((size + 1) / 4)))
@@ -89,8 +92,8 @@ def index_entries(grams: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
     return np.unique(np.concatenate(out))
 
 
-def _frequent_cells(docs: DataFrame, words: int) -> np.ndarray:
-    """Whether n-grams of a cell are frequent: a table of counts over all documents, one bit a cell."""
+def _levels(docs: DataFrame, words: int) -> np.ndarray:
+    """How frequent the n-grams of each cell are: counts over all documents, relative to their mean."""
     cells = CELLS_IN_ROW
     wanted = min(MOST_CELLS, CELLS_PER_DOCUMENT * docs.count())
     while cells < wanted:
@@ -105,23 +108,23 @@ def _frequent_cells(docs: DataFrame, words: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(rows))), pa.array([r.tobytes() for r in rows])],
                                          ["part", "counts"])
 
-    def frequent(parts: pa.Table) -> pa.Table:
+    def relative(parts: pa.Table) -> pa.Table:
         total = np.sum([np.frombuffer(c.as_py(), "<u2").astype(np.int64) for c in parts["counts"]], axis=0)
-        bits = np.packbits(total > 4 * total.mean() + 16).tobytes()
-        return pa.table({"part": parts["part"][:1], "bits": pa.array([bits])})
+        level = np.minimum(255, total * MEAN_LEVEL / max(LEAST_MEAN, total.mean())).astype(np.uint8)
+        return pa.table({"part": parts["part"][:1], "level": pa.array([level.tobytes()])})
 
     rows = (docs.select("text").mapInArrow(counted, "part long, counts binary")
-            .groupBy("part").applyInArrow(frequent, "part long, bits binary").collect())
-    parts = [bytes(r["bits"]) for r in sorted(rows, key=lambda r: r["part"])]
-    return np.unpackbits(np.frombuffer(b"".join(parts), np.uint8)).astype(bool) if parts else np.zeros(cells, bool)
+            .groupBy("part").applyInArrow(relative, "part long, level binary").collect())
+    parts = [bytes(r["level"]) for r in sorted(rows, key=lambda r: r["part"])]
+    return np.frombuffer(b"".join(parts), np.uint8) if parts else np.zeros(cells, np.uint8)
 
 
-def _described(docs: DataFrame, words: int, percent: int, cells: np.ndarray) -> DataFrame:
+def _described(docs: DataFrame, words: int, percent: int, levels: np.ndarray) -> DataFrame:
     """Per document its id, set size, set name and sketch, and once per task and set its index entries."""
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(cells))
+    shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often, seen = np.unpackbits(shared.value).astype(bool), set()
+        levels, seen = shared.value, set()
         for batch in batches:
             ids, sizes, nodes, sketches, entries = batch.column(0), [], [], [], []
             for _, grams in _sets(batch.column(1), words):
@@ -133,7 +136,7 @@ def _described(docs: DataFrame, words: int, percent: int, cells: np.ndarray) ->
                     seen.add(node)
                     sketches.append(np.packbits(np.bincount((grams >> np.uint64(40)).astype(np.int64) % SKETCH_BITS,
                                                             minlength=SKETCH_BITS) & 1).tobytes())
-                    entries.append(index_entries(grams, often[(grams % np.uint64(len(often))).astype(np.int64)],
+                    entries.append(index_entries(grams, levels[(grams % np.uint64(len(levels))).astype(np.int64)],
                                                  percent).view(np.int64))
                 else:
                     sketches.append(None)
@@ -306,7 +309,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
     and empty texts have none and are linked with nothing. Repeated rows each give a row.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    described = cut(_described(docs, words, percent, _frequent_cells(docs, words)))
+    described = cut(_described(docs, words, percent, _levels(docs, words)))
     entries = described.where("entries is not null").select(F.explode("entries").alias("entry"), "node")
     met = cut(entries.repartition("entry").sortWithinPartitions("entry", "node")
               .mapInArrow(_meeting, "entry long, node long, place long"))
@@ -320,8 +323,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
         index = cut(met.join(sketches, "node").join(blocks, "entry", "left")
                     .select("entry", "node", "size", "sketch", (F.col("place") / BLOCK).cast("int").alias("block"),
                             F.coalesce("last", F.lit(0)).alias("last")))
-        sets = cut(_whole_sets(docs, words, nodes))
-        components = None
+        sets = components = None
         for most in PROPOSALS:
             rows = index.withColumn("component", F.col("node")) if components is None else \
                 index.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -333,6 +335,10 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
                             "node", "size", "component", "block", "sketch"))
             pairs = (rows.repartition("entry", "left", "right").sortWithinPartitions("entry", "left", "right")
                      .mapInArrow(_proposed(percent, most), "a long, b long").distinct())
+            if sets is None:  # every document with a possible partner has proposed one
+                pairs = cut(pairs)
+                paired = cut(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
+                sets = cut(_whole_sets(docs, words, paired))
             found = cut(_verified(pairs, sets, percent))
             links = found if links is None else links.union(found)
             components = connected_components(links)

@@ -15,16 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.llm.common import PUNCTUATION, table, text_slices, word_hashes
+from pregao.llm.common import PUNCTUATION, SLICE_BYTES, table, text_slices, word_hashes
 
 # The network is fitted on at most this many labelled texts, chosen by a hash of their id.
-TRAINING_TEXTS = 8_000
+TRAINING_TEXTS = 4_000
 WINDOW, STRIDE = 32, 24
 HIDDEN, WORD_SIZE, TRIPLE_SIZE, TRIPLE_BUCKETS = 12, 8, 8, 8192
 LEAST_WORD_TEXTS = 5
-ROUNDS, BATCH, RATE = 4, 64, 0.01
+ROUNDS, BATCH, RATE = 3, 64, 0.01
 WINDOWS_AT_ONCE = 2048
 
+_LOWER = np.array([b + 32 * (65 <= b < 91) for b in range(256)], np.uint32)
+
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.tanh(x * np.float32(0.5)) * np.float32(0.5) + np.float32(0.5)
@@ -34,16 +36,22 @@ class Words:
     """Words of some texts: ``row`` and ``word`` per word, and per distinct word its hash and character triples."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
-        self.row, hashes, start, end = word_hashes(data, offsets, separators=PUNCTUATION)
+        parts, first = [], 0
+        while first < len(offsets) - 1:
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
+            at = offsets[first]
+            row, hashes, start, end = word_hashes(data[at:offsets[last]], offsets[first:last + 1] - at, separators=PUNCTUATION)
+            parts.append((row + first, hashes, start + at, end + at))
+            first = last
+        self.row, hashes, start, end = map(np.concatenate, zip(*parts or [word_hashes(data, offsets)]))
         self.hash, first, self.word = np.unique(hashes, return_index=True, return_inverse=True)
         start, size = start[first], end[first] - start[first]
         self.edge = np.r_[0, np.cumsum(size)]
         at = np.arange(self.edge[-1]) - np.repeat(self.edge[:-1], size)
         place, size = np.repeat(start, size) + at, np.repeat(size, size)
-        lower = np.where((data >= 65) & (data < 91), data + 32, data).astype(np.uint32) if len(data) else np.zeros(1, np.uint32)
-        before = np.where(at > 0, lower[np.maximum(place - 1, 0)], 0)
-        after = np.where(at < size - 1, lower[np.minimum(place + 1, len(lower) - 1)], 0)
-        code = (before * np.uint32(65599) + lower[place]) * np.uint32(65599) + after
+        letter = lambda where: _LOWER[data[np.clip(where, 0, max(0, len(data) - 1))]]
+        before, after = np.where(at > 0, letter(place - 1), 0), np.where(at < size - 1, letter(place + 1), 0)
+        code = (before * np.uint32(65599) + letter(place)) * np.uint32(65599) + after
         self.triple = ((code * np.uint32(2654435761)) >> np.uint32(19)).astype(np.int64) % TRIPLE_BUCKETS
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
@@ -87,19 +95,22 @@ class Network:
         triples = np.add.reduceat(self.p["triple"][words.triple], words.edge[:-1]) / np.diff(words.edge)[:, None]
         return number, np.concatenate([self.p["word"][number], triples], axis=1).astype(np.float32)
 
-    def forward(self, vectors: np.ndarray, windows: np.ndarray, keep: bool = False):
-        """Logits of windows of rows of ``vectors``; with ``keep`` also what the backward pass needs."""
+    def project(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """What each word adds to the gates of either direction; the last row is no word."""
+        return [np.concatenate([vectors @ self.p[f"in_{side}"] + self.p[f"shift_{side}"],
+                                np.zeros((1, 3 * HIDDEN), np.float32)]) for side in "fb"]
+
+    def forward(self, projected: list[np.ndarray], windows: np.ndarray, keep: bool = False):
+        """Logits of windows of projected words; with ``keep`` also what the backward pass needs."""
         real = windows >= 0
         length = max(1, int(real.any(axis=0).sum()))
         windows, real = windows[:, :length], real[:, :length]
         states = np.zeros((length, len(windows), 2 * HIDDEN), np.float32)
         kept: dict[str, list] = {"f": [], "b": []}
         for k, side in enumerate("fb"):
-            projected = np.concatenate([vectors @ self.p[f"in_{side}"] + self.p[f"shift_{side}"],
-                                        np.zeros((1, 3 * HIDDEN), np.float32)])
             h = np.zeros((len(windows), HIDDEN), np.float32)
             for t in range(length) if side == "f" else range(length - 1, -1, -1):
-                given, own = projected[windows[:, t]], h @ self.p[f"own_{side}"]
+                given, own = projected[k][windows[:, t]], h @ self.p[f"own_{side}"]
                 gates = _sigmoid(given[:, :2 * HIDDEN] + own[:, :2 * HIDDEN])
                 update, reset = gates[:, :HIDDEN] * real[:, t, None], gates[:, HIDDEN:]
                 new = np.tanh(given[:, 2 * HIDDEN:] + reset * own[:, 2 * HIDDEN:])
@@ -159,18 +170,18 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(worst, -700, 50)))
 
     def window_logits(self, words: Words, windows: np.ndarray) -> np.ndarray:
-        _, vectors = self.inputs(words)
-        parts = [self.forward(vectors, windows[i:i + WINDOWS_AT_ONCE]) for i in range(0, len(windows), WINDOWS_AT_ONCE)]
+        projected = self.project(self.inputs(words)[1])
+        parts = [self.forward(projected, windows[i:i + WINDOWS_AT_ONCE]) for i in range(0, len(windows), WINDOWS_AT_ONCE)]
         return np.concatenate(parts) if parts else np.zeros(0, np.float32)
 
 
-def train(texts: list[str | None], labels: np.ndarray, rounds: int = ROUNDS, seed: int = 7) -> Network:
+def train(texts: pa.Array, labels: np.ndarray, rounds: int = ROUNDS, seed: int = 7) -> Network:
     """Fit a network. Only texts are labelled, so each round trains on the windows that score highest now.
 
     The first component of a word's embedding starts at its log-odds between the two labels.
     """
     rng = np.random.default_rng(seed)
-    _, _, data, offsets = next(text_slices(pa.array(texts, pa.string()), 1 << 62), (0, 0, np.zeros(0, np.uint8), np.zeros(1, np.int64)))
+    _, _, data, offsets = next(text_slices(texts, 1 << 62), (0, 0, np.zeros(0, np.uint8), np.zeros(1, np.int64)))
     words = Words(data, offsets)
     pairs = np.unique(words.row * len(words.hash) + words.word) if len(words.row) else np.zeros(0, np.int64)
     of, toxic = pairs % max(1, len(words.hash)), labels[pairs // max(1, len(words.hash))] == 1
@@ -187,7 +198,8 @@ def train(texts: list[str | None], labels: np.ndarray, rounds: int = ROUNDS, see
     strongest = np.where(windows >= 0, np.where(often, lean, 0)[windows], -9).max(axis=1)
     moments = {name: (np.zeros_like(v), np.zeros_like(v)) for name, v in net.p.items()}
     step = 0
-    for _ in range(rounds):
+    for done in range(rounds):
+        strongest = net.window_logits(words, windows) if done else strongest
         order = np.lexsort((-strongest, row))
         chosen = order[np.r_[True, row[order][1:] != row[order][:-1]]]
         calm = rng.choice(len(windows), min(len(windows), len(chosen) // 2), replace=False)
@@ -196,7 +208,7 @@ def train(texts: list[str | None], labels: np.ndarray, rounds: int = ROUNDS, see
         for i in range(0, len(chosen), BATCH):
             batch = chosen[i:i + BATCH]
             number, vectors, small, local = _batch_words(net, words, windows[batch])
-            logit, kept = net.forward(vectors, local, keep=True)
+            logit, kept = net.forward(net.project(vectors), local, keep=True)
             error = (1 / (1 + np.exp(-logit)) - labels[row[batch]]).astype(np.float32) / len(batch)
             step += 1
             for name, slope in net.gradients(small, number, vectors, kept, error).items():
@@ -204,7 +216,6 @@ def train(texts: list[str | None], labels: np.ndarray, rounds: int = ROUNDS, see
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope * slope - square)
                 net.p[name] -= (RATE * mean / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)).astype(np.float32)
-        strongest = net.window_logits(words, windows)
     return net
 
 
@@ -230,7 +241,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> Netwo
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     rows = (docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id").dropDuplicates(["doc_id"])
             .select("text", F.col("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("text"), "toxic").toArrow())
-    return train(rows["text"].to_pylist(), rows["toxic"].to_numpy())
+    return train(rows["text"], rows["toxic"].to_numpy())
 
 
 def score_texts(docs: DataFrame, network: Network, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
