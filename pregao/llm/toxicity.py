@@ -22,7 +22,8 @@ TRAINING_TEXTS = 4_000
 WINDOW, STRIDE = 32, 24
 HIDDEN, WORD_SIZE, TRIPLE_SIZE, TRIPLE_BUCKETS = 12, 8, 8, 8192
 LEAST_WORD_TEXTS = 5
-ROUNDS, BATCH, RATE = 3, 64, 0.01
+# Rounds of training, and steps below which more rounds follow.
+ROUNDS, LEAST_STEPS, BATCH, RATE = 3, 300, 64, 0.01
 WINDOWS_AT_ONCE = 2048
 
 _LOWER = np.array([b + 32 * (65 <= b < 91) for b in range(256)], np.uint32)
@@ -198,7 +199,7 @@ def train(texts: pa.Array, labels: np.ndarray, rounds: int = ROUNDS, seed: int =
     strongest = np.where(windows >= 0, np.where(often, lean, 0)[windows], -9).max(axis=1)
     moments = {name: (np.zeros_like(v), np.zeros_like(v)) for name, v in net.p.items()}
     step = 0
-    for done in range(rounds):
+    for done in range(max(rounds, min(12, -(-LEAST_STEPS * BATCH // len(labels))))):
         strongest = net.window_logits(words, windows) if done else strongest
         order = np.lexsort((-strongest, row))
         chosen = order[np.r_[True, row[order][1:] != row[order][:-1]]]
