@@ -30,6 +30,8 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # An opening tag of the left closes an open one of the right, unless a container lies between.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
+# Elements that say what they hold; the innermost of these, or of those with a name, counts apart.
+PARTS = set("article main aside nav header footer form".split())
 CONTAINERS = set("ul ol dl table div section article aside nav main header footer".split())
 
 
@@ -46,7 +48,9 @@ def leaf_blocks(page: str) -> list[tuple[str, tuple[str, ...], int]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split()) if pieces else ""
         if text:
-            blocks.append((text, tuple(dict.fromkeys(f for _, own in stack for f in own)), linked))
+            nearest = next((own for name, own in reversed(stack) if len(own) > 1 or name in PARTS), ())
+            around = dict.fromkeys(f for _, own in stack for f in own)
+            blocks.append((text, (*around, *[f"nearest {f}" for f in nearest]), linked))
         pieces.clear()
         linked = 0
 
@@ -197,7 +201,7 @@ def made_up_page(rng: random.Random) -> str:
     return f"<html><body>{inside if rng.random() < 0.6 else f'<div class={pick(chr(34) + 'wrapper' + chr(34) + ' container site')}>{inside}</div>'}</body></html>"
 
 
-def train_field(pages: list[str], rounds: int = 100, seed: int = 3) -> PageField:
+def train_field(pages: list[str], rounds: int = 200, seed: int = 3) -> PageField:
     """Fit a field to pages whose main blocks begin with a word joiner, by gradient ascent on their likelihood."""
     read = [leaf_blocks(p) for p in pages]
     longest = max(map(len, read))
