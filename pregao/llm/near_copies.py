@@ -295,9 +295,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left = sets.select(F.col("node").alias("a"), F.col("grams").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("grams").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(checked, "a long, b long")
+    # Both joins read the sets by node, so they are shuffled once; later passes need few of them.
+    asked = cut(pairs.select(F.col("a").alias("asked")).union(pairs.select("b")).distinct())
+    if asked.count() <= BROADCAST_ROWS // 4:
+        sets = sets.join(F.broadcast(asked), F.col("node") == F.col("asked"), "left_semi")
+    left = pairs.join(sets, F.col("a") == F.col("node")).select("a", "b", F.col("grams").alias("x"))
+    both = left.join(sets, F.col("b") == F.col("node")).select("a", "b", "x", F.col("grams").alias("y"))
+    return both.mapInArrow(checked, "a long, b long")
 
 
 def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -335,8 +339,8 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
                             "node", "size", "component", "block", "sketch"))
             pairs = (rows.repartition("entry", "left", "right").sortWithinPartitions("entry", "left", "right")
                      .mapInArrow(_proposed(percent, most), "a long, b long").distinct())
+            pairs = cut(pairs)
             if sets is None:  # every document with a possible partner has proposed one
-                pairs = cut(pairs)
                 paired = cut(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
                 sets = cut(_whole_sets(docs, words, paired))
             found = cut(_verified(pairs, sets, percent))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -24,9 +25,9 @@ from pregao.llm.common import cut, table
 SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT = 0
 # Words whose ids a task remembers, so that frequent words are tokenised once.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 # Pieces of one length that are ranked together; the rest of a length goes to other tasks.
-PIECES_PER_RANKING = 100_000
+PIECES_PER_RANKING = 1_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -53,7 +54,8 @@ class TokenBytes(dict):
         self.encoding = load_encoding(path)
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.encoding.encode(chunk, allowed_special="all"), "<u4").tobytes()
+        found = self.encoding.encode(chunk, allowed_special="all")
+        ids = struct.pack(f"<{len(found)}I", *found)
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         self[chunk] = ids
@@ -61,10 +63,11 @@ class TokenBytes(dict):
 
     def of(self, text: str) -> bytes:
         """Ids of a whole text. No token crosses a single space before a word, so words are looked up alone."""
-        parts = re.split(r"(?<=\S) (?=\S)", text) if "  " in text or text[:1] == " " or text[-1:] == " " else text.split(" ")
-        if not text:
-            return b""
-        return self[parts[0]] + b"".join(map(self.__getitem__, [" " + p for p in parts[1:]]))
+        if "  " in text or "\0" in text or text[:1] == " " or text[-1:] == " ":
+            parts = re.split(r"(?<=\S)(?= \S)", text)
+        else:
+            parts = text.replace(" ", "\0 ").split("\0")
+        return b"".join(map(self.__getitem__, parts)) if text else b""
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text",

@@ -30,8 +30,10 @@ LEAST_SHARE = 2e-7
 PRIOR = 4.0
 # Words that make up this share of all are looked up in place, the others by a join.
 FREQUENT_SHARE = 2e-6
-HELD_COUNTS = 3_000_000
-REMEMBERED = 1 << 22
+HELD_COUNTS = 1_200_000
+REMEMBERED = 1 << 21
+# Text bytes handled at once: codes take eight bytes a symbol, several times over.
+PIECE_BYTES = 1 << 19
 
 _LOWER = np.array([b + 32 * (65 <= b < 91) for b in range(256)], np.uint8)
 END = np.uint8(10)
@@ -106,7 +108,7 @@ def count(texts: DataFrame) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = [Tally(), Tally()]
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0)):
+            for _, _, data, offsets in text_slices(batch.column(0), PIECE_BYTES):
                 tokens = Tokens(data, offsets)
                 tallies[WORDS].add(tokens.key)
                 tallies[SYMBOLS].add(tokens.code)
@@ -183,13 +185,13 @@ class Scorer:
         self.tree, self.codes, self.logs = tree, np.full(REMEMBERED, 0, np.uint64), np.zeros(REMEMBERED, np.float64)
 
     def __call__(self, codes: np.ndarray) -> np.ndarray:
-        slot = ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)).astype(np.int64)
+        slot = ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(43)).astype(np.int64)
         out, missing = self.logs[slot], np.flatnonzero(self.codes[slot] != codes)
         if len(missing):
             new, back = np.unique(codes[missing], return_inverse=True)
             logs = np.log10(self.tree.probability(new))
             out[missing] = logs[back]
-            slot = ((new * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)).astype(np.int64)
+            slot = ((new * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(43)).astype(np.int64)
             slot, last = np.unique(slot, return_index=True)
             self.codes[slot], self.logs[slot] = new[last], logs[last]
         return out
@@ -219,7 +221,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         tree, keys, n = shared.value
         scorer = Scorer(tree)
         for batch in batches:
-            for first, last, data, offsets in text_slices(batch.column(1)):
+            for first, last, data, offsets in text_slices(batch.column(1), PIECE_BYTES):
                 size = last - first
                 tokens = Tokens(data, offsets)
                 row, word = tokens.row, tokens.key

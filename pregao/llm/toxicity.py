@@ -71,14 +71,14 @@ class Words:
 class Network:
     """Parameters and passes of the network; ``vocabulary`` holds the sorted hashes of known words."""
 
-    def __init__(self, vocabulary: np.ndarray, lean: np.ndarray, seed: int = 7) -> None:
+    def __init__(self, vocabulary: np.ndarray, lean: np.ndarray, triple_lean: np.ndarray, seed: int = 7) -> None:
         rng = np.random.default_rng(seed)
         wide = WORD_SIZE + TRIPLE_SIZE
         draw = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
         self.vocabulary = vocabulary
         self.p = {"word": draw(len(vocabulary) + 1, WORD_SIZE) * 0, "triple": draw(TRIPLE_BUCKETS, TRIPLE_SIZE),
                   "attend": draw(2 * HIDDEN, 1), "out": draw(2 * HIDDEN, 1), "bias": np.full(1, -1, np.float32)}
-        self.p["word"][1:, 0] = lean
+        self.p["word"][1:, 0], self.p["triple"][:, 0] = lean, triple_lean
         for side in "fb":
             self.p |= {f"in_{side}": draw(wide, 3 * HIDDEN), f"own_{side}": draw(HIDDEN, 3 * HIDDEN),
                        f"shift_{side}": np.zeros(3 * HIDDEN, np.float32)}
@@ -168,7 +168,7 @@ class Network:
         logit = self.window_logits(words, windows)
         worst = np.full(rows, -np.inf)
         np.maximum.at(worst, row, logit)
-        return 1 / (1 + np.exp(-np.clip(worst, -700, 50)))
+        return np.where(np.isinf(worst), 0.0, 1 / (1 + np.exp(-np.clip(worst, -50, 50))))
 
     def window_logits(self, words: Words, windows: np.ndarray) -> np.ndarray:
         projected = self.project(self.inputs(words)[1])
@@ -179,7 +179,7 @@ class Network:
 def train(texts: pa.Array, labels: np.ndarray, rounds: int = ROUNDS, seed: int = 7) -> Network:
     """Fit a network. Only texts are labelled, so each round trains on the windows that score highest now.
 
-    The first component of a word's embedding starts at its log-odds between the two labels.
+    The first component of the embeddings starts at the log-odds of the word or triple between the labels.
     """
     rng = np.random.default_rng(seed)
     _, _, data, offsets = next(text_slices(texts, 1 << 62), (0, 0, np.zeros(0, np.uint8), np.zeros(1, np.int64)))
@@ -190,7 +190,10 @@ def train(texts: pa.Array, labels: np.ndarray, rounds: int = ROUNDS, seed: int =
     good = np.bincount(of[~toxic], minlength=len(words.hash))
     lean = np.log((bad + 0.5) / (labels.sum() + 1)) - np.log((good + 0.5) / ((1 - labels).sum() + 1))
     often = bad + good >= LEAST_WORD_TEXTS
-    net = Network(words.hash[often], lean[often].astype(np.float32) / 2, seed)
+    parts = np.diff(words.edge)
+    in_bad, in_good = (np.bincount(words.triple, np.repeat(n, parts), TRIPLE_BUCKETS) for n in (bad, good))
+    triple_lean = np.log((in_bad + 1) / (in_bad.sum() + 1)) - np.log((in_good + 1) / (in_good.sum() + 1))
+    net = Network(words.hash[often], lean[often].astype(np.float32) / 2, triple_lean.astype(np.float32), seed)
     row, windows = words.windows()
     if not len(windows) or labels.min() == labels.max():
         net.p["out"][:] = 0
