@@ -49,8 +49,12 @@ def parse_decimal_comma(c: Column | str) -> Column:
 
 
 def to_qtd_teorica(c: Column | str) -> Column:
-    """Double quantity -> bigint, truncated toward zero; NULL for NULL, NaN, infinite or out of range."""
-    return _col(c).try_cast("bigint")
+    """Double quantity -> bigint, truncated toward zero; NULL for NULL, NaN, infinite or out of range.
+
+    The range is tested first: a cast alone would take 2^63 for the largest bigint.
+    """
+    value = _col(c)
+    return F.when((value >= -float(1 << 63)) & (value < float(1 << 63)), value.try_cast("bigint"))
 
 
 def to_participacao(c: Column | str) -> Column:

@@ -15,6 +15,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strict_json(text: Column | str) -> Column:
+    """Text that is one JSON value and nothing else, as a VARIANT; otherwise NULL.
+
+    The parser ignores what follows a value, so the text is parsed as the first of two elements.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(",0]"))).try_cast("array<variant>")
+    return F.when(F.size(both) == 2, F.get(both, F.lit(0)))
+
+
 def quote_price(body: Column | str, asset: Column | str, currency: Column | str) -> Column:
     """Price at ``body[asset][currency]`` as a double, or NULL.
 
@@ -23,7 +32,7 @@ def quote_price(body: Column | str, asset: Column | str, currency: Column | str)
     invalid JSON, a missing key, a null, an object, or non-numeric text give NULL. Other keys
     of the body are ignored. Parsing uses Spark's binary VARIANT, so no Python runs per row.
     """
-    parsed = F.try_parse_json(_col(body))
+    parsed = strict_json(body)
     outer = parsed.try_cast("map<string,variant>")
     inner = F.element_at(outer, _col(asset)).try_cast("map<string,variant>")
     value = F.element_at(inner, _col(currency))

@@ -90,7 +90,7 @@ def snapshot_concentration(merged: DataFrame) -> DataFrame:
     summation order.
     """
     weighted = merged.where(F.col("participacao").isNotNull())
-    stats = weighted.groupBy("indice", "data").agg(
+    stats = merged.groupBy("indice", "data").agg(
         F.count(F.lit(1)).alias("membros"),
         F.max("participacao").alias("maior"),
         (F.sum(F.col("participacao") * F.col("participacao")).cast("double") / 10000.0).alias("hhi"),
@@ -99,7 +99,7 @@ def snapshot_concentration(merged: DataFrame) -> DataFrame:
                       [F.col("participacao").desc()], 5)
             .groupBy("indice", "data")
             .agg(F.sum("participacao").cast("decimal(15,3)").alias("top5")))
-    return (stats.join(top5, SNAPSHOT)
+    return (stats.join(top5, SNAPSHOT, "left")
             .select("indice", "data", "membros", "maior", "top5", "hhi",
                     F.when(F.col("hhi") != 0, 1.0 / F.col("hhi")).alias("membros_efetivos")))
 
@@ -219,40 +219,33 @@ def approx_weight_quantiles(merged: DataFrame, accuracy: int = 10_000) -> DataFr
 
 
 def weight_total_check(merged: DataFrame) -> DataFrame:
-    """Per snapshot: sum of weights, its gap to 100 percent, missing weights, and whether it closes.
-
-    A snapshot closes when the gap is within the rounding of its members' three-decimal
-    weights (half a thousandth per weighted member).
-    """
-    stats = merged.groupBy("indice", "data").agg(
-        F.count(F.lit(1)).alias("membros"),
-        F.count(F.when(F.col("participacao").isNull(), 1)).alias("sem_peso"),
-        F.sum("participacao").cast("decimal(15,3)").alias("soma_participacao"),
-        F.count("participacao").alias("com_peso"))
-    gap = (F.col("soma_participacao") - F.lit(100)).cast("decimal(15,3)")
-    return stats.select(
-        "indice", "data", "membros", "sem_peso", "soma_participacao", gap.alias("diferenca"),
-        (F.abs(gap) <= F.col("com_peso") * F.lit(0.0005)).alias("fecha"))
+    """Per snapshot: its rows, missing weights, the sum of weights and its gap to 100 percent."""
+    total = F.sum("participacao").cast("decimal(15,3)")
+    return merged.groupBy("indice", "data").agg(
+        F.count(F.lit(1)).alias("linhas"),
+        F.count(F.when(F.col("participacao").isNull(), 1)).alias("sem_participacao"),
+        total.alias("soma_participacao"), (total - 100).cast("decimal(15,3)").alias("desvio"))
 
 
 def top_weighted_holdings(merged: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest holdings by weight in every snapshot (ties by ticker)."""
     ranked = _top_rows(merged.where(F.col("participacao").isNotNull()), SNAPSHOT,
                        [F.col("participacao").desc(), F.col("codigo").asc_nulls_last()], k)
-    return ranked.select("indice", "data", "posicao", *HOLDING_VALUES)
+    return ranked.select("indice", "data", "posicao", "codigo", "acao", "participacao")
 
 
 def ticker_weight_moving_average(merged: DataFrame, snapshots: int = 5,
                                  keys: DataFrame | None = None) -> DataFrame:
     """Each holding's mean weight over the index's last ``snapshots`` snapshot dates.
 
-    Dates where the ticker is absent (or unweighted) are skipped, and ``n`` says how many
+    Dates where the ticker is absent (or unweighted) are skipped, and ``n_5`` says how many
     weights were averaged. The window is per (indice, codigo), ranged over calendar positions.
     """
     calendar = broadcast_if_small(snapshot_calendar(_keys(merged, keys)).select("indice", "data", "posicao"))
     span = (Window.partitionBy("indice", "codigo").orderBy("posicao")
             .rangeBetween(-(snapshots - 1), 0))
     return (merged.join(calendar, SNAPSHOT)
-            .select("indice", "codigo", "data", "participacao",
-                    F.avg("participacao").over(span).cast("decimal(9,6)").alias("media_movel"),
-                    F.count("participacao").over(span).alias("n")))
+            .select("indice", "data", "codigo",
+                    (F.sum("participacao").over(span).cast("double") / F.nullif(F.count("participacao").over(span), F.lit(0)))
+                    .alias("media_5"),
+                    F.count("participacao").over(span).alias("n_5")))

@@ -12,18 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pregao import functions as PF
+from pregao.functions.quotes import strict_json
 from pregao.schemas import NOTICE_ENVELOPE
 
 TRIGGER_SUFFIX = "bolsa.parquet"
-RAN = "disparou"
+RAN = "disparado"
 IGNORED = "ignorado"
 FAILED = "erro"
 
 
 def _records(body: Column) -> Column:
     """The Records array of a valid JSON envelope, else NULL."""
-    parsed = F.from_json(body, NOTICE_ENVELOPE)
-    return F.when(F.try_parse_json(body).isNotNull(), parsed["Records"])
+    return F.when(strict_json(body).isNotNull(), F.from_json(body, NOTICE_ENVELOPE)["Records"])
 
 
 def flatten_arrival_notices(notices: DataFrame) -> DataFrame:
@@ -52,42 +52,32 @@ def dedupe_arrival_notices(notices: DataFrame) -> DataFrame:
             .select("w.notice_id", "w.received_at", "body", "copias", "ultimo"))
 
 
+def _counted(notices: DataFrame, suffix: str) -> DataFrame:
+    """Add registros and disparos; both are NULL where the body is no JSON with a Records array."""
+    records = _records(F.col("body"))
+    fires = F.filter(records, lambda r: F.coalesce(r["s3"]["object"]["key"].endswith(suffix), F.lit(False)))
+    return notices.withColumns({
+        "registros": F.when(records.isNotNull(), F.size(records)).cast("int"),
+        "disparos": F.when(records.isNotNull(), F.size(fires)).cast("int")})
+
+
 def trigger_transform_runs(notices: DataFrame, suffix: str = TRIGGER_SUFFIX) -> DataFrame:
-    """Per notice: how many records it holds, how many refresh runs it starts, and the outcome.
+    """Per notice: how many records it holds, how many refresh runs it requests, and the outcome.
 
-    Mirrors an arrival handler that walks the records in order and starts a run for each key
-    ending in ``suffix``: a body that is not a JSON object with a Records array, or a record
-    without a bucket name or without a text key, is an error ('erro'); runs started before
-    the failing record still count. Otherwise the outcome is 'disparou' when at least one run
-    started and 'ignorado' when none did.
+    A body that is no valid JSON or has no Records array is an error ('erro'), without counts.
+    Otherwise the outcome is 'disparado' when at least one key ends in ``suffix``, else 'ignorado'.
     """
-    parsed = F.try_parse_json("body")
-    records = F.try_variant_get(parsed, "$.Records", "array<variant>")
-    df = notices.select("notice_id", "received_at", records.alias("_recs"))
-
-    def ok(r: Column) -> Column:
-        has_bucket = F.try_variant_get(r, "$.s3.bucket.name", "variant").isNotNull()
-        key_kind = F.schema_of_variant(F.try_variant_get(r, "$.s3.object.key", "variant"))
-        return has_bucket & F.coalesce(key_kind == "STRING", F.lit(False))
-
-    def fires(r: Column) -> Column:
-        key = F.try_variant_get(r, "$.s3.object.key", "string")
-        return ok(r) & F.coalesce(key.endswith(suffix), F.lit(False))
-
-    df = df.withColumns({
-        "_ok": F.transform("_recs", ok),
-        "_fires": F.transform("_recs", fires),
-    })
-    first_bad = F.array_position("_ok", False)
-    processed = F.when(first_bad > 0, F.slice("_fires", 1, (first_bad - 1).cast("int"))).otherwise(F.col("_fires"))
-    df = df.withColumns({
-        "registros": F.when(F.col("_recs").isNotNull(), F.size("_recs")).cast("int"),
-        "disparos": F.coalesce(F.size(F.filter(processed, lambda x: x)), F.lit(0)).cast("long"),
-        "_falhou": F.col("_recs").isNull() | (first_bad > 0),
-    })
-    situacao = (F.when(F.col("_falhou"), FAILED)
+    situacao = (F.when(F.col("registros").isNull(), FAILED)
                 .when(F.col("disparos") > 0, RAN).otherwise(IGNORED))
-    return df.select("notice_id", "received_at", "registros", "disparos", situacao.alias("situacao"))
+    return _counted(notices, suffix).select("notice_id", "received_at", "registros", "disparos", situacao.alias("situacao"))
+
+
+def run_requests(notices: DataFrame, suffix: str = TRIGGER_SUFFIX) -> DataFrame:
+    """One row per announced object: whether a refresh run is requested for it or its key is skipped."""
+    decision = F.when(F.coalesce(F.col("chave").endswith(suffix), F.lit(False)), RAN).otherwise(IGNORED)
+    return (flatten_arrival_notices(notices)
+            .select("notice_id", "posicao", "bucket", "chave", decision.alias("situacao"),
+                    PF.utc_date("received_at").cast("string").alias("dia")))
 
 
 def arrival_trigger_counts_daily(notices: DataFrame, suffix: str = TRIGGER_SUFFIX) -> DataFrame:
@@ -97,15 +87,9 @@ def arrival_trigger_counts_daily(notices: DataFrame, suffix: str = TRIGGER_SUFFI
     of each body (earliest received, smallest id) with the counts of that body; its day is the
     kept notice's own day.
     """
-    recs = _records(F.col("body"))
-    per_notice = notices.select(
-        "notice_id", "received_at", "body",
-        F.coalesce(F.size(recs), F.lit(0)).alias("_registros"),
-        F.coalesce(F.size(F.filter(recs, lambda r: F.coalesce(
-            r["s3"]["object"]["key"].endswith(suffix), F.lit(False)))), F.lit(0)).alias("_disparos"))
-    errors = (trigger_transform_runs(notices, suffix)
-              .select("notice_id", (F.col("situacao") == FAILED).alias("_erro")))
-    per_notice = per_notice.join(errors, "notice_id")
+    per_notice = _counted(notices, suffix).select(
+        "notice_id", "received_at", "body", F.coalesce("registros", F.lit(0)).alias("_registros"),
+        F.coalesce("disparos", F.lit(0)).alias("_disparos"), F.col("registros").isNull().alias("_erro"))
     all_days = (per_notice.withColumn("dia", PF.utc_date("received_at"))
                 .groupBy("dia").agg(
                     F.count(F.lit(1)).alias("avisos"),

@@ -38,29 +38,21 @@ def dedupe_quote_captures(responses: DataFrame) -> DataFrame:
 def valid_quotes(responses: DataFrame) -> DataFrame:
     """Distinct captures with status 200 and a price (zero kept), the input of price analytics.
 
-    The status filter reaches the Parquet scan, so failed captures are never shuffled or
-    parsed. Copies are collapsed first and the JSON is parsed after that shuffle, so parsing
-    runs spread over the shuffle partitions whatever the input's split count.
+    Bodies are parsed in the scan and only their hash is shuffled, to tell captures apart.
     """
-    ok = (responses.where(F.col("status_code") == 200)
-          .select("response_id", "asset", "vs_currency", "captured_at", "body").distinct())
-    priced = ok.select("response_id", "asset", "vs_currency", "captured_at",
-                       PF.quote_price("body", "asset", "vs_currency").alias("preco"))
-    return priced.where(F.col("preco").isNotNull())
+    priced = responses.where(F.col("status_code") == 200).select(
+        "response_id", "asset", "vs_currency", "captured_at",
+        PF.quote_price("body", "asset", "vs_currency").alias("preco"), F.xxhash64("body").alias("_corpo"))
+    return priced.where(F.col("preco").isNotNull()).distinct().drop("_corpo")
 
 
 def captures_with_validity(responses: DataFrame) -> DataFrame:
-    """Distinct captures (without body) with ``valida``: whether the capture is a valid quote.
-
-    Only bodies of status-200 captures travel through the de-duplication shuffle and are
-    parsed after it.
-    """
-    body = F.when(F.col("status_code") == 200, F.col("body")).alias("body")
-    distinct = (responses.select("response_id", "asset", "vs_currency", "captured_at",
-                                 "status_code", body).distinct())
-    price = F.when(F.col("status_code") == 200, PF.quote_price("body", "asset", "vs_currency"))
-    return distinct.select("response_id", "asset", "vs_currency", "captured_at", "status_code",
-                           price.isNotNull().alias("valida"))
+    """Distinct captures (without body) with ``valida``: whether the capture is a valid quote."""
+    ok = F.col("status_code") == 200
+    return (responses.select("response_id", "asset", "vs_currency", "captured_at", "status_code",
+                             F.when(ok, PF.quote_price("body", "asset", "vs_currency")).isNotNull().alias("valida"),
+                             F.when(ok, F.xxhash64("body")).alias("_corpo"))
+            .distinct().drop("_corpo"))
 
 
 def split_capture_time(responses: DataFrame) -> DataFrame:
@@ -231,25 +223,6 @@ def _ema_from_zero(alpha: float):
     return run
 
 
-def _carry_between_buckets(batches):
-    """EMA state entering each bucket, chaining each series' bucket summaries in order.
-
-    Input partitions hold whole series sorted by bucket; one row per (series, bucket), so the
-    loop runs over summaries, never over quotes.
-    """
-    key, state = None, None
-    for pdf in batches:
-        entering = []
-        for asset, currency, first, last_local, last_decay in zip(
-                pdf["asset"], pdf["vs_currency"], pdf["_primeiro"], pdf["_ultimo_local"],
-                pdf["_ultimo_decay"]):
-            if (asset, currency) != key:
-                key, state = (asset, currency), first
-            entering.append(state)
-            state = last_local + last_decay * state
-        yield pdf.assign(_entrada=entering)[[f.name for f in _EMA_CARRY.fields]]
-
-
 def tick_price_ema(valid: DataFrame, alpha: float = 0.1) -> DataFrame:
     """Exponential moving average of each series' valid prices, ordered by time then id.
 
@@ -258,6 +231,26 @@ def tick_price_ema(valid: DataFrame, alpha: float = 0.1) -> DataFrame:
     hour is chained over the small per-hour summaries, and applied as
     ema = local + decay * entering_state. Python runs once per Arrow batch, not per group.
     """
+    carry_columns = [f.name for f in _EMA_CARRY.fields]
+
+    def _carry_between_buckets(batches):
+        """EMA state entering each bucket, chaining each series' bucket summaries in order.
+
+        Input partitions hold whole series sorted by bucket; one row per (series, bucket), so the
+        loop runs over summaries, never over quotes.
+        """
+        key, state = None, None
+        for pdf in batches:
+            entering = []
+            for asset, currency, first, last_local, last_decay in zip(
+                    pdf["asset"], pdf["vs_currency"], pdf["_primeiro"], pdf["_ultimo_local"],
+                    pdf["_ultimo_decay"]):
+                if (asset, currency) != key:
+                    key, state = (asset, currency), first
+                entering.append(state)
+                state = last_local + last_decay * state
+            yield pdf.assign(_entrada=entering)[carry_columns]
+
     rows = with_bucket(valid.select("response_id", "asset", "vs_currency", "captured_at", "preco"),
                        "captured_at")
     runs = (rows.repartition(*SERIES, "_bucket")
@@ -278,6 +271,10 @@ def tick_price_ema(valid: DataFrame, alpha: float = 0.1) -> DataFrame:
 
 # --------------------------------------------------------------------------- anomaly model
 
+# Spread of log returns assumed where a series' own is zero: a hundredth of a percent.
+LEAST_SPREAD = 1e-4
+
+
 def price_anomaly_model(valid: DataFrame, train_fraction: float = 0.8,
                         threshold: float = 6.0) -> DataFrame:
     """Learn each series' normal log-return behaviour and score every quote against it.
@@ -286,7 +283,8 @@ def price_anomaly_model(valid: DataFrame, train_fraction: float = 0.8,
     log returns between consecutive valid quotes captured before the training cutoff (the
     ``train_fraction`` quantile of capture times). Every quote with a previous positive price
     is scored with the robust z-score (return - median) / (1.4826 * MAD); ``anomalia`` is
-    true when its magnitude exceeds ``threshold``. ``conjunto`` says whether the quote was
+    true when its magnitude exceeds ``threshold``. A series that never moved has no spread; there
+    ``LEAST_SPREAD`` stands in, so that a jump shows. ``conjunto`` says whether the quote was
     used to learn ('treino') or only scored ('teste').
     """
     prev = previous_in_series(with_bucket(valid, "captured_at"), SERIES, ORDER, ["preco"])
@@ -306,8 +304,8 @@ def price_anomaly_model(valid: DataFrame, train_fraction: float = 0.8,
         .groupBy(*SERIES).agg(F.percentile_approx(F.abs(F.col("retorno_log") - F.col("mediana")),
                                                   0.5).alias("mad")))
     scored = returns.join(center, SERIES, "left").join(spread, SERIES, "left")
-    score = F.when(F.col("mad") > 0,
-                   (F.col("retorno_log") - F.col("mediana")) / (F.lit(1.4826) * F.col("mad")))
+    spread_used = F.when(F.col("mad") > 0, F.col("mad")).when(F.col("mad") == 0, LEAST_SPREAD)
+    score = (F.col("retorno_log") - F.col("mediana")) / (F.lit(1.4826) * spread_used)
     return scored.select("response_id", "asset", "vs_currency", "captured_at", "preco",
                          "retorno_log", "mediana", "mad", score.alias("escore"),
                          (F.abs(score) > threshold).alias("anomalia"), "conjunto")

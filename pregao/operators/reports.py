@@ -230,16 +230,21 @@ def scan_reports_for_dates(files: DataFrame, dates: list[str]) -> DataFrame:
             .distinct())
 
 
-def archive_selection(files: DataFrame) -> DataFrame:
+def archive_selection(files: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One file per (data_carteira, file_name): the latest delivered copy, with its SHA-256.
 
-    data_carteira is the file's snapshot date, or 'sem-data' when the name has none. A
-    corrected re-delivery under the same name replaces the older copy.
+    data_carteira is the file's snapshot date, or 'sem-data' when the name has none. Of copies
+    with equal times the greatest file_id wins. ``stored`` lists the copies archived before
+    (both keys, modified_at, file_id); newer ones among them keep their place. Winners are
+    chosen by name and time alone, and only their bytes are fetched.
     """
+    keys = ["data_carteira", "file_name"]
     keyed = files.withColumn("data_carteira", F.coalesce(
         PF.snapshot_date_from_filename("file_name"), F.lit("sem-data")))
-    newest = F.max(F.struct("modified_at", "file_id", "content")).alias("w")
-    return (keyed.groupBy("data_carteira", "file_name").agg(newest)
-            .select("data_carteira", "file_name", "w.file_id", "w.content",
-                    F.sha2("w.content", 256).alias("sha256")))
-
+    newest = keyed.groupBy(*keys).agg(F.max(F.struct("modified_at", "file_id")).alias("w"))
+    if stored is not None:
+        known = stored.groupBy(*keys).agg(F.max(F.struct("modified_at", "file_id")).alias("s"))
+        newest = newest.join(known, keys, "left").where(F.col("s").isNull() | (F.col("w") >= F.col("s")))
+    chosen = newest.select(*keys, "w.modified_at", "w.file_id").checkpoint(eager=True)
+    return (keyed.join(chosen, [*keys, "modified_at", "file_id"], "left_semi").dropDuplicates(keys)
+            .select(*keys, "file_id", "content", F.sha2("content", 256).alias("sha256"), "modified_at"))

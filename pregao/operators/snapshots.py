@@ -81,9 +81,24 @@ def select_newest_deliveries(landing: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- refined rows
 
+# Headers of the delivered report and the column each one fills.
+REPORT_HEADERS = {
+    "Código": "codigo", "Ação": "acao", "Tipo": "tipo", "Qtde. Teórica": "qtd_teorica",
+    "Part. (%)": "participacao", "Data": "data",
+}
+
+
 def rename_report_columns(landing: DataFrame) -> DataFrame:
-    """Landing column names -> refined names (qtde_teorica -> qtd_teorica, part_pct -> participacao)."""
-    return landing.withColumnsRenamed({"qtde_teorica": "qtd_teorica", "part_pct": "participacao"})
+    """Landing column names -> refined names (qtde_teorica -> qtd_teorica, part_pct -> participacao).
+
+    A file that kept the report's own headers gets the same names.
+    """
+    return landing.withColumnsRenamed(REPORT_HEADERS | {"qtde_teorica": "qtd_teorica", "part_pct": "participacao"})
+
+
+def landing_from_report_headers(rows: DataFrame) -> DataFrame:
+    """Rows under the report's own headers -> the columns of a landing table, for every later step."""
+    return rename_report_columns(rows).withColumnsRenamed({"qtd_teorica": "qtde_teorica", "participacao": "part_pct"})
 
 
 def cast_measures(df: DataFrame, qtd: str = "qtd_teorica", part: str = "participacao") -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pregao import schemas
@@ -19,6 +20,7 @@ ARCHIVE_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),
     T.StructField("content", T.BinaryType()),
     T.StructField("sha256", T.StringType()),
+    T.StructField("modified_at", T.TimestampType()),
 ])
 ARCHIVE_KEYS = ["data_carteira", "file_name"]
 
@@ -31,11 +33,10 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("content", T.BinaryType()),
     T.StructField("data_carteira", T.StringType()),
 ])
-QUARANTINE_KEYS = ["data_carteira", "file_name"]
+QUARANTINE_KEYS = ["data_carteira", "file_name", "file_id"]
 
-# Landing rows are partitioned by snapshot date; a batch replaces its own deliveries inside
-# the dates it touches and keeps every other delivery of those dates.
-LANDING_KEYS = ["data"]
+# Each part of a delivery has its own partition, so a write never touches what another one stored.
+LANDING_KEYS = ["data", "lote_id", "parte"]
 
 
 @dataclass(frozen=True)
@@ -52,34 +53,28 @@ class IngestTargets:
 
 
 def write_archive(files: DataFrame, path: str) -> None:
-    """Archive original bytes by snapshot date and file name (latest copy per name wins)."""
-    write_partitioned(R.archive_selection(files), path, ARCHIVE_KEYS)
+    """Archive original bytes by snapshot date and file name; the latest copy per name wins.
+
+    Copies are compared with the stored ones too, so an old copy that arrives late changes nothing.
+    """
+    stored = read_archive(files.sparkSession, path).select(*ARCHIVE_KEYS, "modified_at", "file_id")
+    write_partitioned(R.archive_selection(files, stored), path, ARCHIVE_KEYS)
 
 
 def write_quarantine(files: DataFrame, path: str) -> None:
-    """Keep rejected files, bytes and reason, by snapshot date (or 'sem-data') and file name."""
-    from pyspark.sql import functions as F
+    """Keep rejected files, bytes and reason, by snapshot date (or 'sem-data'), file name and delivery."""
     rejected = R.rejected_reports(files, keep_content=True)
     rejected = rejected.withColumn("data_carteira", F.coalesce("data", F.lit("sem-data"))).drop("data")
     write_partitioned(rejected, path, QUARANTINE_KEYS)
 
 
-def write_landing_batch(rows: DataFrame, path: str) -> None:
-    """Write landing rows by date; the batch's deliveries replace any earlier copy of themselves.
+def write_landing_batch(rows: DataFrame, path: str, part: int = 0) -> None:
+    """Write landing rows by date and delivery; writing the same rows again changes nothing.
 
-    The stored rows of the touched dates that belong to other deliveries are kept, so writing
-    the same batch twice, or a batch after a failure, never duplicates a delivery. A delivery
-    must arrive whole in one batch (a report file, an uploaded landing file). The merged
-    dates are checkpointed before the partitions they were read from are replaced.
+    ``part`` tells apart the writes of a delivery that arrives in pieces, such as the
+    micro-batches of a stream: each piece replaces only itself.
     """
-    spark = rows.sparkSession
-    batch = rows.select(*R.LANDING_COLUMNS)
-    dates = batch.select("data").distinct()
-    lots = batch.select("lote_id").distinct()
-    stored = (read_landing(spark, path).join(dates, "data", "left_semi")
-              .join(lots, "lote_id", "left_anti").select(*R.LANDING_COLUMNS))
-    merged = stored.unionByName(batch).checkpoint(eager=True)
-    write_partitioned(merged, path, LANDING_KEYS)
+    write_partitioned(rows.select(*R.LANDING_COLUMNS).withColumn("parte", F.lit(part).cast("long")), path, LANDING_KEYS)
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:

@@ -42,8 +42,8 @@ SELECT s.indice, s.data, s.membros, s.maior, t.top5, s.hhi,
        CASE WHEN s.hhi <> 0 THEN 1.0 / s.hhi END AS membros_efetivos
 FROM (SELECT indice, data, count(*) AS membros, max(participacao) AS maior,
              CAST(sum(participacao * participacao) AS DOUBLE) / 10000.0 AS hhi
-      FROM w GROUP BY indice, data) s
-JOIN (SELECT indice, data, CAST(sum(participacao) AS DECIMAL(15,3)) AS top5
+      FROM m GROUP BY indice, data) s
+LEFT JOIN (SELECT indice, data, CAST(sum(participacao) AS DECIMAL(15,3)) AS top5
       FROM r WHERE k <= 5 GROUP BY indice, data) t USING (indice, data)"""
 
 CALENDAR_GAPS_SQL = "WITH " + MERGED_CTE + """,
@@ -115,14 +115,13 @@ SELECT indice, data, any_value(n) AS n,
 FROM r GROUP BY indice, data"""
 
 WEIGHT_TOTAL_CHECK_SQL = "WITH " + MERGED_CTE + """
-SELECT indice, data, count(*) AS membros, count(*) FILTER (WHERE participacao IS NULL) AS sem_peso,
+SELECT indice, data, count(*) AS linhas, count(*) FILTER (WHERE participacao IS NULL) AS sem_participacao,
        CAST(sum(participacao) AS DECIMAL(15,3)) AS soma_participacao,
-       CAST(sum(participacao) - 100 AS DECIMAL(15,3)) AS diferenca,
-       abs(CAST(sum(participacao) - 100 AS DECIMAL(15,3))) <= count(participacao) * 0.0005 AS fecha
+       CAST(sum(participacao) - 100 AS DECIMAL(15,3)) AS desvio
 FROM m GROUP BY indice, data"""
 
 TOP_WEIGHTED_SQL = "WITH " + MERGED_CTE + f"""
-SELECT indice, data, posicao, {_HOLDING} FROM (
+SELECT indice, data, posicao, codigo, acao, participacao FROM (
     SELECT *, row_number() OVER (PARTITION BY indice, data
                                  ORDER BY participacao DESC, codigo ASC NULLS LAST) AS posicao
     FROM m WHERE participacao IS NOT NULL) WHERE posicao <= 10"""
@@ -130,8 +129,8 @@ SELECT indice, data, posicao, {_HOLDING} FROM (
 WEIGHT_MOVING_AVERAGE_SQL = "WITH " + MERGED_CTE + """,
 pos AS (SELECT indice, data, row_number() OVER (PARTITION BY indice ORDER BY data) AS p
         FROM (SELECT DISTINCT indice, data FROM m))
-SELECT m.indice, m.codigo, m.data, m.participacao,
-       CAST(avg(m.participacao) OVER w AS DECIMAL(9,6)) AS media_movel,
-       count(m.participacao) OVER w AS n
+SELECT m.indice, m.data, m.codigo,
+       CAST(sum(m.participacao) OVER w AS DOUBLE) / nullif(count(m.participacao) OVER w, 0) AS media_5,
+       count(m.participacao) OVER w AS n_5
 FROM m JOIN pos USING (indice, data)
 WINDOW w AS (PARTITION BY m.indice, m.codigo ORDER BY pos.p RANGE BETWEEN 4 PRECEDING AND CURRENT ROW)"""

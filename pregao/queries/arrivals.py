@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pregao.operators import arrivals as Ar
+from pregao.session import source_lake_dir
+from pregao.sinks import write_partitioned
 from pregao.sources import read_table
 
 
@@ -28,8 +30,13 @@ def dedupe_arrival_notices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trigger_transform_runs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether each notice starts refresh runs, how many, or fails."""
-    return Ar.trigger_transform_runs(_notices(spark, source_dir))
+    """Whether each notice starts refresh runs, how many, or fails.
+
+    Also stores the requested runs and the skipped keys, by day of receipt.
+    """
+    notices = _notices(spark, source_dir)
+    write_partitioned(Ar.run_requests(notices), source_lake_dir(spark, source_dir) + "/run_requests", ["dia"])
+    return Ar.trigger_transform_runs(notices)
 
 
 def arrival_trigger_counts_daily(spark: SparkSession, source_dir: str) -> DataFrame:

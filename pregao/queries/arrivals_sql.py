@@ -29,25 +29,18 @@ SELECT arg_min(notice_id, (received_at, notice_id)) AS notice_id, min(received_a
 FROM arrival_notices GROUP BY body"""
 
 TRIGGER_RUNS_CTE = ELEMENTS_CTE + """,
-per AS (
-    SELECT notice_id,
-           min(i) FILTER (WHERE NOT (has_bucket AND key_is_text)) AS first_bad,
-           list(i ORDER BY i) FILTER (WHERE has_bucket AND key_is_text
-                                      AND suffix(chave, 'bolsa.parquet')) AS fire_positions
-    FROM elems GROUP BY notice_id),
+per AS (SELECT notice_id, count(*) FILTER (WHERE suffix(chave, 'bolsa.parquet')) AS n FROM elems GROUP BY notice_id),
 runs AS (
     SELECT n.notice_id, n.received_at,
            CASE WHEN v.notice_id IS NOT NULL
                 THEN CAST(json_array_length(n.body, '$.Records') AS INTEGER) END AS registros,
-           CAST(coalesce(len(list_filter(p.fire_positions,
-                                         lambda x: p.first_bad IS NULL OR x < p.first_bad)), 0)
-                AS BIGINT) AS disparos,
-           v.notice_id IS NULL OR p.first_bad IS NOT NULL AS falhou
+           CASE WHEN v.notice_id IS NOT NULL THEN CAST(coalesce(p.n, 0) AS INTEGER) END AS disparos,
+           v.notice_id IS NULL AS falhou
     FROM arrival_notices n LEFT JOIN valid v USING (notice_id) LEFT JOIN per p USING (notice_id))"""
 
 TRIGGER_RUNS_SQL = "WITH " + TRIGGER_RUNS_CTE + """
 SELECT notice_id, received_at, registros, disparos,
-       CASE WHEN falhou THEN 'erro' WHEN disparos > 0 THEN 'disparou' ELSE 'ignorado' END AS situacao
+       CASE WHEN falhou THEN 'erro' WHEN disparos > 0 THEN 'disparado' ELSE 'ignorado' END AS situacao
 FROM runs"""
 
 TRIGGER_COUNTS_SQL = "WITH " + TRIGGER_RUNS_CTE + """,

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pregao import schemas
+from pregao.operators import reports as R
 from pregao.operators import snapshots as S
 from pregao.plans import ingest as I
 from pregao.plans.layers import LayerTables, read_layer, refresh_layers, register_layer_tables
 from pregao.plans.rebuild import rebuild_from_reports
 from pregao.session import source_lake_dir
 from pregao.sinks import write_partitioned
-from pregao.sources import read_table, scan_history_or_empty as scan_or_empty, table_path
+from pregao.sources import read_catalog_table, read_table, scan_history_or_empty as scan_or_empty, table_path
 from pregao.queries.reports import ingest_targets
 
 
@@ -33,8 +35,18 @@ def refresh_snapshot_layers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def register_layer_tables_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Create the layer tables if absent and make their written partitions visible."""
-    return register_layer_tables(spark, layer_tables(spark, source_dir))
+    """Write the layers, make their partitions visible in the catalog, and count what each table shows.
+
+    Rows and dates are read back by table name.
+    """
+    refresh_snapshot_layers(spark, source_dir)
+    tables = layer_tables(spark, source_dir)
+    registered = register_layer_tables(spark, tables)
+    shown = [read_catalog_table(spark, name, schema)
+             .agg(F.count(F.lit(1)).alias("linhas"), F.countDistinct("data").alias("datas"))
+             .select(F.lit(name.replace("`", "")).alias("tabela"), "linhas", "datas")
+             for _, name, _, schema in tables.layers()]
+    return registered.join(reduce(DataFrame.unionByName, shown), "tabela")
 
 
 def scan_history_or_empty(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,27 +55,23 @@ def scan_history_or_empty(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_landing_batch(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write landing deliveries as Parquet, one partition per delivery; returns them read back."""
+    """Write the rows of accepted report files, each delivery apart; returns them read back."""
     target = ingest_targets(spark, source_dir).landing.replace("/ingest/", "/landing_batches/")
-    I.write_landing_batch(read_table(spark, source_dir, "landing_rows"), target)
+    files = R.distinct_files(read_table(spark, source_dir, "report_files"))
+    I.write_landing_batch(R.landing_rows_from_reports(files), target)
     return I.read_landing(spark, target)
 
 
 def write_layer_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the merged refined rows of the delivered dates, replacing exactly those dates.
+    """Write the distinct stored history by date, replacing exactly the dates it holds.
 
-    Returns the rows per date partition of the written table.
+    Returns the rows of each snapshot in the written table.
     """
-    landing = read_table(spark, source_dir, "landing_rows")
-    history = read_table(spark, source_dir, "snapshot_history")
-    # The delivered dates are few; as a literal list they prune history at the scan.
-    delivered = sorted(r["data"] for r in landing.select("data").distinct().collect())
-    merged = S.merged_snapshots(history.where(F.col("data").isin(delivered)), landing)
-    batch = merged.select(*S.REFINED_COLUMNS)
-    target = source_lake_dir(spark, source_dir) + "/delivered_dates/refined"
+    batch = read_table(spark, source_dir, "snapshot_history").select(*S.REFINED_COLUMNS).distinct()
+    target = source_lake_dir(spark, source_dir) + "/history_by_date/refined"
     write_partitioned(batch, target, ["data"])
     return (read_layer(spark, target, schemas.REFINED)
-            .groupBy("data").agg(F.count(F.lit(1)).alias("linhas")))
+            .groupBy("indice", "data").agg(F.count(F.lit(1)).alias("linhas")))
 
 
 def dedupe_snapshot_history(spark: SparkSession, source_dir: str) -> DataFrame:

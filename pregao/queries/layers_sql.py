@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the layer jobs return."""
 
-from pregao.queries.reports_sql import FILES_CTE
+from pregao.queries.reports_sql import FILES_CTE, INGESTED_ROWS_SQL
 from pregao.queries.snapshots_sql import GOLD_CTE, MERGED_CTE, REFINE_SELECT
 
 LAYER_ROW_COUNTS_SQL = "WITH " + GOLD_CTE + """
@@ -14,10 +14,10 @@ HISTORY_COPIES_SQL = """
 SELECT acao, tipo, qtd_teorica, participacao, data, codigo, indice, count(*) AS copias
 FROM snapshot_history GROUP BY ALL"""
 
-LANDING_SQL = "SELECT * FROM landing_rows"
+WRITTEN_DELIVERIES_SQL = INGESTED_ROWS_SQL
 
-DELIVERED_DATE_PARTITIONS_SQL = "WITH " + MERGED_CTE + """
-SELECT data, count(*) AS linhas FROM m WHERE data IN (SELECT data FROM landing_rows) GROUP BY data"""
+HISTORY_PARTITIONS_SQL = """
+SELECT indice, data, count(*) AS linhas FROM (SELECT DISTINCT * FROM snapshot_history) GROUP BY indice, data"""
 
 # Report files become deliveries; on equal times a landing batch wins over a file.
 REBUILD_DAILY_SQL = "WITH " + FILES_CTE + """,

@@ -61,7 +61,8 @@ def stamp_snapshot_date(spark: SparkSession, source_dir: str) -> DataFrame:
 def scan_reports_for_dates(spark: SparkSession, source_dir: str,
                            dates: list[str] | None = None) -> DataFrame:
     """Report files named for chosen snapshot dates."""
-    return R.scan_reports_for_dates(_files(spark, source_dir), dates or DEFAULT_REPORT_DATES)
+    found = R.scan_reports_for_dates(_files(spark, source_dir), dates or DEFAULT_REPORT_DATES)
+    return found if dates is None or dates else found.limit(0)
 
 
 def latest_delivered_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def archive_raw_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archive original report bytes by date and file name; returns the archive read back."""
     target = ingest_targets(spark, source_dir).archive
     I.write_archive(_files(spark, source_dir), target)
-    return I.read_archive(spark, target)
+    return I.read_archive(spark, target).drop("modified_at")
 
 
 def ingest_report_files(spark: SparkSession, source_dir: str) -> DataFrame:

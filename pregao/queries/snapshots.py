@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pregao.operators import snapshots as S
-from pregao.sources import read_table
+from pregao.session import source_lake_dir
+from pregao.sinks import write_partitioned
+from pregao.sources import read_table, scan_history_or_empty
 
 
 def _landing(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,8 +40,17 @@ def refine_landing_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merge_landing_into_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refined landing snapshots upserted over the stored history, whole snapshots at a time."""
-    return merged(spark, source_dir)
+    """Refined landing snapshots upserted over the stored history, whole snapshots at a time.
+
+    Also written by date: the delivered dates are replaced, others are added when still missing.
+    """
+    rows = merged(spark, source_dir).checkpoint()
+    target = source_lake_dir(spark, source_dir) + "/merged"
+    stored = scan_history_or_empty(spark, target).select("data").distinct()
+    dates = (rows.select("data").distinct().join(stored, "data", "left_anti")
+             .union(rows.where("origem = 'landing'").select("data")).distinct())
+    write_partitioned(rows.drop("origem").join(dates.checkpoint(), "data", "left_semi"), target, ["data"])
+    return rows
 
 
 def silver_snapshot_deltas(spark: SparkSession, source_dir: str) -> DataFrame:

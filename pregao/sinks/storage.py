@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,5 +64,5 @@ def recover_partitions(spark: SparkSession, name: str) -> None:
     try:
         spark.catalog.recoverPartitions(name)
     except Exception as err:
-        if "does not exist" not in str(err):
+        if not re.search("PATH_NOT_FOUND|[Pp]ath does not exist|FileNotFoundException|File .* does not exist", str(err)):
             raise

@@ -15,8 +15,8 @@ CASES = [
     (Q.refresh_snapshot_layers, SQL.LAYER_ROW_COUNTS_SQL),
     (Q.scan_history_or_empty, SQL.HISTORY_SQL),
     (Q.dedupe_snapshot_history, SQL.HISTORY_COPIES_SQL),
-    (Q.write_landing_batch, SQL.LANDING_SQL),
-    (Q.write_layer_partitions, SQL.DELIVERED_DATE_PARTITIONS_SQL),
+    (Q.write_landing_batch, SQL.WRITTEN_DELIVERIES_SQL),
+    (Q.write_layer_partitions, SQL.HISTORY_PARTITIONS_SQL),
     (Q.rebuild_layers_from_reports, SQL.REBUILD_DAILY_SQL),
 ]
 
