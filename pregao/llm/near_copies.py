@@ -149,35 +149,38 @@ def _described(docs: DataFrame, words: int, percent: int, levels: np.ndarray) ->
         described, "id long, size long, node long, sketch binary, entries array<long>")
 
 
-def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by (entry, node), one per node of those entries that several nodes have.
+def _meeting(percent: int):
+    """Of rows sorted by (entry, size, node), one per node of those entries where sets of similar size meet.
 
-    Adds the row's place under its entry. Only one row is held back from batch to batch.
+    Linked sets differ little in size, so a set that neither neighbour in the order comes near has
+    no partner there. Adds the row's place under its entry. Only one row is held back between batches.
     """
-    held_entry = held_node = None
-    place, lone = 0, False
-    for batch in batches:
-        entry, node = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        if held_entry is not None:
-            entry, node = np.r_[held_entry, entry], np.r_[held_node, node]
-        new = np.r_[True, (entry[1:] != entry[:-1]) | (node[1:] != node[:-1])]
-        entry, node = entry[new], node[new]
-        if not len(entry):
-            continue
-        starts = np.r_[True, entry[1:] != entry[:-1]]
-        first = np.flatnonzero(starts)
-        at = np.arange(len(entry)) - np.repeat(first, np.diff(np.r_[first, len(entry)]))
-        at[:first[1] if len(first) > 1 else len(at)] += place
-        follows = np.r_[~starts[1:], False]
-        keep = (at > 0) | follows
-        held_entry, held_node, place = entry[-1:], node[-1:], int(at[-1])
-        lone = bool(keep[-1])
-        keep[-1] = False
-        yield pa.RecordBatch.from_arrays([pa.array(entry[keep]), pa.array(node[keep]), pa.array(at[keep])],
-                                         ["entry", "node", "place"])
-    if lone:
-        yield pa.RecordBatch.from_arrays([pa.array(held_entry), pa.array(held_node), pa.array([place])],
-                                         ["entry", "node", "place"])
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, place, near = None, 0, False
+
+        def rows(entry: np.ndarray, node: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(entry), pa.array(node), pa.array(at)], ["entry", "node", "place"])
+
+        for batch in batches:
+            entry, size, node = (batch.column(k).to_numpy() for k in range(3))
+            if held is not None:
+                entry, size, node = (np.r_[h, c] for h, c in zip(held, (entry, size, node)))
+            new = np.r_[True, (entry[1:] != entry[:-1]) | (node[1:] != node[:-1])] if len(entry) else np.zeros(0, bool)
+            entry, size, node = entry[new], size[new], node[new]
+            if not len(entry):
+                continue
+            first = np.flatnonzero(np.r_[True, entry[1:] != entry[:-1]])
+            at = np.arange(len(entry)) - np.repeat(first, np.diff(np.r_[first, len(entry)]))
+            at[:first[1] if len(first) > 1 else len(at)] += place
+            joins = (entry[1:] == entry[:-1]) & (100 * size[:-1] >= percent * size[1:])
+            keep = np.r_[near, joins] | np.r_[joins, False]
+            held, place, near = (entry[-1:], size[-1:], node[-1:]), int(at[-1]), bool(keep[-1])
+            keep[-1] = False
+            yield rows(entry[keep], node[keep], at[keep])
+        if near:
+            yield rows(held[0], held[2], np.array([place]))
+
+    return met
 
 
 def _proposed(percent: int, most: int | None):
@@ -314,9 +317,9 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     described = cut(_described(docs, words, percent, _levels(docs, words)))
-    entries = described.where("entries is not null").select(F.explode("entries").alias("entry"), "node")
-    met = cut(entries.repartition("entry").sortWithinPartitions("entry", "node")
-              .mapInArrow(_meeting, "entry long, node long, place long"))
+    entries = described.where("entries is not null").select(F.explode("entries").alias("entry"), "size", "node")
+    met = cut(entries.repartition("entry").sortWithinPartitions("entry", "size", "node")
+              .mapInArrow(_meeting(percent), "entry long, node long, place long"))
     nodes = cut(met.select("node").distinct())
     names = described.select("id", "size", "node")
     links = None
