@@ -252,7 +252,7 @@ def _proposed(percent: int, most: int | None):
 
 
 def _whole_sets(docs: DataFrame, words: int, nodes: DataFrame) -> DataFrame:
-    """(node, grams) of the named sets, once each. A bit table keeps most others out of the shuffle."""
+    """(node, grams) of the named sets, once per task, and of the few others that a bit table lets through."""
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros(FILTER_BITS, bool)
         for batch in batches:
@@ -283,7 +283,7 @@ def _whole_sets(docs: DataFrame, words: int, nodes: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array([o[0] for o in out], pa.int64()), pa.array([o[1] for o in out], pa.binary())],
                                           ["node", "grams"])
 
-    return docs.select("text").mapInArrow(named, "node long, grams binary").join(nodes, "node", "left_semi").dropDuplicates(["node"])
+    return docs.select("text").mapInArrow(named, "node long, grams binary")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -302,6 +302,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     asked = cut(pairs.select(F.col("a").alias("asked")).union(pairs.select("b")).distinct())
     if asked.count() <= BROADCAST_ROWS // 4:
         sets = sets.join(F.broadcast(asked), F.col("node") == F.col("asked"), "left_semi")
+    sets = sets.dropDuplicates(["node"])
     left = pairs.join(sets, F.col("a") == F.col("node")).select("a", "b", F.col("grams").alias("x"))
     both = left.join(sets, F.col("b") == F.col("node")).select("a", "b", "x", F.col("grams").alias("y"))
     return both.mapInArrow(checked, "a long, b long")
@@ -330,7 +331,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
         index = cut(met.join(sketches, "node").join(blocks, "entry", "left")
                     .select("entry", "node", "size", "sketch", (F.col("place") / BLOCK).cast("int").alias("block"),
                             F.coalesce("last", F.lit(0)).alias("last")))
-        sets = components = None
+        sets = components = tried = None
         for most in PROPOSALS:
             rows = index.withColumn("component", F.col("node")) if components is None else \
                 index.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -342,7 +343,10 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
                             "node", "size", "component", "block", "sketch"))
             pairs = (rows.repartition("entry", "left", "right").sortWithinPartitions("entry", "left", "right")
                      .mapInArrow(_proposed(percent, most), "a long, b long").distinct())
+            if tried is not None:  # pairs that failed before are proposed again, as they stay apart
+                pairs = pairs.join(tried, ["a", "b"], "left_anti")
             pairs = cut(pairs)
+            tried = pairs if tried is None else tried.union(pairs)
             if sets is None:  # every document with a possible partner has proposed one
                 paired = cut(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
                 sets = cut(_whole_sets(docs, words, paired))
