@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,37 +21,40 @@ def _decimal_comma(c, digits: int = 3):
 
 
 def render_snapshot_reports(snapshots: DataFrame, folder: str) -> DataFrame:
-    """One report file per (indice, data), in the shape of delivered report files.
+    """Write one report file per (indice, data) below ``folder`` and return the files written.
 
     Layout: a title line, the header, one line per holding (ordered by ticker), a total line
     and a factor line; every line ends with ';'. Quantities use '.' thousands separators,
     weights a decimal comma; class labels are written with spaces ('ON_NM' -> 'ON NM'), which
-    parsing turns back into the same label. Returns (file_id, path, file_name, modified_at,
-    length, content). A report is one file by format, so each snapshot's lines are gathered
-    into one row.
+    parsing turns back into the same label. Characters that Latin-1 lacks become '?'.
+
+    Tasks write the files from sorted lines, so no report is gathered into one value. Each lies in
+    a folder of its report's name, within a new folder per call. Returns (file_id, path, file_name,
+    modified_at, length, content).
     """
-    line = F.concat_ws(";", F.coalesce("codigo", F.lit("")), F.coalesce("acao", F.lit("")),
-                       F.coalesce(F.replace(F.col("tipo"), F.lit("_"), F.lit(" ")), F.lit("")),
-                       F.coalesce(_grouped_integer("qtd_teorica"), F.lit("")),
-                       F.coalesce(_decimal_comma("participacao"), F.lit("")), F.lit(""))
-    per_snapshot = (snapshots.select("indice", "data", "codigo", line.alias("linha"),
-                                     "qtd_teorica", "participacao")
-                    .groupBy("indice", "data").agg(
-                        F.array_sort(F.collect_list(F.struct(F.col("codigo"), F.col("linha")))).alias("l"),
-                        F.sum("qtd_teorica").alias("soma_qtd"),
-                        F.sum("participacao").alias("soma_part")))
+    spark = snapshots.sparkSession
     day = F.to_date("data")
-    short = F.date_format(day, "dd/MM/yy")
-    title = F.concat(F.col("indice"), F.lit(" - Composição prévia em "), short)
-    total = F.concat(F.lit("Soma;;;"), F.coalesce(_grouped_integer("soma_qtd"), F.lit("")), F.lit(";"),
-                     F.coalesce(_decimal_comma("soma_part"), F.lit("")), F.lit(";"))
-    body = F.array_join(F.transform("l", lambda x: x["linha"]), "\n")
-    text = F.concat_ws("\n", title, F.lit(HEADER_LINE), body, total, F.lit("Fator;;;;;"), F.lit(""))
     name = F.concat(F.col("indice"), F.lit("Dia_"), F.date_format(day, "dd-MM-yy"), F.lit(".csv"))
-    rendered = per_snapshot.select(
-        name.alias("file_name"),
-        F.to_timestamp(F.concat(F.col("data"), F.lit(" 18:00:00"))).alias("modified_at"),
-        F.encode(text, "ISO-8859-1").alias("content"))
-    path = F.concat(F.lit(folder.rstrip("/") + "/"), F.col("file_name"))
-    return rendered.select(F.xxhash64(path).alias("file_id"), path.alias("path"), "file_name",
-                           "modified_at", F.length("content").cast("long").alias("length"), "content")
+    holding = F.concat_ws(";", F.coalesce("codigo", F.lit("")), F.coalesce("acao", F.lit("")),
+                          F.coalesce(F.replace(F.col("tipo"), F.lit("_"), F.lit(" ")), F.lit("")),
+                          F.coalesce(_grouped_integer("qtd_teorica"), F.lit("")),
+                          F.coalesce(_decimal_comma("participacao"), F.lit("")), F.lit(""))
+    holdings = snapshots.select(name.alias("file_name"), F.lit(2).alias("place"), "codigo", holding.alias("line"))
+    title = F.concat(F.col("indice"), F.lit(" - Composição prévia em "), F.date_format(day, "dd/MM/yy"))
+    total = F.concat(F.lit("Soma;;;"), F.coalesce(_grouped_integer("quantity"), F.lit("")), F.lit(";"),
+                     F.coalesce(_decimal_comma("weight"), F.lit("")), F.lit(";"))
+    around = F.array(*[F.struct(F.lit(place).alias("place"), line.alias("line")) for place, line in (
+        (0, title), (1, F.lit(HEADER_LINE)), (3, total), (4, F.lit("Fator;;;;;")))])
+    frame = (snapshots.groupBy("indice", "data")
+             .agg(F.sum("qtd_teorica").alias("quantity"), F.sum("participacao").alias("weight"))
+             .select(name.alias("file_name"), F.explode(around).alias("l"))
+             .select("file_name", "l.place", F.lit(None).cast("string").alias("codigo"), "l.line"))
+    target = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    # One text column: a separator that no line holds keeps the writer from quoting.
+    (holdings.unionByName(frame).repartition("file_name")
+     .sortWithinPartitions("file_name", "place", "codigo", "line").select("file_name", "line")
+     .write.partitionBy("file_name").option("encoding", "ISO-8859-1").option("sep", "\u0001").option("quote", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(target))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(target)
+    return files.select(F.xxhash64("path").alias("file_id"), "path", F.col("file_name").cast("string").alias("file_name"),
+                        F.col("modificationTime").alias("modified_at"), "length", "content")

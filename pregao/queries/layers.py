@@ -105,10 +105,7 @@ def render_snapshot_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored snapshots written back as daily report files (delivered layout, Latin-1)."""
     from pregao.operators.rendering import render_snapshot_reports as render
     history = read_table(spark, source_dir, "snapshot_history").distinct()
-    target = source_lake_dir(spark, source_dir) + "/rendered_reports"
-    rendered = render(history, target + "/files")
-    rendered.write.mode("overwrite").parquet(target + "/table")
-    return spark.read.schema(schemas.REPORT_FILES).parquet(target + "/table")
+    return render(history, source_lake_dir(spark, source_dir) + "/rendered_reports")
 
 
 def reprocess_report_dates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -42,8 +42,8 @@ def latest_price_per_asset(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_tick_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid quotes per asset and hour as a stream, dropping captures later than 10 minutes."""
     paths = _paths(spark, source_dir, "hourly_counts")
-    J.stream_hourly_counts(J.table_stream(spark, source_dir, "quote_responses"), paths.output,
-                           paths.checkpoint)
+    J.replay_hourly_counts(read_table(spark, source_dir, "quote_responses"), paths.output + "-inbox",
+                           paths.output, paths.checkpoint)
     return J.read_hourly_counts(spark, paths.output)
 
 

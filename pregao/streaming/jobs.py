@@ -156,13 +156,14 @@ def stream_hourly_counts(responses: DataFrame, path: str, checkpoint: str,
     """Count valid quotes per asset and hour as captures arrive, ignoring those later than ``delay``.
 
     Captures older than the watermark (latest capture time seen minus ``delay``) are dropped
-    and their windows' state is released. Each batch upserts the windows it updated into a
-    keyed table, so open windows are visible and refined until they close.
+    and their windows' state is released. Copies of a capture count once. Each batch upserts the
+    windows it updated into a keyed table, so open windows are visible and refined until they close.
     """
     price = F.when(F.col("status_code") == 200, PF.quote_price("body", "asset", "vs_currency"))
-    counts = (responses.select("asset", "captured_at", price.alias("preco"))
+    counts = (responses.select("response_id", "asset", "captured_at", price.alias("preco"))
               .where(F.col("preco").isNotNull())
               .withWatermark("captured_at", delay)
+              .dropDuplicates(["response_id", "captured_at"])
               .groupBy(F.window("captured_at", "1 hour"), "asset")
               .agg(F.count(F.lit(1)).alias("n")))
 
@@ -180,6 +181,27 @@ def read_hourly_counts(spark: SparkSession, path: str) -> DataFrame:
     return read_keyed(spark, path, WINDOW_COUNT_SCHEMA).drop("lote")
 
 
+def replay_hourly_counts(responses: DataFrame, inbox: str, path: str, checkpoint: str,
+                         delay: str = "10 minutes", deliveries: int = 6) -> None:
+    """Count stored captures as if they arrived in ``deliveries`` parts, in the order of their ids.
+
+    The stream runs once after each part and keeps its watermark, so a capture recorded long after
+    its time is dropped as it would have been live. Parts already in ``inbox`` are not counted again.
+    After a stop in the middle, replay into new folders.
+    """
+    spark = responses.sparkSession
+    edges = responses.agg(F.min("response_id"), F.max("response_id")).first()
+    if edges[0] is None:
+        return
+    width = (edges[1] - edges[0]) // deliveries + 1
+    for part in range(deliveries):
+        first = edges[0] + part * width
+        rows = responses.where((F.col("response_id") >= first) & (F.col("response_id") < first + width))
+        rows.write.mode("ignore").parquet(f"{inbox}/part={part}")
+        stream = spark.readStream.schema(responses.schema).parquet(f"{inbox}/part=*")
+        stream_hourly_counts(stream, path, checkpoint, delay)
+
+
 # --------------------------------------------------------------------------- landing arrivals
 
 def stream_snapshot_arrivals(spark: SparkSession, landing: DataFrame, history: DataFrame,

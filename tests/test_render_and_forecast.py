@@ -23,6 +23,22 @@ def test_rendered_reports_parse_back_to_the_snapshots(spark, sf_dir, scratch_dir
     assert got == expected
 
 
+def test_rendered_reports_are_latin_1_files(spark, scratch_dir):
+    # Made-up holdings; the second name has a dash that Latin-1 lacks.
+    rows = [("IDX", "2031-02-03", "BBB3", "AÇÃO", "ON_NM", 1234567, "60.5"),
+            ("IDX", "2031-02-03", "AAA3", "X – \"Y\"", "PN", 10, "39.5")]
+    df = spark.createDataFrame(rows, "indice string, data string, codigo string, acao string, tipo string, "
+                                     "qtd_teorica long, participacao string")
+    df = df.withColumn("participacao", F.col("participacao").cast("decimal(5,3)"))
+    [file] = render_snapshot_reports(df, scratch_dir).collect()
+    with open(file["path"].removeprefix("file:"), "rb") as written:
+        lines = written.read().decode("latin-1").splitlines()
+    assert file["file_name"] == "IDXDia_03-02-31.csv"
+    assert lines == ["IDX - Composição prévia em 03/02/31", "Código;Ação;Tipo;Qtde. Teórica;Part. (%);",
+                     'AAA3;X ? "Y";PN;10;39,500;', "BBB3;AÇÃO;ON NM;1.234.567;60,500;",
+                     "Soma;;;1.234.577;100,000;", "Fator;;;;;"]
+
+
 def test_forecast_is_exact_on_constant_series_and_beats_zero(spark):
     # Made-up series: index A always changes by 100; index B alternates 50 and 150.
     rows = []

@@ -112,6 +112,19 @@ def test_late_captures_beyond_watermark_are_dropped(spark, scratch_dir):
     assert got == {("10", 1), ("12", 3)}
 
 
+def test_replayed_captures_count_once_and_late_ones_are_dropped(spark, scratch_dir):
+    # Made-up captures, one each 20 minutes; capture 3 is recorded twice, and 50 long after its time.
+    rows = [(i, "aaa", "usd", f"2031-01-01 {i // 3:02d}:{i % 3 * 20:02d}:00", 200, '{"aaa":{"usd":1}}') for i in range(60)]
+    rows[50] = (50, "aaa", "usd", "2031-01-01 00:05:00", 200, '{"aaa":{"usd":1}}')
+    df = spark.createDataFrame([*rows, rows[3]], "response_id long, asset string, vs_currency string, "
+                                                 "captured_at string, status_code int, body string")
+    df = df.withColumn("captured_at", F.to_timestamp("captured_at"))
+    out = scratch_dir + "/counts"
+    J.replay_hourly_counts(df, scratch_dir + "/inbox", out, scratch_dir + "/cp")
+    got = {r["hora"].hour: r["n"] for r in J.read_hourly_counts(spark, out).collect()}
+    assert got == {hour: 2 if hour == 16 else 3 for hour in range(20)}
+
+
 def test_tick_dedupe_within_watermark_collapses_copies(spark, scratch_dir):
     # Made-up captures for the test: capture 1 is recorded twice, in two different files.
     batches = [
