@@ -30,10 +30,11 @@ WHITE = r"[\x20\x09-\x0D]+"
 
 # A pattern is trusted when at least this share of its occurrences is followed by personal data,
 TRUSTED_SHARE = 0.5
-# after this many different values, or this share of all values, which bounds the number of patterns.
-LEAST_VALUES, LEAST_SHARE = 3, 1e-4
+# after this many different values, however many texts there are.
+LEAST_VALUES = 3
 PASSES = 3
-BROADCAST_PATTERNS = 100_000
+# Tables of patterns and of spans with more rows than this are joined by a shuffle.
+BROADCAST_ROWS = 100_000
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -103,8 +104,8 @@ def identifier_spans(text: Column, known: Column) -> Column:
     return F.filter(found, lambda m: ~F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])))
 
 
-def trusted_patterns(texts: DataFrame, spans: DataFrame) -> list[str]:
-    """Words after which personal data nearly always follows.
+def trusted_patterns(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """(pattern): the words after which personal data nearly always follows.
 
     ``texts`` has the column text, ``spans`` the arrays known and others of those texts. A value's
     score is 1 if its format is known, else that of its best pattern; a pattern's score is the sum
@@ -114,28 +115,40 @@ def trusted_patterns(texts: DataFrame, spans: DataFrame) -> list[str]:
         F.col("s.before").alias("pattern"), F.col("s.value").alias("value"),
         (F.col("s.kind") != IDENTIFIER).cast("double").alias("sure")).where("pattern <> ''")
     links = cut(links.groupBy("pattern", "value").agg(F.count("*").alias("n"), F.max("sure").alias("sure")))
-    least = max(LEAST_VALUES, int(LEAST_SHARE * links.count()))
-    often = links.groupBy("pattern").agg(F.count("*").alias("values")).where(F.col("values") >= least).select("pattern")
-    often = cut(often)
-    small = F.broadcast(often) if often.count() <= BROADCAST_PATTERNS else often
-    totals = cut(texts.select(F.explode(F.split(F.lower("text"), WHITE)).alias("pattern"))
-                 .join(small, "pattern").groupBy("pattern").agg(F.count("*").alias("total")))
+    often = cut(links.groupBy("pattern").agg(F.count("*").alias("values"))
+                .where(F.col("values") >= LEAST_VALUES).select("pattern"))
+    words, total = texts.select(F.explode(F.split(F.lower("text"), WHITE)).alias("pattern")), F.count("*").alias("total")
+    if often.count() <= BROADCAST_ROWS:
+        totals = words.join(F.broadcast(often), "pattern").groupBy("pattern").agg(total)
+    else:
+        totals = words.groupBy("pattern").agg(total).join(often, "pattern")
     links = cut(links.join(totals, "pattern"))
     score = links.select("value", "sure").groupBy("value").agg(F.max("sure").alias("score"))
     for _ in range(PASSES):
         patterns = (links.join(score, "value").groupBy("pattern")
                     .agg(F.least(F.lit(1.0), F.sum(F.col("n") * F.col("score")) / F.first("total")).alias("trust"),
                          F.sum((F.col("score") > 0).cast("int")).alias("values")))
-        patterns = cut(patterns.where((F.col("trust") >= TRUSTED_SHARE) & (F.col("values") >= least)))
+        patterns = cut(patterns.where((F.col("trust") >= TRUSTED_SHARE) & (F.col("values") >= LEAST_VALUES)))
         score = cut(links.join(patterns, "pattern", "left").groupBy("value")
                     .agg(F.greatest(F.max("sure"), F.coalesce(F.max("trust"), F.lit(0.0))).alias("score")))
-    return sorted(r["pattern"] for r in patterns.select("pattern").collect())
+    return patterns.select("pattern")
 
 
-def _all_spans(known: Column, others: Column, patterns: list[str]) -> Column:
-    if not patterns:
-        return known
-    return F.concat(known, F.filter(others, lambda m: m["before"].isin(patterns)))
+def trusted_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """(key, trusted): per key of ``spans`` its identifiers after trusted patterns, by start.
+
+    ``texts`` and ``spans`` are as for the patterns. Keys without such identifiers have no row.
+    """
+    patterns = trusted_patterns(texts, spans)
+    patterns = F.broadcast(patterns) if patterns.count() <= BROADCAST_ROWS else patterns
+    found = cut(spans.select("key", F.explode("others").alias("span")).withColumn("pattern", F.col("span.before"))
+                .join(patterns, "pattern").select("key", "span").distinct())
+    by_key = found.groupBy("key").agg(F.array_sort(F.collect_list("span")).alias("trusted"))
+    return F.broadcast(by_key) if found.count() <= BROADCAST_ROWS else by_key
+
+
+def _all_spans(known: Column) -> Column:
+    return F.when(F.col("trusted").isNull(), known).otherwise(F.concat(known, F.col("trusted")))
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -146,9 +159,11 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     text = F.col(text_column)
     spans = cut(docs.select(F.col(id_column).alias("id"), text.alias("text"))
                 .withColumn("known", known_spans(F.col("text")))
-                .select("id", "known", identifier_spans(F.col("text"), F.col("known")).alias("others")))
-    patterns = trusted_patterns(docs.select(text.alias("text")), spans)
-    return spans.select("id", "known", _all_spans(F.col("known"), F.col("others"), patterns).alias("spans"))
+                .select("id", "known", identifier_spans(F.col("text"), F.col("known")).alias("others"))
+                .withColumn("key", F.monotonically_increasing_id()))
+    trusted = trusted_spans(docs.select(text.alias("text")), spans)
+    return (spans.select("key", "id", "known").join(trusted, "key", "left")
+            .select("id", "known", _all_spans(F.col("known")).alias("spans")))
 
 
 def mask_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -156,12 +171,17 @@ def mask_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     Other columns stay as they are, and so do null texts. Overlapping spans are replaced as one.
     """
-    text = F.col(text_column)
-    learnt = cut(docs.select(text.alias("text")).withColumn("known", known_spans(F.col("text")))
-                 .select("known", identifier_spans(F.col("text"), F.col("known")).alias("others")))
-    patterns = trusted_patterns(docs.select(text.alias("text")), learnt)
+    texts = docs.select(F.col(text_column).alias("text"))
+    learnt = cut(texts.withColumn("known", known_spans(F.col("text")))
+                 .select(F.sha2("text", 256).alias("key"), "known",
+                         identifier_spans(F.col("text"), F.col("known")).alias("others")))
+    # Equal texts have equal spans, so the text itself is the key; a row number could change when it is read again.
+    row = F.col("row")
+    text = row[text_column]
+    rows = docs.select(F.struct("*").alias("row")).withColumn("key", F.sha2(text, 256))
+    rows = rows.join(trusted_spans(texts, learnt), "key", "left")
     known = known_spans(text)
-    spans = F.array_sort(F.transform(_all_spans(known, identifier_spans(text, known) if patterns else known, patterns),
+    spans = F.array_sort(F.transform(_all_spans(known),
                                      lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
                                                                 s["kind"].alias("kind"))))
 
@@ -172,7 +192,8 @@ def mask_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     masked = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add,
                          lambda held: F.concat(held["out"], F.substr(text, held["at"] + 1)))
-    return docs.withColumn(text_column, F.when(F.size(known) + F.size(spans) > 0, masked).otherwise(text))
+    masked = F.when(F.size(spans) > 0, masked).otherwise(text)
+    return rows.select(*[masked.alias(c) if c == text_column else row[c].alias(c) for c in docs.columns])
 
 
 def _listed(spans: Column) -> Column:

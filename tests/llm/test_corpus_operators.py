@@ -180,6 +180,27 @@ def test_personal_data_is_found_and_masked(spark):
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_rare_patterns_are_trusted_in_large_tables(spark):
+    """Made-up identifiers: three values after a rare word suffice beside 50,000 others."""
+    rows = [(i, f"passport: {v} ok") for i, v in enumerate(["AB123456", "a@b.com", "10.0.0.1", "c@d.org"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").unionByName(
+        spark.range(10, 50_010).select(F.col("id").alias("doc_id"), F.format_string("order X%07d sent", "id").alias("text")))
+    found = {r.id: [s.value for s in r.spans] for r in personal_data.find_personal_data(docs).where("size(spans) > 0").collect()}
+    assert found == {i: [v] for i, v in enumerate(["AB123456", "a@b.com", "10.0.0.1", "c@d.org"])}
+    masked = personal_data.mask_personal_data(docs)
+    assert masked.where("doc_id = 0").first().text == "passport: <identifier> ok" and masked.count() == docs.count()
+
+
+def test_personal_data_joined_by_shuffles(spark, monkeypatch):
+    """Made-up identifiers: large tables of patterns and spans give what small ones give."""
+    rows = [(i % 5, f"passport: {v} ok") for i, v in enumerate(["AB123456", "a@b.com", "10.0.0.1", "c@d.org", None, "AB123456"])]
+    docs = spark.createDataFrame(rows, "key long, text string")
+    small = [sorted(map(str, f.collect())) for f in (personal_data.find_personal_data(docs, "key"), personal_data.mask_personal_data(docs))]
+    monkeypatch.setattr(personal_data, "BROADCAST_ROWS", -1)
+    large = [sorted(map(str, f.collect())) for f in (personal_data.find_personal_data(docs, "key"), personal_data.mask_personal_data(docs))]
+    assert small == large and sum("<identifier>" in r for r in large[1]) == 2
+
+
 def test_main_text_of_unseen_layouts():
     rng, field = random.Random(99), main_text.default_field()
     exact = 0
