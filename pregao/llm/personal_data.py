@@ -26,6 +26,7 @@ IDENTIFIER = "identifier"
 # Upper-case letters, digits and hyphens, at least four of them digits, standing alone.
 IDENTIFIER_FORMAT = (r"(?<![^\x20\x09-\x0D:=#(])(?=(?:[A-Z-]{0,30}[0-9]){4})[A-Z0-9][A-Z0-9-]{4,30}[A-Z0-9]"
                      r"(?![A-Za-z0-9@-])")
+WHITE_CHARACTERS = " \t\n\v\f\r"
 WHITE = r"[\x20\x09-\x0D]+"
 
 # A pattern is trusted when at least this share of its occurrences is followed by personal data,
@@ -51,7 +52,8 @@ def _matches(text: Column, pattern: str) -> Column:
     def add(held: Column, pair: Column) -> Column:
         start = held["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        word = F.element_at(F.split(F.rtrim(F.lower(F.right(pair["gap"], F.lit(80)))), WHITE), -1)
+        gap = F.right(F.rtrim(pair["gap"], F.lit(WHITE_CHARACTERS)), F.lit(80))
+        word = F.element_at(F.split(F.lower(gap), WHITE), -1)
         one = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), word.alias("before"))
         return F.struct(end.alias("at"), F.concat(held["found"], F.array(one)).alias("found"))
 

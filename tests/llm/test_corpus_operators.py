@@ -180,6 +180,15 @@ def test_personal_data_is_found_and_masked(spark):
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_white_space_between_word_and_value(spark):
+    """Made-up identifiers: tabs, line breaks and long gaps after the word teach and find like a space."""
+    rows = [(1, "passport:\nAB123456 ok"), (2, "passport:\ta@b.com"), (3, "passport:\r\n10.0.0.1"),
+            (4, "passport:" + " \n" * 60 + "CD123456"), (5, "passport:\fc@d.org")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
+    assert masked[1] == "passport:\n<identifier> ok" and masked[4].endswith("\n<identifier>")
+
+
 def test_rare_patterns_are_trusted_in_large_tables(spark):
     """Made-up identifiers: three values after a rare word suffice beside 50,000 others."""
     rows = [(i, f"passport: {v} ok") for i, v in enumerate(["AB123456", "a@b.com", "10.0.0.1", "c@d.org"])]
