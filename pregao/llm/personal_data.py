@@ -23,9 +23,9 @@ FORMATS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 IDENTIFIER = "identifier"
-# Upper-case letters, digits and hyphens, at least four of them digits, standing alone.
-IDENTIFIER_FORMAT = (r"(?<![^\x20\x09-\x0D:=#(])(?=(?:[A-Z-]{0,30}[0-9]){4})[A-Z0-9][A-Z0-9-]{4,30}[A-Z0-9]"
-                     r"(?![A-Za-z0-9@-])")
+# Six or more letters, digits and hyphens, at least four of them digits, standing alone.
+IDENTIFIER_FORMAT = (r"(?<![^\x20\x09-\x0D:=#(])(?=(?:[A-Za-z-]*+[0-9]){4})[A-Za-z0-9][A-Za-z0-9-]{5,}+"
+                     r"(?<!-)(?!@)")
 WHITE_CHARACTERS = " \t\n\v\f\r"
 WHITE = r"[\x20\x09-\x0D]+"
 

@@ -189,6 +189,14 @@ def test_white_space_between_word_and_value(spark):
     assert masked[1] == "passport:\n<identifier> ok" and masked[4].endswith("\n<identifier>")
 
 
+def test_identifiers_of_any_length_and_case(spark):
+    """Made-up identifiers: a long account number, a lower-case key and a very long one."""
+    values = ["MT" + "84" * 16, "ab12-cd34-ef", "k0" * 5000, "a@b.com", "10.0.0.1", "c@d.org", "e@f.org"]
+    docs = spark.createDataFrame([(i, f"account: {v}, ok") for i, v in enumerate(values)], "doc_id long, text string")
+    found = {r.id: [s.value for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
+    assert found == {i: [v] for i, v in enumerate(values)}
+
+
 def test_rare_patterns_are_trusted_in_large_tables(spark):
     """Made-up identifiers: three values after a rare word suffice beside 50,000 others."""
     rows = [(i, f"passport: {v} ok") for i, v in enumerate(["AB123456", "a@b.com", "10.0.0.1", "c@d.org"])]
