@@ -22,7 +22,7 @@ SAMPLE = 8_000
 VECTORS_IN_PARTITION, MOST_PARTITIONS = 1_000, 256
 GRAPH_NEIGHBOURS, HIDDEN, EPOCHS, BATCH, RATE = 10, 128, 12, 256, 0.003
 WANTED_RECALL = 0.97
-# Vectors of one partition that meet queries in one task.
+# About as many vectors of one partition, and as many queries sent to it, meet in one task.
 BLOCK = 4_096
 
 
@@ -145,11 +145,31 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
+def deal(homes: DataFrame, routes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Vectors and queries, both (part, block, query_block, id, vector), so that each pair of one part meets once.
+
+    ``homes`` has id, vector and part, ``routes`` id, vector and the array parts. Both sides of a
+    part are dealt into blocks of bounded size by a hash of the id.
+    """
+    asked = routes.select("id", "vector", F.explode("parts").alias("part"))
+    blocks = (homes.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("blocks"))
+              .join(asked.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("query_blocks")), "part"))
+
+    def dealt(rows: DataFrame, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_blocks) - 1))
+        return (rows.join(F.broadcast(blocks), "part").withColumn(own, F.pmod(F.xxhash64("id"), own_blocks))
+                .withColumn(other, every).select("part", "block", "query_block", "id", "vector"))
+
+    return (dealt(homes, "block", "blocks", "query_block", "query_blocks"),
+            dealt(asked, "query_block", "query_blocks", "block", "blocks"))
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` vectors found with the largest inner product to each query.
 
     Both frames have id and vector. A query's own id is no candidate, and ties go to the smaller
-    id. Partitions are searched in blocks, so one that holds most vectors is spread over tasks.
+    id. Partitions are searched in blocks, so one that holds most vectors or is sent most queries is
+    spread over tasks.
     """
     vectors = cut(vectors)
     rows = vectors.count()
@@ -168,10 +188,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     kind = "id long, vector array<double>, parts array<long>"
     homes = cut(vectors.mapInArrow(routed(1), kind).select("id", "vector", F.element_at("parts", 1).alias("part")))
-    blocks = homes.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("blocks"))
-    held = homes.join(F.broadcast(blocks), "part").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    asked = (queries.mapInArrow(routed(probes), kind).select("id", "vector", F.explode("parts").alias("part"))
-             .join(F.broadcast(blocks), "part").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    held, asked = deal(homes, cut(queries.mapInArrow(routed(probes), kind)))
 
     def searched(have: pa.Table, ask: pa.Table) -> pa.Table:
         found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
@@ -191,8 +208,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
             found = [np.concatenate(c) for c in zip(*parts)]
         return pa.table({"query_id": found[0], "vec_id": found[1], "score": found[2]})
 
-    found = (held.select("part", "block", "id", "vector").groupBy("part", "block")
-             .cogroup(asked.select("part", "block", "id", "vector").groupBy("part", "block"))
+    group = ("part", "block", "query_block")
+    found = (held.groupBy(*group).cogroup(asked.groupBy(*group))
              .applyInArrow(searched, "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

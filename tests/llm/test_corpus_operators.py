@@ -246,6 +246,18 @@ def test_neighbours_reach_recall(spark):
     assert usable.count() == 3000 and found.query_id.nunique() == 150 and hit >= 0.9 * 1500
 
 
+def test_neighbour_search_bounds_vectors_and_queries_of_a_task(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((600, 8)))]
+    vectors = spark.createDataFrame(rows, "id long, vector array<double>").cache()
+    whole = neighbours.nearest(vectors, vectors, 5).collect()
+    monkeypatch.setattr(neighbours, "BLOCK", 100)
+    assert sorted(neighbours.nearest(vectors, vectors, 5).collect()) == sorted(whole) and len(whole) == 3000
+    for side in neighbours.deal(vectors.withColumn("part", F.lit(0).cast("long")), vectors.withColumn("parts", F.array(F.lit(0).cast("long")))):
+        sizes = [r["count"] for r in side.groupBy("part", "block", "query_block").count().collect()]
+        assert len(sizes) == 36 and max(sizes) < 200
+
+
 def test_stages_accept_an_empty_table(spark, docs):
     names = [name for name, _ in corpus_pipeline.STAGES]
     assert names == ["toxicity", "near copies", "personal data", "source mix", "packing"]
