@@ -14,6 +14,7 @@ by one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,13 @@ from pyspark.sql import functions as F
 from pregao.llm.common import WHITE_SPACE, cut, table, text_slices, word_hashes
 
 LONGEST_CONTEXT = 5
-# A symbol after a context is kept if it makes up this share of all symbols. That bounds the tree,
-# which is sent to every task, to the inverse of the share for each length of context.
-LEAST_SHARE = 2e-7
+# A symbol after a context is kept if it was seen so often, however long the texts are.
+LEAST_COUNT = 2
+# Contexts up to this length, which the alphabet bounds, are sent to every task. Longer ones are
+# grown in parts of about so many codes, each with all contexts that end in the same symbols.
+SHARED_CONTEXT, PART_CODES = 2, 400_000
+# Codes that make up this share of all are looked up in place, the others by a join.
+FREQUENT_CODES = 2e-7
 # Weight of the shorter context's distribution, in symbols seen.
 PRIOR = 4.0
 # Words that make up this share of all are looked up in place, the others by a join.
@@ -130,7 +135,7 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 class SuffixTree:
-    """Contexts by length, each with its symbol counts, from (length, code, n) rows."""
+    """Contexts by length, each with its symbol counts, from codes and their counts by length."""
 
     def __init__(self, counts: dict[int, tuple[np.ndarray, np.ndarray]], total: int) -> None:
         codes, n = counts.get(0, (np.zeros(0, np.uint64), np.zeros(0)))
@@ -138,7 +143,11 @@ class SuffixTree:
         self.root[codes.astype(np.int64)] += n
         self.root /= self.root.sum()
         self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-        for length in range(1, LONGEST_CONTEXT + 1):
+        self.grow(counts, total)
+
+    def grow(self, counts: dict[int, tuple[np.ndarray, np.ndarray]], total: int) -> None:
+        """Add the next longer contexts, as far as there are counts."""
+        for length in range(len(self.levels) + 1, LONGEST_CONTEXT + 1):
             codes, n = counts.get(length, (np.zeros(0, np.uint64), np.zeros(0)))
             if not len(codes):
                 break
@@ -166,30 +175,52 @@ class SuffixTree:
         return p
 
 
-def grow_tree(counts: DataFrame) -> SuffixTree:
-    """The tree of all counted symbols; shorter contexts are summed from the longest ones."""
-    codes = counts.where(F.col("kind") == SYMBOLS)
+def code_logs(codes: DataFrame) -> DataFrame:
+    """(key, n, log): log10 of each code's probability by the tree of all counted codes (key, n).
+
+    Codes with a count of 0 are scored but teach nothing.
+    """
     total = codes.agg(F.sum("n")).first()[0] or 0
-    lengths = F.explode(F.sequence(F.lit(0), F.lit(LONGEST_CONTEXT))).alias("length")
-    part = F.col("key").bitwiseAND(F.expr("shiftleft(1L, int(8 * (length + 1))) - 1"))
-    rows = (codes.select("key", "n", lengths).groupBy("length", part.alias("code")).agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= max(2, LEAST_SHARE * total)).toArrow())
+    lengths = F.explode(F.sequence(F.lit(0), F.lit(SHARED_CONTEXT))).alias("length")
+    ending = F.col("key").bitwiseAND((1 << 8 * (SHARED_CONTEXT + 1)) - 1)
+    part = F.col("code").bitwiseAND(F.expr("shiftleft(1L, int(8 * (length + 1))) - 1"))
+    rows = (codes.groupBy(ending.alias("code")).agg(F.sum("n").alias("n")).select("code", "n", lengths)
+            .groupBy("length", part.alias("code")).agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT).toArrow())
     length, code, n = (rows[c].to_numpy() for c in ("length", "code", "n"))
-    return SuffixTree({k: (code[length == k].astype(np.uint64), n[length == k]) for k in range(LONGEST_CONTEXT + 1)}, total)
+    head = SuffixTree({k: (code[length == k].astype(np.uint64), n[length == k]) for k in range(SHARED_CONTEXT + 1)}, total)
+    shared = codes.sparkSession.sparkContext.broadcast(head)
+
+    def grown(rows: pa.Table) -> pa.Table:
+        tree, key, n = copy(shared.value), rows["key"].to_numpy().astype(np.uint64), rows["n"].to_numpy()
+        tree.levels, counts = list(tree.levels), {}
+        for length in range(SHARED_CONTEXT + 1, LONGEST_CONTEXT + 1):
+            found, back = np.unique(key & np.uint64((1 << 8 * (length + 1)) - 1), return_inverse=True)
+            seen = np.bincount(back, n, minlength=len(found))
+            counts[length] = found[seen >= LEAST_COUNT], seen[seen >= LEAST_COUNT]
+        tree.grow(counts, total)
+        return pa.table({"key": rows["key"], "n": rows["n"], "log": np.log10(tree.probability(key))})
+
+    parts = codes.count() // PART_CODES + 1
+    context = F.shiftright("key", 8).bitwiseAND((1 << 8 * (SHARED_CONTEXT + 1)) - 1)
+    return (codes.select("key", "n", F.pmod(F.xxhash64(context), F.lit(parts)).alias("part")).groupBy("part")
+            .applyInArrow(grown, "key long, n long, log double"))
 
 
 class Scorer:
-    """Log10 probabilities of codes, remembered in a table of fixed size."""
+    """Log10 probabilities of codes, remembered in a table of fixed size; NaN for codes not held."""
 
-    def __init__(self, tree: SuffixTree) -> None:
-        self.tree, self.codes, self.logs = tree, np.full(REMEMBERED, 0, np.uint64), np.zeros(REMEMBERED, np.float64)
+    def __init__(self, keys: np.ndarray, logs: np.ndarray) -> None:
+        self.held, self.held_logs = keys, logs
+        self.codes, self.logs = np.full(REMEMBERED, 0, np.uint64), np.zeros(REMEMBERED, np.float64)
 
     def __call__(self, codes: np.ndarray) -> np.ndarray:
         slot = ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(43)).astype(np.int64)
         out, missing = self.logs[slot], np.flatnonzero(self.codes[slot] != codes)
         if len(missing):
             new, back = np.unique(codes[missing], return_inverse=True)
-            logs = np.log10(self.tree.probability(new))
+            at, there = _find(self.held, new.astype(np.int64))
+            logs = np.full(len(new), np.nan)
+            logs[there] = self.held_logs[at[there]]
             out[missing] = logs[back]
             slot = ((new * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(43)).astype(np.int64)
             slot, last = np.unique(slot, return_index=True)
@@ -210,43 +241,63 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """
     docs = docs.select("id", "text")
     counts = cut(count(docs.where(training).select("text")))
-    tree = grow_tree(counts)
+    symbols = F.col("kind") == SYMBOLS
+    others = count(docs.where(~F.coalesce(training, F.lit(False))).select("text")).where(symbols).select("key", F.lit(0).cast("long").alias("n"))
+    codes = cut(counts.where(symbols).select("key", "n").unionByName(others).groupBy("key").agg(F.sum("n").alias("n")))
+    logs = cut(code_logs(codes))
+    often = F.col("n") >= max(LEAST_COUNT, FREQUENT_CODES * (codes.agg(F.sum("n")).first()[0] or 0))
+    held = logs.where(often).select("key", "log").orderBy("key").toArrow()
     words = counts.where(F.col("kind") == WORDS).select("key", "n")
     total, types = (v or 0 for v in words.agg(F.sum("n"), F.count("*")).first())
     frequent = words.where(F.col("n") >= max(2, FREQUENT_SHARE * total)).orderBy("key").toArrow()
     scale = float(np.log10(total + types + 1))
-    shared = docs.sparkSession.sparkContext.broadcast((tree, frequent["key"].to_numpy(), frequent["n"].to_numpy()))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        [column.to_numpy() for column in (held["key"], held["log"], frequent["key"], frequent["n"])])
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, keys, n = shared.value
-        scorer = Scorer(tree)
+        held, held_logs, keys, n = shared.value
+        scorer = Scorer(held, held_logs)
         for batch in batches:
             for first, last, data, offsets in text_slices(batch.column(1), PIECE_BYTES):
                 size = last - first
                 tokens = Tokens(data, offsets)
                 row, word = tokens.row, tokens.key
                 at, known = _find(keys, word)
-                spelled = np.add.reduceat(scorer(tokens.code), tokens.first)
+                letters = scorer(tokens.code)
+                missing = np.isnan(letters)
+                spelled = np.add.reduceat(np.where(missing, 0, letters), tokens.first)
+                left = np.add.reduceat(missing.astype(np.int64), tokens.first)
+                known &= left == 0
                 log = np.log10(n[at[known]] + 1.0) if len(n) else np.zeros(0)
-                score = np.bincount(row[known], _mean(log - scale, spelled[known]), minlength=size)
-                logs = np.bincount(row[known], log, minlength=size)
-                rest = np.flatnonzero(~known)
-                edges = np.searchsorted(row[rest], np.arange(size + 1)).astype(np.int32)
+                score = np.bincount(row[known], _mean(log - scale, spelled[known]), minlength=size).astype(float)
+                logs = np.bincount(row[known], log, minlength=size).astype(float)
+                rest, part = np.flatnonzero(~known & (left == 0)), np.flatnonzero(left)
+                edges, part_edges = (np.searchsorted(row[x], np.arange(size + 1)).astype(np.int32) for x in (rest, part))
+                rare_codes = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(left[part])].astype(np.int32)),
+                                                      pa.array(tokens.code[missing].astype(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[first:last], pa.array(score), pa.array(np.bincount(row, minlength=size)),
                      pa.array(np.bincount(row[known], minlength=size)), pa.array(logs),
                      pa.ListArray.from_arrays(pa.array(edges), pa.StructArray.from_arrays(
-                         [pa.array(word[rest]), pa.array(spelled[rest].astype(np.float32))], ["key", "spelled"]))],
-                    ["id", "score", "n_tokens", "n_known", "logs", "rest"])
+                         [pa.array(word[rest]), pa.array(spelled[rest].astype(np.float32))], ["key", "spelled"])),
+                     pa.ListArray.from_arrays(pa.array(part_edges), pa.StructArray.from_arrays(
+                         [pa.array(word[part]), pa.array(spelled[part].astype(np.float32)), rare_codes], ["key", "spelled", "codes"]))],
+                    ["id", "score", "n_tokens", "n_known", "logs", "rest", "part"])
 
     made = cut(docs.mapInArrow(scored, "id long, score double, n_tokens long, n_known long, logs double, "
-                               "rest array<struct<key:long,spelled:float>>").withColumn("row", F.monotonically_increasing_id()))
+                               "rest array<struct<key:long,spelled:float>>, part array<struct<key:long,spelled:float,codes:array<long>>>").withColumn("row", F.monotonically_increasing_id()))
     log = F.log10(F.coalesce("n", F.lit(0)) + 1)
     half = F.log10((F.pow(F.lit(10.0), log - scale) + F.pow(F.lit(10.0), F.col("spelled").cast("double"))) / 2)
-    rare = (made.select("row", F.inline("rest")).join(words, "key", "left").groupBy("row")
+    # Words with rare codes are spelled to the end first.
+    part = (made.select("row", F.posexplode("part").alias("place", "word"))
+            .select("row", "place", "word.key", "word.spelled", F.explode("word.codes").alias("code"))
+            .join(logs.where(~often).select(F.col("key").alias("code"), "log"), "code").groupBy("row", "place")
+            .agg(F.first("key").alias("key"), (F.first("spelled") + F.sum("log")).cast("float").alias("spelled")))
+    rest = made.select("row", F.inline("rest")).unionByName(part.select("row", "key", "spelled"))
+    rare = (rest.join(words, "key", "left").groupBy("row")
             .agg(F.sum(log).alias("more"), F.count("n").alias("found"), F.sum(half).alias("scored")))
     none = F.lit(0.0)
-    return made.drop("rest").join(rare, "row", "left").select(
+    return made.drop("rest", "part").join(rare, "row", "left").select(
         "id", "n_tokens", (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more", none) - F.col("n_tokens") * F.lit(scale)).alias("base_score"),

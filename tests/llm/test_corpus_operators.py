@@ -143,6 +143,28 @@ def test_language_model_scores(docs):
     assert rows[65].score > rows[65].base_score
 
 
+def test_rare_contexts_stay_in_a_large_corpus(spark, monkeypatch):
+    """After a rare context the next symbol is foretold, however many other symbols were counted."""
+    def code(text):
+        return int.from_bytes(text.encode(), "big")
+
+    rare, common = [(code("qzxvwk"), 60)], [(code(a + b + "mnop"), 50_000_000) for a in "abcdefgh" for b in "abcdefgh"]
+    for size in (400_000, 1):
+        monkeypatch.setattr(suffix_tree, "PART_CODES", size)
+        logs = {r.key: r.log for r in suffix_tree.code_logs(spark.createDataFrame(rare + common, "key long, n long")).collect()}
+        assert logs[rare[0][0]] > np.log10(0.9) and len(logs) == 65
+
+
+def test_language_model_scores_joined_by_shuffles(docs, monkeypatch):
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    scores = []
+    for share in (0.0, 1e-3, 2.0):
+        monkeypatch.setattr(suffix_tree, "FREQUENT_CODES", share)
+        rows = suffix_tree.score_texts(texts, F.coalesce(F.col("id") % 5 != 0, F.lit(True))).collect()
+        scores.append(np.array(sorted((-1 if r.id is None else r.id, r.n_tokens, r.n_known, r.base_score, r.score) for r in rows)))
+    assert np.allclose(scores[0], scores[1], rtol=1e-5) and np.allclose(scores[0], scores[2], rtol=1e-5)
+
+
 def test_fingerprints_and_block_tables(spark, docs):
     prints = fingerprints.fingerprint_texts(docs.where("doc_id is not null")).dropDuplicates(["id"]).collect()
     bits = {r.id: np.frombuffer(bytes(r.fingerprint), np.uint8) for r in prints}
