@@ -67,6 +67,19 @@ def share_class_changes(merged: DataFrame, keys: DataFrame | None = None) -> Dat
             .select("indice", "data", "codigo", prev_tipo.alias("tipo_anterior"), "tipo"))
 
 
+def implied_price_moves(merged: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """How each holding's price moved against its index since the previous snapshot, as a factor.
+
+    A weight is price times quantity as a share of the index, so weight per quantity follows the price.
+    Only holdings with a positive weight and quantity in both snapshots have a factor.
+    """
+    before = F.col("anterior")
+    price = lambda weight, quantity: weight.cast("double") / quantity
+    sides = [F.col("participacao"), F.col("qtd_teorica"), before["participacao"], before["qtd_teorica"]]
+    priced = holdings_with_previous(merged, keys).where((sides[0] > 0) & (sides[1] > 0) & (sides[2] > 0) & (sides[3] > 0))
+    return priced.select("indice", "data", "codigo", "data_anterior", (price(*sides[:2]) / price(*sides[2:])).alias("fator_preco"))
+
+
 def rebalance_turnover(silver: DataFrame) -> DataFrame:
     """Per snapshot: half the absolute weight change (turnover), changed holdings, absolute quantity change."""
     return silver.groupBy("indice", "data").agg(

@@ -149,6 +149,13 @@ def report_file_quality(files: DataFrame) -> DataFrame:
             .select("file_id", "file_name", "data", "linhas", "linhas_dados", "status", "motivo"))
 
 
+def accepted_reports(files: DataFrame) -> DataFrame:
+    """Per distinct accepted file: its arrival, index, date and number of data rows."""
+    laid = laid_out(distinct_files(files))
+    return (file_status(laid, _data_rows(laid, "file_id")).where(F.col("status") == ACCEPTED)
+            .select("file_id", "modified_at", "indice", "data", F.col("linhas_dados").alias("linhas")))
+
+
 def rejected_reports(files: DataFrame, keep_content: bool = False) -> DataFrame:
     """Files rejected as a whole, with their reason (and their bytes and date when ``keep_content``)."""
     distinct = distinct_files(files)

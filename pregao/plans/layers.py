@@ -164,3 +164,20 @@ def layer_row_counts(spark: SparkSession, tables: LayerTables) -> DataFrame:
              .select(F.lit(name).alias("camada"), "indice", "data", "linhas"))
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+def snapshot_overview(refined: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """Per snapshot: members, new ones, the daily change, its share classes and the heaviest of them.
+
+    An index's first date is in the refined layer alone, so all but its members are NULL. The heaviest
+    class has the greatest weight; ties go to the smallest label, and missing weights and labels come last.
+    """
+    members = refined.groupBy(*S.SNAPSHOT).agg(F.count(F.lit(1)).alias("membros"))
+    changes = silver.groupBy(*S.SNAPSHOT).agg(F.count(F.when(F.col("data_d-1").isNull(), 1)).alias("novos"),
+                                              F.sum("variacao_qtd_teorica").alias("somatoria_variacao"))
+    weight = F.col("soma_participacao")
+    heaviest = F.min(F.struct(weight.isNull().alias("a"), (-weight).alias("b"), F.col("tipo").isNull().alias("c"), "tipo", weight))
+    classes = gold.groupBy(*S.SNAPSHOT).agg(F.count(F.lit(1)).alias("classes"), heaviest.alias("maior"))
+    return (members.join(changes, S.SNAPSHOT, "left").join(classes, S.SNAPSHOT, "left")
+            .select(*S.SNAPSHOT, "membros", "novos", "somatoria_variacao", "classes",
+                    F.col("maior.tipo").alias("classe_principal"), F.col("maior.soma_participacao").alias("peso_principal")))

@@ -36,6 +36,11 @@ def share_class_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.share_class_changes(_m(spark, source_dir), snapshot_keys(spark, source_dir))
 
 
+def implied_price_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each holding's price move against its index, inferred from weights and quantities."""
+    return A.implied_price_moves(_m(spark, source_dir), snapshot_keys(spark, source_dir))
+
+
 def rebalance_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much each index was rebalanced at each snapshot."""
     return A.rebalance_turnover(silver(spark, source_dir))

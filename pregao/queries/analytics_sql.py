@@ -134,3 +134,9 @@ SELECT m.indice, m.data, m.codigo,
        count(m.participacao) OVER w AS n_5
 FROM m JOIN pos USING (indice, data)
 WINDOW w AS (PARTITION BY m.indice, m.codigo ORDER BY pos.p RANGE BETWEEN 4 PRECEDING AND CURRENT ROW)"""
+
+IMPLIED_PRICE_MOVES_SQL = "WITH " + SILVER_CTE + """
+SELECT s.indice, s.data, s.codigo, p.data AS data_anterior,
+       (CAST(s.participacao AS DOUBLE) / s.qtd_teorica) / (CAST(p.participacao AS DOUBLE) / p.qtd_teorica) AS fator_preco
+FROM silver s JOIN m p ON p.indice = s.indice AND p.codigo = s.codigo AND p.data = s."data_d-1"
+WHERE s.participacao > 0 AND s.qtd_teorica > 0 AND p.participacao > 0 AND p.qtd_teorica > 0"""

@@ -1,5 +1,7 @@
 """DuckDB SQL stating what the storage-notice queries return."""
 
+from pregao.queries.reports_sql import FILES_CTE
+
 _REC = "'$.Records[' || i || ']"
 
 ELEMENTS_CTE = f"""
@@ -62,3 +64,32 @@ FROM (SELECT dia, count(*) AS avisos, CAST(sum(registros) AS BIGINT) AS registro
       FROM per_notice GROUP BY dia) a
 LEFT JOIN (SELECT dia, count(*) AS avisos_unicos, sum(disparos) AS disparos_unicos
            FROM kept GROUP BY dia) k USING (dia)"""
+
+# A file is loaded by the first run at or after its arrival.
+REFRESH_RUNS_SQL = "WITH " + FILES_CTE + "," + ELEMENTS_CTE + """,
+requested AS (
+    SELECT notice_id, i AS posicao, received_at, row_number() OVER (ORDER BY received_at, notice_id, i) AS ordem
+    FROM elems WHERE suffix(chave, 'bolsa.parquet')),
+loaded AS (
+    SELECT q.file_id, any_value(q.data) AS data, any_value(l.indice) AS indice, any_value(q.linhas_dados) AS linhas, min(r.ordem) AS ordem
+    FROM quality q JOIN laid l USING (file_id) JOIN requested r ON r.received_at >= q.modified_at
+    WHERE q.motivo IS NULL GROUP BY q.file_id)
+SELECT r.notice_id, r.posicao, r.received_at AS iniciado_em, count(l.file_id) AS arquivos,
+       count(DISTINCT (l.indice, l.data)) FILTER (WHERE l.file_id IS NOT NULL) AS snapshots,
+       CAST(coalesce(sum(l.linhas), 0) AS BIGINT) AS linhas
+FROM requested r LEFT JOIN loaded l USING (ordem) GROUP BY r.notice_id, r.posicao, r.received_at"""
+
+REPORT_NOTICES_SQL = "WITH " + ELEMENTS_CTE + """,
+kept AS (SELECT arg_min(notice_id, (received_at, notice_id)) AS notice_id FROM arrival_notices GROUP BY body),
+announced AS (
+    SELECT string_split(CASE WHEN regexp_matches(regexp_replace(chave, '%[0-9A-Fa-f]{2}', '', 'g'), '%') THEN chave
+                             ELSE url_decode(replace(chave, '+', ' ')) END, '/')[-1] AS file_name, received_at
+    FROM elems JOIN kept USING (notice_id)),
+a AS (SELECT file_name, count(*) AS avisos, min(received_at) AS primeiro_aviso FROM announced
+      WHERE suffix(file_name, '.csv') GROUP BY file_name),
+d AS (SELECT file_name, count(DISTINCT file_id) AS entregas, min(modified_at) AS primeira_entrega FROM report_files
+      WHERE suffix(file_name, '.csv') GROUP BY file_name)
+SELECT file_name, coalesce(entregas, 0) AS entregas, coalesce(avisos, 0) AS avisos, primeira_entrega, primeiro_aviso,
+       CASE WHEN avisos IS NULL THEN 'sem_aviso' WHEN entregas IS NULL THEN 'sem_arquivo'
+            WHEN avisos < entregas THEN 'aviso_faltante' ELSE 'completo' END AS situacao
+FROM d FULL JOIN a USING (file_name)"""

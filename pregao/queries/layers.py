@@ -12,7 +12,7 @@ from pregao import schemas
 from pregao.operators import reports as R
 from pregao.operators import snapshots as S
 from pregao.plans import ingest as I
-from pregao.plans.layers import LayerTables, read_layer, refresh_layers, register_layer_tables
+from pregao.plans.layers import LayerTables, read_layer, refresh_layers, register_layer_tables, snapshot_overview
 from pregao.plans.rebuild import rebuild_from_reports
 from pregao.session import source_lake_dir
 from pregao.sinks import write_partitioned
@@ -49,6 +49,13 @@ def register_layer_tables_query(spark: SparkSession, source_dir: str) -> DataFra
     return registered.join(reduce(DataFrame.unionByName, shown), "tabela")
 
 
+def catalog_snapshot_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every stored snapshot summed up from the refined, silver and gold tables, read by their names."""
+    refresh_snapshot_layers(spark, source_dir)
+    return snapshot_overview(*[read_catalog_table(spark, name, schema)
+                               for _, name, _, schema in layer_tables(spark, source_dir).layers()])
+
+
 def scan_history_or_empty(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored refined history with its fixed schema; empty when it does not exist yet."""
     return scan_or_empty(spark, table_path(source_dir, "snapshot_history"), schemas.REFINED)

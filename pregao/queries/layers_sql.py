@@ -57,3 +57,18 @@ silver AS (
     LEFT JOIN m p ON p.indice = c.indice AND p.data = k.prev AND p.codigo = c.codigo)
 SELECT indice, data, CAST(sum(variacao_qtd_teorica) AS BIGINT) AS somatoria_variacao
 FROM silver GROUP BY indice, data ORDER BY indice, data"""
+
+SNAPSHOT_OVERVIEW_SQL = "WITH " + GOLD_CTE + """,
+members AS (SELECT indice, data, count(*) AS membros FROM m GROUP BY indice, data),
+changes AS (
+    SELECT indice, data, count(*) FILTER (WHERE "data_d-1" IS NULL) AS novos,
+           CAST(sum(variacao_qtd_teorica) AS BIGINT) AS somatoria_variacao
+    FROM silver GROUP BY indice, data),
+ranked AS (
+    SELECT *, count(*) OVER (PARTITION BY indice, data) AS classes,
+           row_number() OVER (PARTITION BY indice, data ORDER BY soma_participacao DESC NULLS LAST, tipo NULLS LAST) AS ordem
+    FROM gold)
+SELECT b.indice, b.data, b.membros, c.novos, c.somatoria_variacao, r.classes, r.tipo AS classe_principal,
+       r.soma_participacao AS peso_principal
+FROM members b LEFT JOIN changes c USING (indice, data)
+LEFT JOIN (SELECT * FROM ranked WHERE ordem = 1) r USING (indice, data)"""

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pregao.operators import membership as M
 from pregao.operators import snapshots as S
+from pregao.operators.revisions import daily_series_revisions as revisions
 from pregao.session import source_lake_dir
 from pregao.sinks import write_partitioned
 from pregao.sources import read_table, scan_history_or_empty
@@ -110,3 +112,18 @@ def forecast_daily_quantity_change(spark: SparkSession, source_dir: str) -> Data
 def normalize_class_label(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct landing share-class labels with their normalised form and row counts."""
     return S.normalize_class_labels(_landing(spark, source_dir))
+
+
+def composition_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickers that entered or left each index, or changed their quantity, at every snapshot."""
+    return M.composition_changes(merged(spark, source_dir), snapshot_keys(spark, source_dir))
+
+
+def next_membership_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of every ticker ever held to be in its index's next snapshot, learned from past ones."""
+    return M.next_membership_model(merged(spark, source_dir), snapshot_keys(spark, source_dir))
+
+
+def daily_series_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late and corrected deliveries changed each figure of the daily series since it came out."""
+    return revisions(_history(spark, source_dir), _landing(spark, source_dir))

@@ -117,3 +117,57 @@ FROM landing_rows"""
 CLASS_LABELS_SQL = """
 SELECT tipo_bruto, regexp_replace(tipo_bruto, '\\s+', '_', 'g') AS tipo, linhas
 FROM (SELECT tipo AS tipo_bruto, count(*) AS linhas FROM landing_rows GROUP BY tipo)"""
+
+# Every index and date: what entered, left or changed its quantity since the previous date.
+COMPOSITION_CHANGES_SQL = "WITH " + SILVER_CTE + """,
+pairs AS (
+    SELECT k.indice, k.data, k.prev, h.codigo, h.data = k.data AS atual, h.qtd_teorica
+    FROM cal k JOIN m h ON h.indice = k.indice AND h.data IN (k.data, k.prev)
+    WHERE k.prev IS NOT NULL AND h.codigo IS NOT NULL),
+compared AS (
+    SELECT indice, data, codigo, prev AS data_anterior, bool_or(atual) AS agora, bool_or(NOT atual) AS antes,
+           max(qtd_teorica) FILTER (WHERE NOT atual) AS qtd_anterior, max(qtd_teorica) FILTER (WHERE atual) AS qtd_atual
+    FROM pairs GROUP BY ALL)
+SELECT indice, data, codigo, data_anterior,
+       CASE WHEN NOT antes THEN 'inclusao' WHEN NOT agora THEN 'exclusao' ELSE 'rebalanceamento' END AS evento,
+       qtd_anterior, qtd_atual,
+       coalesce(CASE WHEN NOT antes THEN qtd_atual WHEN NOT agora THEN -qtd_anterior ELSE qtd_atual - qtd_anterior END, 0) AS variacao
+FROM compared WHERE NOT (antes AND agora) OR qtd_anterior IS DISTINCT FROM qtd_atual"""
+
+# Each figure is valued twice, over the landing rows up to its publication and over all of them.
+DAILY_REVISIONS_SQL = """
+WITH figures AS (SELECT indice, data, min(recebido_em) AS publicado_em FROM landing_rows GROUP BY indice, data),
+views AS (
+    SELECT *, publicado_em AS ate, 0 AS versao FROM figures
+    UNION ALL SELECT *, (SELECT max(recebido_em) FROM landing_rows), 1 FROM figures),
+seen AS (
+    SELECT v.indice, v.data AS figura, v.versao, l.data, l.lote_id, max(l.recebido_em) AS em
+    FROM views v JOIN landing_rows l ON l.indice = v.indice AND l.data <= v.data AND l.recebido_em <= v.ate
+    GROUP BY ALL),
+newest AS (
+    SELECT indice, figura, versao, data, arg_max(lote_id, (em, lote_id)) AS lote_id FROM seen GROUP BY ALL),
+dates AS (
+    SELECT indice, figura, versao, data FROM newest
+    UNION SELECT v.indice, v.data, v.versao, h.data FROM views v JOIN snapshot_history h ON h.indice = v.indice AND h.data < v.data),
+compared AS (
+    SELECT indice, figura, versao, max(data) FILTER (WHERE data < figura) AS anterior FROM dates GROUP BY ALL),
+quantities AS (
+    SELECT c.indice, c.figura, c.versao, l.codigo, l.data = c.figura AS atual, TRY_CAST(trunc(l.qtde_teorica) AS BIGINT) AS qtd
+    FROM compared c JOIN views v ON v.indice = c.indice AND v.data = c.figura AND v.versao = c.versao
+    JOIN newest n ON n.indice = c.indice AND n.figura = c.figura AND n.versao = c.versao AND n.data IN (c.figura, c.anterior)
+    JOIN landing_rows l ON l.indice = n.indice AND l.data = n.data AND l.lote_id = n.lote_id AND l.recebido_em <= v.ate
+    WHERE c.anterior IS NOT NULL
+    UNION ALL
+    SELECT c.indice, c.figura, c.versao, h.codigo, false, h.qtd_teorica
+    FROM compared c JOIN snapshot_history h ON h.indice = c.indice AND h.data = c.anterior
+    WHERE NOT EXISTS (SELECT 1 FROM newest n WHERE n.indice = c.indice AND n.figura = c.figura
+                                               AND n.versao = c.versao AND n.data = c.anterior)),
+per_ticker AS (
+    SELECT indice, figura, versao, codigo,
+           max(qtd) FILTER (WHERE atual) - max(qtd) FILTER (WHERE NOT atual AND codigo IS NOT NULL) AS dif
+    FROM quantities GROUP BY indice, figura, versao, codigo),
+valued AS (
+    SELECT indice, figura, versao, CAST(sum(coalesce(dif, 0)) AS BIGINT) AS valor FROM per_ticker GROUP BY ALL)
+SELECT f.indice, f.data, f.publicado_em, a.valor AS valor_inicial, b.valor AS valor_final, b.valor - a.valor AS revisao
+FROM figures f LEFT JOIN valued a ON a.indice = f.indice AND a.figura = f.data AND a.versao = 0
+LEFT JOIN valued b ON b.indice = f.indice AND b.figura = f.data AND b.versao = 1"""

@@ -13,6 +13,7 @@ CASES = [
     (Q.snapshot_as_of_date, SQL.SNAPSHOT_AS_OF_SQL),
     (Q.ticker_membership_spells, SQL.MEMBERSHIP_SPELLS_SQL),
     (Q.share_class_changes, SQL.SHARE_CLASS_CHANGES_SQL),
+    (Q.implied_price_moves, SQL.IMPLIED_PRICE_MOVES_SQL),
     (Q.rebalance_turnover, SQL.REBALANCE_TURNOVER_SQL),
     (Q.snapshot_concentration, SQL.CONCENTRATION_SQL),
     (Q.snapshot_calendar_gaps, SQL.CALENDAR_GAPS_SQL),

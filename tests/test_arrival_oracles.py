@@ -12,6 +12,8 @@ CASES = [
     (Q.dedupe_arrival_notices, SQL.DEDUPE_NOTICES_SQL),
     (Q.trigger_transform_runs, SQL.TRIGGER_RUNS_SQL),
     (Q.arrival_trigger_counts_daily, SQL.TRIGGER_COUNTS_SQL),
+    (Q.triggered_refresh_runs, SQL.REFRESH_RUNS_SQL),
+    (Q.report_notice_reconciliation, SQL.REPORT_NOTICES_SQL),
 ]
 
 

@@ -89,3 +89,33 @@ def test_a_jump_in_a_constant_price_is_flagged(spark):
     rows = [(i, "a", "usd", T0 + dt.timedelta(minutes=i), 5.0 if i == 99 else 1.0) for i in range(100)]
     valid = spark.createDataFrame(rows, "response_id long, asset string, vs_currency string, captured_at timestamp, preco double")
     assert [r.response_id for r in quotes.price_anomaly_model(valid).where("anomalia").collect()] == [99]
+
+
+def notice(number, hour, *keys):
+    """A made-up envelope that announces ``keys``."""
+    records = ",".join('{"s3":{"bucket":{"name":"b"},"object":{"key":"%s"}}}' % k for k in keys)
+    return number, T0.replace(hour=hour), '{"Records":[%s]}' % records
+
+
+def test_each_file_is_loaded_by_the_first_run_after_it(spark):
+    """Made-up arrivals: two runs at one time, a run that finds nothing, hours without runs, a file after the last run."""
+    notices = spark.createDataFrame([notice(7, 12, "bolsa.parquet", "x"), notice(3, 12, "a", "p/bolsa.parquet"), notice(4, 13, "bolsa.parquet"),
+                                     notice(5, 20, "bolsa.parquet", "bolsa.parquet"), notice(6, 21, "x.csv")],
+                                    "notice_id long, received_at timestamp, body string")
+    arrived = [(1, 1, "I", "d1", 5), (2, 12, "I", "d1", 7), (3, 14, "I", "d1", 1), (4, 14, "J", "d1", 1), (5, 21, "I", "d2", 1)]
+    files = spark.createDataFrame([(i, T0.replace(hour=h), x, d, n) for i, h, x, d, n in arrived],
+                                  "file_id long, modified_at timestamp, indice string, data string, linhas int")
+    found = {(r.notice_id, r.posicao): (r.arquivos, r.snapshots, r.linhas) for r in arrivals.triggered_refresh_runs(notices, files).collect()}
+    assert found == {(3, 1): (2, 1, 12), (7, 0): (0, 0, 0), (4, 0): (0, 0, 0), (5, 0): (2, 2, 2), (5, 1): (0, 0, 0)}
+    assert arrivals.triggered_refresh_runs(notices, files.limit(0)).agg(F.sum("arquivos")).first()[0] == 0
+
+
+def test_escaped_names_meet_their_files(spark):
+    """Made-up keys: a blank, an accent, a broken escape that stays as sent, and other endings."""
+    notices = spark.createDataFrame([notice(1, 1, "in/a+b.csv", "in/a%20b.csv", "%C3%A7.csv", "p%2Fq.csv"), notice(2, 2, "in/a+b.csv", "in/a%20b.csv", "%C3%A7.csv", "p%2Fq.csv"),
+                                     notice(3, 3, "50%+c.csv", "x%+1.csv", "a.CSV")], "notice_id long, received_at timestamp, body string")
+    files = spark.createDataFrame([(1, "a b.csv", T0), (1, "a b.csv", T0), (2, "ç.csv", T0), (3, "ç.csv", T0), (4, "50%+c.csv", T0), (5, "a.CSV", T0), (6, "n.csv", T0)],
+                                  "file_id long, file_name string, modified_at timestamp")
+    found = {r.file_name: (r.entregas, r.avisos, r.situacao) for r in arrivals.report_notice_reconciliation(files, notices).collect()}
+    assert found == {"a b.csv": (1, 2, "completo"), "ç.csv": (2, 1, "aviso_faltante"), "q.csv": (0, 1, "sem_arquivo"),
+                     "50%+c.csv": (1, 1, "completo"), "x%+1.csv": (0, 1, "sem_arquivo"), "n.csv": (1, 0, "sem_aviso")}

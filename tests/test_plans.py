@@ -2,8 +2,10 @@
 
 import re
 
+from pregao.operators.snapshots import merged_snapshots
 from pregao.queries import quotes as Qq
 from pregao.queries import snapshots as Qs
+from pregao.sources import read_table
 
 
 def _plan(df) -> str:
@@ -23,9 +25,8 @@ def test_flagship_has_no_python_and_no_cartesian_product(spark, sf_dir):
 
 
 def test_copies_are_combined_before_the_merge_shuffle(spark, sf_dir):
-    df = Qs.merge_landing_into_history(spark, sf_dir)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(merged_snapshots(read_table(spark, sf_dir, "snapshot_history"), read_table(spark, sf_dir, "landing_rows")))
     # The partial aggregation of the merge sits below (before) its exchange.
     assert re.search(r"Exchange hashpartitioning\(indice#\d+, data#\d+, codigo#\d+[^\n]*\n[^\n]*"
-                     r"(Sort|Hash|ObjectHash)Aggregate\(keys=\[indice#\d+, data#\d+, codigo#\d+\], "
-                     r"functions=\[partial_max", plan) or "partial_max(struct(qtd_teorica" in plan
+                     r"(Sort|Hash|ObjectHash)Aggregate\(keys?=\[indice#\d+, data#\d+, codigo#\d+\], "
+                     r"functions=\[partial_max", plan)

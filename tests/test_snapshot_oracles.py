@@ -19,6 +19,8 @@ CASES = [
     (Q.rename_report_columns, SQL.RENAMED_LANDING_SQL, False),
     (Q.cast_snapshot_measures, SQL.CAST_MEASURES_SQL, False),
     (Q.normalize_class_label, SQL.CLASS_LABELS_SQL, False),
+    (Q.composition_changes, SQL.COMPOSITION_CHANGES_SQL, False),
+    (Q.daily_series_revisions, SQL.DAILY_REVISIONS_SQL, False),
 ]
 
 
