@@ -7,11 +7,11 @@ from pregao.functions.parsing import (
 from pregao.functions.timeparts import (
     utc_date, utc_date_text, utc_hour_start, utc_time_text,
 )
-from pregao.functions.quotes import format_price, quote_price, tick_record
+from pregao.functions.quotes import format_price, present, quote_price, tick_record
 
 __all__ = [
     "DECIMAL_TEXT", "index_from_filename", "normalize_class_label", "parse_decimal_comma",
     "parse_grouped_number", "snapshot_date_from_filename", "to_participacao", "to_qtd_teorica",
     "utc_date", "utc_date_text", "utc_hour_start", "utc_time_text",
-    "format_price", "quote_price", "tick_record",
+    "format_price", "present", "quote_price", "tick_record",
 ]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,13 +17,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it.
+
+    Spark copies a column into every place that names it. As the variable of a function over an array
+    of one it stays in one place.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def present(value: Column) -> Column:
+    """Generator of one row with ``value``, or of none where it is NULL.
+
+    A filter would be moved below the projection and compute the value a second time.
+    """
+    return F.explode(F.filter(F.array(value), lambda v: v.isNotNull()))
+
+
 def strict_json(text: Column | str) -> Column:
     """Text that is one JSON value and nothing else, as a VARIANT; otherwise NULL.
 
     The parser ignores what follows a value, so the text is parsed as the first of two elements.
     """
     both = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(",0]"))).try_cast("array<variant>")
-    return F.when(F.size(both) == 2, F.get(both, F.lit(0)))
+    return let(both, lambda b: F.when(F.size(b) == 2, F.get(b, F.lit(0))))
 
 
 def quote_price(body: Column | str, asset: Column | str, currency: Column | str) -> Column:
@@ -32,15 +51,16 @@ def quote_price(body: Column | str, asset: Column | str, currency: Column | str)
     invalid JSON, a missing key, a null, an object, or non-numeric text give NULL. Other keys
     of the body are ignored. Parsing uses Spark's binary VARIANT, so no Python runs per row.
     """
-    parsed = strict_json(body)
-    outer = parsed.try_cast("map<string,variant>")
+    outer = strict_json(body).try_cast("map<string,variant>")
     inner = F.element_at(outer, _col(asset)).try_cast("map<string,variant>")
-    value = F.element_at(inner, _col(currency))
-    kind = F.schema_of_variant(value)
-    as_text = value.try_cast("string")
-    numeric = kind.isin(*_NUMERIC_VARIANT_TYPES) | kind.startswith("DECIMAL")
-    return (F.when(numeric, value.try_cast("double"))
-            .when((kind == "STRING") & as_text.rlike(DECIMAL_TEXT), as_text.try_cast("double")))
+
+    def price(value: Column) -> Column:
+        kind, text = F.schema_of_variant(value), value.try_cast("string")
+        numeric = kind.isin(*_NUMERIC_VARIANT_TYPES) | kind.startswith("DECIMAL")
+        return (F.when(numeric, value.try_cast("double"))
+                .when((kind == "STRING") & text.rlike(DECIMAL_TEXT), text.try_cast("double")))
+
+    return let(F.element_at(inner, _col(currency)), price)
 
 
 def format_price(c: Column | str) -> Column:

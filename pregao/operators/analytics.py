@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pregao.operators.sizing import broadcast_if_small
+from pregao.operators.sizing import broadcast_if_small, written_once
 from pregao.operators.snapshots import (
     SNAPSHOT, holdings_with_previous, snapshot_calendar,
 )
@@ -149,7 +149,7 @@ def index_pair_overlap(merged: DataFrame) -> DataFrame:
     Pairs come from a self-join on (data, codigo), so only pairs that share something are
     produced, and their counts are combined map-side before the shuffle.
     """
-    members = merged.where(F.col("codigo").isNotNull()).select("data", "codigo", "indice").distinct()
+    members = written_once(merged.where(F.col("codigo").isNotNull()).select("data", "codigo", "indice").distinct())
     sizes = members.groupBy("data", "indice").agg(F.count(F.lit(1)).alias("n"))
     a = members.alias("a")
     b = members.alias("b")

@@ -17,7 +17,7 @@ from pregao.functions.timeparts import MICROS_PER_SECOND
 from pregao.operators.series import (
     previous_in_series, running_max_in_series, trailing_window_stats, with_bucket,
 )
-from pregao.operators.sizing import broadcast_if_small
+from pregao.operators.sizing import broadcast_if_small, written_once
 
 SERIES = ["asset", "vs_currency"]
 ORDER = ["captured_at", "response_id"]
@@ -42,8 +42,8 @@ def valid_quotes(responses: DataFrame) -> DataFrame:
     """
     priced = responses.where(F.col("status_code") == 200).select(
         "response_id", "asset", "vs_currency", "captured_at",
-        PF.quote_price("body", "asset", "vs_currency").alias("preco"), F.xxhash64("body").alias("_corpo"))
-    return priced.where(F.col("preco").isNotNull()).distinct().drop("_corpo")
+        PF.present(PF.quote_price("body", "asset", "vs_currency")).alias("preco"), F.xxhash64("body").alias("_corpo"))
+    return priced.distinct().drop("_corpo")
 
 
 def captures_with_validity(responses: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def tick_price_moving_average(valid: DataFrame, span_minutes: int = 60) -> DataF
 
 def price_jump_alerts(valid: DataFrame, threshold: float = 0.05) -> DataFrame:
     """Valid quotes whose price moved more than ``threshold`` from the series' previous quote."""
-    prev = previous_in_series(with_bucket(valid, "captured_at"), SERIES, ORDER, ["preco"])
+    prev = previous_in_series(with_bucket(written_once(valid), "captured_at"), SERIES, ORDER, ["preco"])
     before = F.col("_anterior.preco")
     change = F.col("preco") / before - 1
     return (prev.where(F.col("_anterior").isNotNull() & (before != 0))
@@ -128,13 +128,13 @@ def quote_outage_sessions(responses: DataFrame, gap_minutes: int = 10) -> DataFr
     """
     failed = (captures_with_validity(responses).where(~F.col("valida"))
               .select("response_id", "asset", "captured_at", "status_code"))
-    failed = with_bucket(failed, "captured_at")
+    failed = with_bucket(written_once(failed), "captured_at")
     prev = previous_in_series(failed, ["asset"], ORDER, [])
     gap = F.unix_micros("captured_at") - F.unix_micros(F.col("_anterior.captured_at"))
     starts = prev.withColumn(
         "_inicio", F.when(F.col("_anterior").isNull() | (gap > gap_minutes * 60 * MICROS_PER_SECOND),
                           F.col("captured_at")))
-    sessions = running_max_in_series(starts, ["asset"], ORDER, F.col("_inicio"), name="inicio")
+    sessions = running_max_in_series(written_once(starts.drop("_anterior")), ["asset"], ORDER, F.col("_inicio"), name="inicio")
     return (sessions.groupBy("asset", "inicio").agg(
         F.max("captured_at").alias("fim"),
         F.count(F.lit(1)).alias("falhas"),
@@ -287,6 +287,7 @@ def price_anomaly_model(valid: DataFrame, train_fraction: float = 0.8,
     ``LEAST_SPREAD`` stands in, so that a jump shows. ``conjunto`` says whether the quote was
     used to learn ('treino') or only scored ('teste').
     """
+    valid = written_once(valid)
     prev = previous_in_series(with_bucket(valid, "captured_at"), SERIES, ORDER, ["preco"])
     before = F.col("_anterior.preco")
     ret = F.when((F.col("preco") > 0) & (before > 0), F.log(F.col("preco") / before))

@@ -149,19 +149,25 @@ def report_file_quality(files: DataFrame) -> DataFrame:
             .select("file_id", "file_name", "data", "linhas", "linhas_dados", "status", "motivo"))
 
 
+def validated_reports(files: DataFrame) -> DataFrame:
+    """``file_status`` of distinct files."""
+    laid = laid_out(files)
+    return file_status(laid, _data_rows(laid, "file_id"))
+
+
 def accepted_reports(files: DataFrame) -> DataFrame:
     """Per distinct accepted file: its arrival, index, date and number of data rows."""
-    laid = laid_out(distinct_files(files))
-    return (file_status(laid, _data_rows(laid, "file_id")).where(F.col("status") == ACCEPTED)
+    return (validated_reports(distinct_files(files)).where(F.col("status") == ACCEPTED)
             .select("file_id", "modified_at", "indice", "data", F.col("linhas_dados").alias("linhas")))
 
 
-def rejected_reports(files: DataFrame, keep_content: bool = False) -> DataFrame:
-    """Files rejected as a whole, with their reason (and their bytes and date when ``keep_content``)."""
+def rejected_reports(files: DataFrame, keep_content: bool = False, status: DataFrame | None = None) -> DataFrame:
+    """Files rejected as a whole, with their reason (and their bytes and date when ``keep_content``).
+
+    ``status`` may pass their validation, if at hand.
+    """
     distinct = distinct_files(files)
-    laid = laid_out(distinct)
-    rejected = (file_status(laid, _data_rows(laid, "file_id"))
-                .where(F.col("status") == REJECTED))
+    rejected = (validated_reports(distinct) if status is None else status).where(F.col("status") == REJECTED)
     if keep_content:
         return (rejected.join(distinct.select("file_id", "content"), "file_id")
                 .select("file_id", "file_name", "path", "modified_at", "motivo", "content", "data"))
@@ -174,15 +180,17 @@ def stamp_snapshot_date(files: DataFrame) -> DataFrame:
             .select("file_id", "line_no", "indice", "data"))
 
 
-def landing_rows_from_reports(files: DataFrame) -> DataFrame:
+def landing_rows_from_reports(files: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Landing rows (one per data line) of every accepted file; rejected files add nothing.
 
+    ``status`` may pass the files' validation, if at hand.
+
     lote_id is the file_id and recebido_em the file's modification time, so each file is one
     delivery.
     """
     laid = laid_out(distinct_files(files))
     rows = _data_rows(laid, "file_id", "indice", "modified_at", "data")
-    accepted = file_status(laid, rows).where(F.col("status") == ACCEPTED).select("file_id")
+    accepted = (file_status(laid, rows) if status is None else status).where(F.col("status") == ACCEPTED).select("file_id")
     return (rows.join(accepted, "file_id", "left_semi").select(
         F.col("file_id").alias("lote_id"), "indice", F.col("modified_at").alias("recebido_em"),
         "codigo", "acao", "tipo",

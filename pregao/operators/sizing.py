@@ -1,4 +1,4 @@
-"""Size-checked broadcast for small dimension-like frames."""
+"""Frames that are read several times: size-checked broadcasts, and narrow tables written once."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pregao.session import shared_dir
+
 # Row bound under which a narrow key table (a few short columns) is broadcast.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
@@ -35,6 +37,15 @@ def released_after():
             df.unpersist()
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, for results that read a narrow table several times.
+
+    Spark deletes the files when the frame is no longer used, if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Persist ``df``, count it, and mark it for broadcast only when it has at most ``max_rows``.
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pregao.operators import analytics as A
 from pregao.operators import snapshots as S
-from pregao.queries.snapshots import merged, silver, snapshot_keys
+from pregao.queries.snapshots import merged, merged_at, silver, snapshot_keys
 
 # Default as-of date of snapshot_as_of_date (a market holiday in the sample calendar).
 DEFAULT_AS_OF = "2031-03-03"
@@ -18,12 +19,14 @@ def _m(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_snapshot_per_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every index's most recent snapshot, all of its rows."""
-    return A.latest_snapshot_per_index(_m(spark, source_dir), snapshot_keys(spark, source_dir))
+    newest = snapshot_keys(spark, source_dir).groupBy("indice").agg(F.max("data").alias("data"))
+    return A.latest_snapshot_per_index(merged_at(spark, source_dir, newest), newest)
 
 
 def snapshot_as_of_date(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Every index's composition as it stood on a chosen date."""
-    return A.snapshot_as_of_date(_m(spark, source_dir), as_of, snapshot_keys(spark, source_dir))
+    current = snapshot_keys(spark, source_dir).where(F.col("data") <= as_of).groupBy("indice").agg(F.max("data").alias("data"))
+    return A.snapshot_as_of_date(merged_at(spark, source_dir, current), as_of, current)
 
 
 def ticker_membership_spells(spark: SparkSession, source_dir: str) -> DataFrame:

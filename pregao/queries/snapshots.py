@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pregao.operators import membership as M
 from pregao.operators import snapshots as S
 from pregao.operators.revisions import daily_series_revisions as revisions
+from pregao.operators.sizing import broadcast_if_small
 from pregao.session import source_lake_dir
 from pregao.sinks import write_partitioned
 from pregao.sources import read_table, scan_history_or_empty
@@ -25,6 +26,13 @@ def merged(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.merged_snapshots(_history(spark, source_dir), _landing(spark, source_dir))
 
 
+def merged_at(spark: SparkSession, source_dir: str, wanted: DataFrame) -> DataFrame:
+    """The merged rows of the ``wanted`` (indice, data) alone; both inputs are filtered before the merge."""
+    wanted = broadcast_if_small(wanted)
+    keep = lambda rows: rows.join(wanted, S.SNAPSHOT, "left_semi")
+    return S.merged_snapshots(keep(_history(spark, source_dir)), keep(_landing(spark, source_dir)))
+
+
 def snapshot_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """(indice, data) of every merged snapshot, from a narrow scan of history and landing."""
     return S.snapshot_keys(_history(spark, source_dir), _landing(spark, source_dir))

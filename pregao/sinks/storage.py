@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 
 def write_partitioned(df: DataFrame, path: str, keys: list[str], mode: str = "overwrite",
-                      rebalance: bool = True) -> None:
+                      rebalance: bool = True, small: bool = False) -> None:
     """Write ``df`` partitioned by ``keys``.
 
     ``mode="overwrite"`` replaces only the partitions present in ``df`` (dynamic partition
@@ -19,8 +19,13 @@ def write_partitioned(df: DataFrame, path: str, keys: list[str], mode: str = "ov
     files. Rows are rebalanced by the partition keys first so each partition is written by few
     tasks (few files) while adaptive execution splits oversized ones. No _SUCCESS marker is
     written, so readers of the table never see a marker file.
+
+    ``small`` says that there are many partitions and none is large, such as one per delivered file.
+    Opening files then takes longest, so they are dealt to all tasks instead of a few.
     """
-    if rebalance and keys:
+    if small:
+        df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    elif rebalance and keys:
         df = df.hint("rebalance", *keys)
     (df.write.mode(mode)
      .option("partitionOverwriteMode", "dynamic")

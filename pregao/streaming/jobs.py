@@ -82,8 +82,7 @@ def price_ticks(responses: DataFrame, asset: str = "bitcoin", currency: str = "u
     """
     price = PF.quote_price("body", F.lit(asset), F.lit(currency))
     valid = (responses.where(F.col("status_code") == 200)
-             .select("response_id", "captured_at", price.alias("preco"))
-             .where(F.col("preco").isNotNull()))
+             .select("response_id", "captured_at", PF.present(price).alias("preco")))
     if dedupe_watermark:
         valid = (valid.withWatermark("captured_at", dedupe_watermark)
                  .dropDuplicatesWithinWatermark(["response_id"]))
@@ -130,10 +129,9 @@ def stream_latest_prices(responses: DataFrame, path: str, checkpoint: str) -> No
     The newest capture per key (greatest captured_at, then response_id) wins; a late capture
     older than the stored one never replaces it.
     """
-    price = F.when(F.col("status_code") == 200, PF.quote_price("body", "asset", "vs_currency"))
-    valid = (responses.select("response_id", "asset", "vs_currency", "captured_at",
-                              price.alias("preco"))
-             .where(F.col("preco").isNotNull()))
+    price = PF.quote_price("body", "asset", "vs_currency")
+    valid = (responses.where(F.col("status_code") == 200)
+             .select("response_id", "asset", "vs_currency", "captured_at", PF.present(price).alias("preco")))
     # Per-batch maximum first, so the upsert touches one row per key.
     def upsert(batch: DataFrame, _):
         best = (batch.groupBy("asset", "vs_currency")
@@ -159,9 +157,9 @@ def stream_hourly_counts(responses: DataFrame, path: str, checkpoint: str,
     and their windows' state is released. Copies of a capture count once. Each batch upserts the
     windows it updated into a keyed table, so open windows are visible and refined until they close.
     """
-    price = F.when(F.col("status_code") == 200, PF.quote_price("body", "asset", "vs_currency"))
-    counts = (responses.select("response_id", "asset", "captured_at", price.alias("preco"))
-              .where(F.col("preco").isNotNull())
+    price = PF.quote_price("body", "asset", "vs_currency")
+    counts = (responses.where(F.col("status_code") == 200)
+              .select("response_id", "asset", "captured_at", PF.present(price).alias("preco"))
               .withWatermark("captured_at", delay)
               .dropDuplicates(["response_id", "captured_at"])
               .groupBy(F.window("captured_at", "1 hour"), "asset")

@@ -49,7 +49,7 @@ def _norm(value, float_digits: int = 9):
     return str(value)
 
 
-def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
+def spark_rows(df: DataFrame, float_digits: int = 9) -> tuple[list[str], list[tuple]]:
     cols = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
@@ -57,27 +57,37 @@ def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
             c = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
         cols.append(c.alias(field.name))
     rows = df.select(*cols).collect()
-    return df.columns, [tuple(_norm(v) for v in r) for r in rows]
+    return df.columns, [tuple(_norm(v, float_digits) for v in r) for r in rows]
 
 
-def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list[tuple]]:
+def duck_rows(con: duckdb.DuckDBPyConnection, sql: str, float_digits: int = 9) -> tuple[list[str], list[tuple]]:
     rel = con.sql(sql)
-    return rel.columns, [tuple(_norm(v) for v in r) for r in rel.fetchall()]
+    return rel.columns, [tuple(_norm(v, float_digits) for v in r) for r in rel.fetchall()]
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), str(v)) for v in row)
+    """Order by everything but floats, then by floats, whose last digits may differ."""
+    floats = [v for v in row if isinstance(v, float)]
+    return tuple((v is None, str(type(v)), "" if isinstance(v, float) else str(v)) for v in row), floats
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_same, a, b))
+    return a == b
 
 
 def assert_same_rows(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str,
                      ordered: bool = False) -> None:
-    s_cols, s_rows = spark_rows(df)
-    d_cols, d_rows = duck_rows(con, sql)
+    s_cols, s_rows = spark_rows(df, 17)
+    d_cols, d_rows = duck_rows(con, sql, 17)
     assert [c.lower() for c in s_cols] == [c.lower() for c in d_cols], (s_cols, d_cols)
     if not ordered:
         s_rows = sorted(s_rows, key=_key)
         d_rows = sorted(d_rows, key=_key)
-    if s_rows != d_rows:
+    if not _same(tuple(s_rows), tuple(d_rows)):
         s_set, d_set = set(s_rows), set(d_rows)
         only_s = [r for r in s_rows if r not in d_set][:5]
         only_d = [r for r in d_rows if r not in s_set][:5]
