@@ -368,15 +368,18 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
     Rows that repeat an id with a text are dropped but for one. All columns are kept.
     """
     groups = cut(near_copy_groups(docs, words, percent, id_column, text_column))
-    dropped = cut(groups.where("component <> id").select("id").distinct())
+    key = "id"
+    while key.lower() in map(str.lower, docs.columns):
+        key += "_"
+    dropped = cut(groups.where("component <> id").select(F.col("id").alias(key)).distinct())
     small = F.broadcast(dropped) if dropped.count() <= BROADCAST_ROWS else dropped
-    key = F.col(id_column).cast("long")
-    kept = docs.join(small, key == F.col("id"), "left_anti")
-    repeated = cut(groups.where("size > 0").groupBy("id").count().where("count > 1").select("id"))
+    same = F.col(id_column).cast("long") == F.col(key)
+    kept = docs.join(small, same, "left_anti")
+    repeated = cut(groups.where("size > 0").groupBy(F.col("id").alias(key)).count().where("count > 1").select(key))
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, key == F.col("id"), "left_semi").dropDuplicates([id_column])
-    return kept.join(repeated, key == F.col("id"), "left_anti").unionByName(once)
+    once = kept.join(repeated, same, "left_semi").dropDuplicates([id_column])
+    return kept.join(repeated, same, "left_anti").unionByName(once)
 
 
 def linked_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ in numpy on a bounded sample of labelled texts and then scores every window of e
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pregao.llm.common import PUNCTUATION, SLICE_BYTES, table, text_slices, word_hashes
 
 # The network is fitted on at most this many labelled texts, chosen by a hash of their id.
-TRAINING_TEXTS = 4_000
+TRAINING_TEXTS = 8_000
 WINDOW, STRIDE = 32, 24
 HIDDEN, WORD_SIZE, TRIPLE_SIZE, TRIPLE_BUCKETS = 12, 8, 8, 8192
 LEAST_WORD_TEXTS = 5
@@ -239,13 +240,19 @@ def _batch_words(net: Network, words: Words, windows: np.ndarray):
 def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> Network:
     """Train on documents whose id has a label (0 or 1 in ``toxic``), at most ``most`` of them.
 
-    Repeated ids count once, with the larger label. Without any labelled text nothing is toxic.
+    Repeated ids count once, with the larger label. Without any labelled text nothing is toxic. One task
+    trains on the texts, whose number is bounded, and only the network comes to the driver.
     """
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.int32())])).combine_chunks()
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(train(rows["text"], rows["toxic"].to_numpy()))])], ["network"])
+
     marked = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     rows = (docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id").dropDuplicates(["doc_id"])
-            .select("text", F.col("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("text"), "toxic").toArrow())
-    return train(rows["text"], rows["toxic"].to_numpy())
+            .select("text", F.col("toxic").cast("int").alias("toxic"))
+            .repartition(1).sortWithinPartitions(F.xxhash64("text"), "toxic").mapInArrow(fitted, "network binary").first())
+    return pickle.loads(rows["network"]) if rows else train(pa.array([], pa.string()), np.zeros(0, np.int32))
 
 
 def score_texts(docs: DataFrame, network: Network, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

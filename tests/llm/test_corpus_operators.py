@@ -280,6 +280,22 @@ def test_neighbour_search_bounds_vectors_and_queries_of_a_task(spark, monkeypatc
         assert len(sizes) == 36 and max(sizes) < 200
 
 
+@pytest.mark.skipif(TOKENIZER is None, reason="needs the tokenizer files")
+def test_pipeline_from_documents_to_sequences(spark, scratch_dir):
+    """Made-up documents with an insult, copies, an address, nulls and columns named like those of the stages."""
+    rng = random.Random(12)
+    rows = [(i, say(rng, 60) + (" you blorgh" if i % 6 == 0 else ""), f"s{i % 3}") for i in range(180)]
+    rows += [(200 + i, rows[1][1], "s1") for i in range(5)] + [(300, None, None), (301, "", "s1"), (302, rows[2][1] + " mail a@b.com", "s2")]
+    columns = {c: F.lit(7) for c in ("id", "node", "size", "score", "component", "hash", "length")}
+    spark.createDataFrame(rows, "doc_id long, text string, source string").withColumns(columns).write.parquet(scratch_dir + "/documents.parquet")
+    labels = [(i, int(i % 6 == 0)) for i in range(0, 180)]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(scratch_dir + "/labels.parquet")
+    packed = corpus_pipeline.run(spark, scratch_dir).toPandas()
+    kept = set(packed.doc_id.dropna())
+    assert not kept & {i for i in range(180) if i % 6 == 0} and not kept & set(range(200, 205))
+    assert len(kept) > 100 and packed.groupby("sequence_id").length.sum().max() <= 1024
+
+
 def test_stages_accept_an_empty_table(spark, docs):
     names = [name for name, _ in corpus_pipeline.STAGES]
     assert names == ["toxicity", "near copies", "personal data", "source mix", "packing"]
