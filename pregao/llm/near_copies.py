@@ -104,12 +104,15 @@ def _levels(docs: DataFrame, words: int) -> np.ndarray:
         for batch in batches:
             for _, grams in _sets(batch.column(0), words):
                 np.add.at(counts, (grams % np.uint64(cells)).astype(np.int64), 1)
-        rows = np.minimum(counts, 65535).astype("<u2").reshape(-1, CELLS_IN_ROW)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(rows))), pa.array([r.tobytes() for r in rows])],
+        # Most counts of a task are tiny, so they are sent compressed. Those beyond a byte are frequent either way.
+        rows = np.minimum(counts, 255).astype(np.uint8).reshape(-1, CELLS_IN_ROW)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(rows))), pa.array([pa.compress(r, "zstd", asbytes=True) for r in rows])],
                                          ["part", "counts"])
 
     def relative(parts: pa.Table) -> pa.Table:
-        total = np.sum([np.frombuffer(c.as_py(), "<u2").astype(np.int64) for c in parts["counts"]], axis=0)
+        total = np.zeros(CELLS_IN_ROW, np.int64)
+        for c in parts["counts"]:
+            total += np.frombuffer(pa.decompress(c.as_buffer(), CELLS_IN_ROW, "zstd"), np.uint8)
         level = np.minimum(255, total * MEAN_LEVEL / max(LEAST_MEAN, total.mean())).astype(np.uint8)
         return pa.table({"part": parts["part"][:1], "level": pa.array([level.tobytes()])})
 
@@ -327,14 +330,18 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
     if not nodes.isEmpty():
         sketches = described.where("sketch is not null").select("node", "size", "sketch").join(nodes, "node", "left_semi")
         sketches = sketches.dropDuplicates(["node"])
-        blocks = met.where(F.col("place") >= BLOCK).groupBy("entry").agg((F.max("place") / BLOCK).cast("int").alias("last"))
-        index = cut(met.join(sketches, "node").join(blocks, "entry", "left")
+        # A pass that proposes k partners compares all of an entry with k + 1 sets; later ones leave it out.
+        busy = met.where(F.col("place") > PROPOSALS[0]).groupBy("entry").agg(F.max("place").alias("others"))
+        index = cut(met.join(sketches, "node").join(busy, "entry", "left")
                     .select("entry", "node", "size", "sketch", (F.col("place") / BLOCK).cast("int").alias("block"),
-                            F.coalesce("last", F.lit(0)).alias("last")))
+                            F.coalesce("others", F.lit(0)).alias("others"), F.coalesce((F.col("others") / BLOCK).cast("int"), F.lit(0)).alias("last")))
         sets = components = tried = None
+        done = 0
         for most in PROPOSALS:
-            rows = index.withColumn("component", F.col("node")) if components is None else \
-                index.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            rows = index.where(F.col("others") > done).drop("others") if done else index.drop("others")
+            done = most
+            rows = rows.withColumn("component", F.col("node")) if components is None else \
+                rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
             if components is not None:
                 split = rows.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
                 rows = rows.join(split.select("entry"), "entry", "left_semi")
