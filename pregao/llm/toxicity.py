@@ -45,9 +45,12 @@ class Words:
             row, hashes, start, end = word_hashes(data[at:offsets[last]], offsets[first:last + 1] - at, separators=PUNCTUATION)
             parts.append((row + first, hashes, start + at, end + at))
             first = last
-        self.row, hashes, start, end = map(np.concatenate, zip(*parts or [word_hashes(data, offsets)]))
-        self.hash, first, self.word = np.unique(hashes, return_index=True, return_inverse=True)
+        row, hashes, start, end = map(np.concatenate, zip(*parts or [word_hashes(data, offsets)]))
+        del parts
+        self.hash, first, word = np.unique(hashes, return_index=True, return_inverse=True)
         start, size = start[first], end[first] - start[first]
+        self.row, self.word = row.astype(np.int32), word.astype(np.int32)
+        del row, hashes, word, end
         self.edge = np.r_[0, np.cumsum(size)]
         at = np.arange(self.edge[-1]) - np.repeat(self.edge[:-1], size)
         place, size = np.repeat(start, size) + at, np.repeat(size, size)
@@ -64,9 +67,11 @@ class Words:
         size = np.diff(np.r_[first, len(self.row)])
         count = 1 + np.maximum(0, -(-(size - WINDOW) // STRIDE))
         begin = np.repeat(first, count) + STRIDE * (np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count))
-        at = begin[:, None] + np.arange(WINDOW)
-        inside = at < np.repeat(first + size, count)[:, None]
-        return self.row[begin], np.where(inside, self.word[np.minimum(at, len(self.word) - 1)], -1)
+        at = begin.astype(np.int32)[:, None] + np.arange(WINDOW, dtype=np.int32)
+        outside = at >= np.repeat(first + size, count)[:, None]
+        windows = self.word[np.minimum(at, np.int32(len(self.word) - 1), out=at)]
+        windows[outside] = -1
+        return self.row[begin], windows
 
 
 class Network:
@@ -185,7 +190,7 @@ def train(texts: pa.Array, labels: np.ndarray, rounds: int = ROUNDS, seed: int =
     rng = np.random.default_rng(seed)
     _, _, data, offsets = next(text_slices(texts, 1 << 62), (0, 0, np.zeros(0, np.uint8), np.zeros(1, np.int64)))
     words = Words(data, offsets)
-    pairs = np.unique(words.row * len(words.hash) + words.word) if len(words.row) else np.zeros(0, np.int64)
+    pairs = np.unique(words.row.astype(np.int64) * len(words.hash) + words.word) if len(words.row) else np.zeros(0, np.int64)
     of, toxic = pairs % max(1, len(words.hash)), labels[pairs // max(1, len(words.hash))] == 1
     bad = np.bincount(of[toxic], minlength=len(words.hash))
     good = np.bincount(of[~toxic], minlength=len(words.hash))
