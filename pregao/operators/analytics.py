@@ -189,6 +189,21 @@ def ticker_name_changes(merged: DataFrame) -> DataFrame:
             .select("codigo", "data", "nome_anterior", "nome"))
 
 
+def company_exposure(merged: DataFrame) -> DataFrame:
+    """Per snapshot and company: how many of its tickers the index holds, and their total weight.
+
+    A ticker belongs to the company of its latest non-empty name in any index, at all its dates, so a
+    renamed company keeps one history. A ticker that never had a name is its own company.
+    """
+    held = written_once(merged.where(F.col("codigo").isNotNull()).select(*SNAPSHOT, "codigo", "acao", "participacao"))
+    trimmed = F.regexp_replace("acao", r"^\s+|\s+$", "")
+    names = held.groupBy("codigo", "data").agg(F.max(trimmed).alias("nome")).where("nome <> ''")
+    companies = broadcast_if_small(names.groupBy("codigo").agg(F.max_by("nome", "data").alias("nome")))
+    return (held.join(companies, "codigo", "left")
+            .groupBy(*SNAPSHOT, F.coalesce("nome", "codigo").alias("empresa"))
+            .agg(F.count(F.lit(1)).alias("papeis"), F.sum("participacao").cast("decimal(15,3)").alias("soma_participacao")))
+
+
 def gold_consistency_check(silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Per snapshot: silver sums next to gold sums, and whether both pairs agree."""
     s = silver.groupBy("indice", "data").agg(

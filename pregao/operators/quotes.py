@@ -8,7 +8,7 @@ status 200 whose body holds a price at [asset][vs_currency].
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,6 +120,28 @@ def price_jump_alerts(valid: DataFrame, threshold: float = 0.05) -> DataFrame:
             .where(F.abs(F.col("variacao")) > threshold))
 
 
+def comovement(valid: DataFrame, reference: str = "bitcoin", currency: str = "usd", least_days: int = 3) -> DataFrame:
+    """Per other asset: correlation and beta of its daily log returns with those of ``reference``.
+
+    A day's close is its last price; a return needs closes on two calendar days in a row. Both figures
+    are NULL on fewer than ``least_days`` common days or if the reference never moved.
+    """
+    priced = valid.where((F.col("vs_currency") == currency) & (F.col("preco") > 0))
+    closes = (priced.groupBy("asset", PF.utc_date("captured_at").alias("dia"))
+              .agg(F.max_by("preco", F.struct(*ORDER)).alias("fechamento")))
+    before = F.lag(F.struct("dia", "fechamento")).over(Window.partitionBy("asset").orderBy("dia"))
+    returns = written_once(closes.withColumn("antes", before).select(
+        "asset", "dia", F.when(F.date_diff("dia", "antes.dia") == 1, F.log(F.col("fechamento") / F.col("antes.fechamento"))).alias("retorno")))
+    other = broadcast_if_small(returns.where((F.col("asset") == reference) & F.col("retorno").isNotNull())
+                               .select("dia", F.col("retorno").alias("referencia")))
+    both = F.col("retorno").isNotNull() & F.col("referencia").isNotNull()
+    x, y = F.when(both, F.col("referencia")), F.when(both, F.col("retorno"))
+    moved = (F.count(x) >= least_days) & (F.min(x) < F.max(x))
+    return (returns.where(F.col("asset") != reference).join(other, "dia", "left").groupBy("asset")
+            .agg(F.count(x).alias("dias"), F.when(moved & (F.min(y) < F.max(y)), F.corr(x, y)).alias("correlacao"),
+                 F.when(moved, F.covar_pop(x, y) / F.var_pop(x)).alias("beta")))
+
+
 def quote_outage_sessions(responses: DataFrame, gap_minutes: int = 10) -> DataFrame:
     """Per asset: sessions of failed captures, a new one after a quiet gap over ``gap_minutes``.
 

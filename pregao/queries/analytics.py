@@ -79,6 +79,11 @@ def ticker_name_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.ticker_name_changes(_m(spark, source_dir))
 
 
+def company_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weight of every company in each index, its share classes and former names united."""
+    return A.company_exposure(_m(spark, source_dir))
+
+
 def gold_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold totals checked against the silver rows they summarise."""
     s = silver(spark, source_dir)

@@ -140,3 +140,11 @@ SELECT s.indice, s.data, s.codigo, p.data AS data_anterior,
        (CAST(s.participacao AS DOUBLE) / s.qtd_teorica) / (CAST(p.participacao AS DOUBLE) / p.qtd_teorica) AS fator_preco
 FROM silver s JOIN m p ON p.indice = s.indice AND p.codigo = s.codigo AND p.data = s."data_d-1"
 WHERE s.participacao > 0 AND s.qtd_teorica > 0 AND p.participacao > 0 AND p.qtd_teorica > 0"""
+
+COMPANY_EXPOSURE_SQL = "WITH " + MERGED_CTE + """,
+held AS (SELECT * FROM m WHERE codigo IS NOT NULL),
+names AS (SELECT codigo, data, max(regexp_replace(acao, '^\\s+|\\s+$', '', 'g')) AS nome FROM held GROUP BY codigo, data),
+companies AS (SELECT codigo, arg_max(nome, data) AS nome FROM names WHERE nome <> '' GROUP BY codigo)
+SELECT h.indice, h.data, coalesce(c.nome, h.codigo) AS empresa, count(*) AS papeis,
+       CAST(sum(h.participacao) AS DECIMAL(15,3)) AS soma_participacao
+FROM held h LEFT JOIN companies c USING (codigo) GROUP BY ALL"""

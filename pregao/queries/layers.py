@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pregao.operators import reports as R
 from pregao.operators import snapshots as S
 from pregao.plans import ingest as I
 from pregao.plans.layers import LayerTables, read_layer, refresh_layers, register_layer_tables, snapshot_overview
-from pregao.plans.rebuild import rebuild_from_reports
+from pregao.plans.rebuild import rebuild_from_reports, snapshot_lineage as lineage
 from pregao.session import source_lake_dir
 from pregao.sinks import write_partitioned
 from pregao.sources import read_catalog_table, read_table, scan_history_or_empty as scan_or_empty, table_path
@@ -108,6 +109,11 @@ def rebuild_layers_from_reports(spark: SparkSession, source_dir: str) -> DataFra
         I.IngestTargets.under(base.root + "/ingest"), base)
 
 
+def snapshot_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The deliveries behind every figure of the rebuilt daily series."""
+    return lineage(*[read_table(spark, source_dir, name) for name in ("report_files", "landing_rows", "snapshot_history")])
+
+
 def render_snapshot_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored snapshots written back as daily report files (delivered layout, Latin-1)."""
     from pregao.operators.rendering import render_snapshot_reports as render
@@ -116,13 +122,17 @@ def render_snapshot_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reprocess_report_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reload the report files of chosen dates over an existing layer build and refresh them."""
+    """Load the report files of chosen dates into layers that were built without them.
+
+    The result is the series of a full rebuild, and it isn't if the chosen files are not loaded.
+    """
     from pregao.plans.rebuild import reprocess_dates
     from pregao.queries.reports import DEFAULT_REPORT_DATES
-    base = layer_tables(spark, source_dir, "rebuild")
+    base = layer_tables(spark, source_dir, f"reprocess-{uuid.uuid4().hex}")
     targets = I.IngestTargets.under(base.root + "/ingest")
     files = read_table(spark, source_dir, "report_files")
     landing = read_table(spark, source_dir, "landing_rows")
     history = read_table(spark, source_dir, "snapshot_history")
-    rebuild_from_reports(spark, files, landing, history, targets, base)
+    chosen = R.scan_reports_for_dates(files, DEFAULT_REPORT_DATES).select("file_id")
+    rebuild_from_reports(spark, files.join(chosen, "file_id", "left_anti"), landing, history, targets, base)
     return reprocess_dates(spark, files, DEFAULT_REPORT_DATES, landing, history, targets, base)

@@ -20,7 +20,7 @@ HISTORY_PARTITIONS_SQL = """
 SELECT indice, data, count(*) AS linhas FROM (SELECT DISTINCT * FROM snapshot_history) GROUP BY indice, data"""
 
 # Report files become deliveries; on equal times a landing batch wins over a file.
-REBUILD_DAILY_SQL = "WITH " + FILES_CTE + """,
+REBUILD_CTE = FILES_CTE + """,
 all_rows AS (
     SELECT *, 0 AS fonte FROM ingested
     UNION ALL SELECT lote_id, indice, recebido_em, codigo, acao, tipo, qtde_teorica, part_pct, data, 1
@@ -54,9 +54,29 @@ silver AS (
     SELECT c.indice, c.data, coalesce(c.qtd_teorica - p.qtd_teorica, 0) AS variacao_qtd_teorica
     FROM m c
     JOIN cal k ON k.indice = c.indice AND k.data = c.data AND k.prev IS NOT NULL
-    LEFT JOIN m p ON p.indice = c.indice AND p.data = k.prev AND p.codigo = c.codigo)
-SELECT indice, data, CAST(sum(variacao_qtd_teorica) AS BIGINT) AS somatoria_variacao
-FROM silver GROUP BY indice, data ORDER BY indice, data"""
+    LEFT JOIN m p ON p.indice = c.indice AND p.data = k.prev AND p.codigo = c.codigo),
+daily AS (
+    SELECT indice, data, CAST(sum(variacao_qtd_teorica) AS BIGINT) AS somatoria_variacao
+    FROM silver GROUP BY indice, data)"""
+
+REBUILD_DAILY_SQL = "WITH " + REBUILD_CTE + "\nSELECT * FROM daily ORDER BY indice, data"
+
+SNAPSHOT_LINEAGE_SQL = "WITH " + REBUILD_CTE + """,
+received AS (SELECT indice, data, lote_id, fonte, max(recebido_em) AS recebido_em FROM all_rows GROUP BY ALL),
+supplied AS (
+    SELECT r.*, d.ordem, count(*) OVER (PARTITION BY r.indice, r.data) - 1 AS preteridas
+    FROM received r JOIN deliveries d USING (indice, data, lote_id, fonte)),
+traced AS (
+    SELECT k.indice, k.data, k.prev AS data_anterior,
+           CASE s.fonte WHEN 0 THEN 'relatorio' WHEN 1 THEN 'landing' ELSE 'history' END AS origem,
+           s.lote_id AS entrega_id, s.recebido_em, CASE WHEN s.fonte = 0 THEN f.path END AS arquivo,
+           coalesce(s.preteridas, 0) AS preteridas
+    FROM cal k LEFT JOIN supplied s ON s.indice = k.indice AND s.data = k.data AND s.ordem = 1
+    LEFT JOIN files f ON f.file_id = s.lote_id)
+SELECT t.indice, t.data, t.origem, t.entrega_id, t.recebido_em, t.arquivo, t.preteridas, t.data_anterior,
+       p.origem AS origem_anterior, p.entrega_id AS entrega_anterior, d.somatoria_variacao
+FROM traced t LEFT JOIN traced p ON p.indice = t.indice AND p.data = t.data_anterior
+LEFT JOIN daily d ON d.indice = t.indice AND d.data = t.data"""
 
 SNAPSHOT_OVERVIEW_SQL = "WITH " + GOLD_CTE + """,
 members AS (SELECT indice, data, count(*) AS membros FROM m GROUP BY indice, data),

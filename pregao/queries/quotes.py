@@ -72,6 +72,11 @@ def price_jump_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return Qo.price_jump_alerts(_valid(spark, source_dir), 0.05)
 
 
+def bitcoin_comovement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How closely every asset's daily price moves follow those of bitcoin."""
+    return Qo.comovement(_valid(spark, source_dir))
+
+
 def quote_outage_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions of failed captures per asset, split by quiet gaps over 10 minutes."""
     return Qo.quote_outage_sessions(_responses(spark, source_dir), 10)

@@ -107,3 +107,20 @@ DISTINCT_ASSETS_EXACT_SQL = "WITH " + VALID_CTE + f"""
 SELECT {HOUR} AS hora, count(DISTINCT asset) AS ativos,
        count(DISTINCT asset) FILTER (WHERE status_code = 200 AND preco IS NOT NULL) AS ativos_validos
 FROM priced GROUP BY hora"""
+
+COMOVEMENT_SQL = "WITH " + VALID_CTE + f""",
+closes AS (
+    SELECT asset, CAST({UTC} AS DATE) AS dia, arg_max(preco, (captured_at, response_id)) AS fechamento
+    FROM valid WHERE vs_currency = 'usd' AND preco > 0 GROUP BY ALL),
+returns AS (
+    SELECT a.asset, a.dia, ln(a.fechamento / b.fechamento) AS r
+    FROM closes a JOIN closes b ON b.asset = a.asset AND b.dia = a.dia - 1),
+paired AS (
+    SELECT a.asset, a.r AS y, b.r AS x FROM returns a JOIN returns b ON b.dia = a.dia AND b.asset = 'bitcoin'),
+fitted AS (
+    SELECT asset, count(*) AS dias, count(*) >= 3 AND min(x) < max(x) AS moveu, min(y) < max(y) AS variou,
+           avg(x * y) - avg(x) * avg(y) AS xy, avg(x * x) - avg(x) * avg(x) AS xx, avg(y * y) - avg(y) * avg(y) AS yy
+    FROM paired GROUP BY asset)
+SELECT c.asset, coalesce(f.dias, 0) AS dias, CASE WHEN moveu AND variou THEN xy / sqrt(xx * yy) END AS correlacao,
+       CASE WHEN moveu THEN xy / xx END AS beta
+FROM (SELECT DISTINCT asset FROM closes WHERE asset <> 'bitcoin') c LEFT JOIN fitted f USING (asset)"""

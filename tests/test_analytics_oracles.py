@@ -20,6 +20,7 @@ CASES = [
     (Q.ticker_index_memberships, SQL.INDEX_MEMBERSHIPS_SQL),
     (Q.index_pair_overlap, SQL.PAIR_OVERLAP_SQL),
     (Q.ticker_name_changes, SQL.NAME_CHANGES_SQL),
+    (Q.company_exposure, SQL.COMPANY_EXPOSURE_SQL),
     (Q.gold_consistency_check, SQL.GOLD_CONSISTENCY_SQL),
     (Q.index_total_quantity, SQL.INDEX_TOTAL_QUANTITY_SQL),
     (Q.weight_total_check, SQL.WEIGHT_TOTAL_CHECK_SQL),

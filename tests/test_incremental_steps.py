@@ -2,7 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from pregao import schemas
 from pregao.operators import snapshots as S
+from pregao.plans import rebuild
+from pregao.plans.layers import read_layer
 from pregao.queries import layers as Q
 from pregao.queries import layers_sql as SQL
 from pregao.sources import read_table
@@ -31,5 +34,10 @@ def test_date_by_date_join_equals_bulk_silver(spark, odd_dir):
     m.unpersist()
 
 
-def test_reprocessing_dates_keeps_the_rebuilt_series(spark, sf_dir):
-    assert_same_rows(Q.reprocess_report_dates(spark, sf_dir), duckdb_views(sf_dir), SQL.REBUILD_DAILY_SQL)
+def test_reprocessing_loads_the_dates_that_were_missing(spark, sf_dir, monkeypatch):
+    result = Q.reprocess_report_dates(spark, sf_dir)
+    assert_same_rows(result, duckdb_views(sf_dir), SQL.REBUILD_DAILY_SQL)
+    monkeypatch.setattr(rebuild, "reprocess_dates", lambda spark, files, dates, landing, history, targets, tables: S.daily_quantity_change(
+        read_layer(spark, tables.silver_path, schemas.SILVER)))
+    without = Q.reprocess_report_dates(spark, sf_dir)
+    assert {r.data for r in result.subtract(without).collect()} >= {"2031-06-02"}

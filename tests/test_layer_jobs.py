@@ -18,6 +18,7 @@ CASES = [
     (Q.write_landing_batch, SQL.WRITTEN_DELIVERIES_SQL),
     (Q.write_layer_partitions, SQL.HISTORY_PARTITIONS_SQL),
     (Q.rebuild_layers_from_reports, SQL.REBUILD_DAILY_SQL),
+    (Q.snapshot_lineage, SQL.SNAPSHOT_LINEAGE_SQL),
     (Q.catalog_snapshot_overview, SQL.SNAPSHOT_OVERVIEW_SQL),
 ]
 

@@ -20,6 +20,7 @@ CASES = [
     (Q.tick_price_moving_average, SQL.MOVING_AVERAGE_SQL),
     (Q.price_jump_alerts, SQL.JUMP_ALERTS_SQL),
     (Q.quote_outage_sessions, SQL.OUTAGE_SESSIONS_SQL),
+    (Q.bitcoin_comovement, SQL.COMOVEMENT_SQL),
 ]
 
 
