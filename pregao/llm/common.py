@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,17 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``cut``, for large tables: written as Parquet, several times smaller than a checkpoint.
+
+    Column names must differ. Rows lose their partitioning. As with checkpoints, the files stay
+    until the shared folder is cleared.
+    """
+    path = f"{shared_dir(df.sparkSession)}/stored-{uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Consecutive rows of a string column holding about ``limit`` bytes (one row at least).
 

@@ -6,7 +6,8 @@ from that of its suffix by more than chance. Distributions are smoothed by those
 contexts, and every symbol is scored in the longest context the tree holds. Symbols are UTF-8 bytes.
 
 A word is drawn whole or spelled by the tree, one as often as the other; its probability is the
-mean of both. Counts come from all training texts and are combined per task before they are
+mean of both. Drawing whole words keeps a share for unseen ones, which the tree's spelling divides
+among them, so the probabilities of all texts add up to one at most. Counts come from all training texts and are combined per task before they are
 shuffled. Exact counts of all words also give the probability that a text has under words drawn one
 by one.
 """
@@ -18,10 +19,11 @@ from copy import copy
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.llm.common import WHITE_SPACE, cut, table, text_slices, word_hashes
+from pregao.llm.common import stored, table, text_slices, word_hashes
 
 LONGEST_CONTEXT = 5
 # A symbol after a context is kept if it was seen so often, however long the texts are.
@@ -82,8 +84,9 @@ class Tally:
     def __init__(self) -> None:
         self.keys, self.counts, self.waiting, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
 
-    def add(self, keys: np.ndarray) -> None:
-        self.waiting.append(np.unique(keys.view(np.int64), return_counts=True))
+    def add(self, keys: np.ndarray, weight: int = 1) -> None:
+        keys, counts = np.unique(keys.view(np.int64), return_counts=True)
+        self.waiting.append((keys, counts * weight))
         self.size += len(self.waiting[-1][0])
         if self.size > HELD_COUNTS:
             self.merge()
@@ -109,21 +112,27 @@ WORDS, SYMBOLS = 0, 1
 
 
 def count(texts: DataFrame) -> DataFrame:
-    """(kind, key, n): how often each word, the end of a text, and each code of symbols occurs."""
+    """(kind, key, n): how often each word, the end of a text, and each code of symbols occurs.
+
+    ``texts`` has the columns text and training. Codes found in other texts alone have a count of 0.
+    """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = [Tally(), Tally()]
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0), PIECE_BYTES):
-                tokens = Tokens(data, offsets)
-                tallies[WORDS].add(tokens.key)
-                tallies[SYMBOLS].add(tokens.code)
-                for kind, tally in enumerate(tallies):
-                    if len(tally.keys) > HELD_COUNTS:
-                        yield tally.rows(kind)
+            for training in (True, False):
+                for _, _, data, offsets in text_slices(batch.column(0).filter(pc.equal(batch.column(1), training)), PIECE_BYTES):
+                    tokens = Tokens(data, offsets)
+                    if training:
+                        tallies[WORDS].add(tokens.key)
+                    tallies[SYMBOLS].add(tokens.code, int(training))
+                    for kind, tally in enumerate(tallies):
+                        if len(tally.keys) > HELD_COUNTS:
+                            yield tally.rows(kind)
         for kind, tally in enumerate(tallies):
             yield tally.rows(kind)
 
-    return texts.mapInArrow(counted, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    return (texts.select("text", "training").mapInArrow(counted, "kind int, key long, n long")
+            .groupBy("kind", "key").agg(F.sum("n").alias("n")))
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -191,6 +200,7 @@ def code_logs(codes: DataFrame) -> DataFrame:
     shared = codes.sparkSession.sparkContext.broadcast(head)
 
     def grown(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("key")
         tree, key, n = copy(shared.value), rows["key"].to_numpy().astype(np.uint64), rows["n"].to_numpy()
         tree.levels, counts = list(tree.levels), {}
         for length in range(SHARED_CONTEXT + 1, LONGEST_CONTEXT + 1):
@@ -198,12 +208,12 @@ def code_logs(codes: DataFrame) -> DataFrame:
             seen = np.bincount(back, n, minlength=len(found))
             counts[length] = found[seen >= LEAST_COUNT], seen[seen >= LEAST_COUNT]
         tree.grow(counts, total)
-        return pa.table({"key": rows["key"], "n": rows["n"], "log": np.log10(tree.probability(key))})
+        return pa.table({"key": rows["key"], "n": rows["n"], "log": np.log10(tree.probability(key)).astype(np.float32)})
 
     parts = codes.count() // PART_CODES + 1
     context = F.shiftright("key", 8).bitwiseAND((1 << 8 * (SHARED_CONTEXT + 1)) - 1)
     return (codes.select("key", "n", F.pmod(F.xxhash64(context), F.lit(parts)).alias("part")).groupBy("part")
-            .applyInArrow(grown, "key long, n long, log double"))
+            .applyInArrow(grown, "key long, n long, log float"))
 
 
 class Scorer:
@@ -236,15 +246,14 @@ def _mean(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """Per row of ``docs`` (id, text): score and base_score, n_tokens, n_known and train_tokens.
 
-    Learns from the rows where ``training`` holds. Null and empty texts are an end sign alone. An
-    unseen word counts as one more word type. Repeated rows each give a row.
+    Learns from the rows where ``training`` holds. Null and empty texts are an end sign alone. For
+    base_score all unseen words count as one more word type. Repeated rows each give a row.
     """
-    docs = docs.select("id", "text")
-    counts = cut(count(docs.where(training).select("text")))
-    symbols = F.col("kind") == SYMBOLS
-    others = count(docs.where(~F.coalesce(training, F.lit(False))).select("text")).where(symbols).select("key", F.lit(0).cast("long").alias("n"))
-    codes = cut(counts.where(symbols).select("key", "n").unionByName(others).groupBy("key").agg(F.sum("n").alias("n")))
-    logs = cut(code_logs(codes))
+    docs = docs.select("id", "text", F.coalesce(training, F.lit(False)).alias("training"))
+    # In order, keys take a third of the space.
+    counts = stored(count(docs).sortWithinPartitions("kind", "key"))
+    codes = counts.where(F.col("kind") == SYMBOLS).select("key", "n")
+    logs = stored(code_logs(codes))
     often = F.col("n") >= max(LEAST_COUNT, FREQUENT_CODES * (codes.agg(F.sum("n")).first()[0] or 0))
     held = logs.where(often).select("key", "log").orderBy("key").toArrow()
     words = counts.where(F.col("kind") == WORDS).select("key", "n")
@@ -284,10 +293,12 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                          [pa.array(word[part]), pa.array(spelled[part].astype(np.float32)), rare_codes], ["key", "spelled", "codes"]))],
                     ["id", "score", "n_tokens", "n_known", "logs", "rest", "part"])
 
-    made = cut(docs.mapInArrow(scored, "id long, score double, n_tokens long, n_known long, logs double, "
+    made = stored(docs.select("id", "text").mapInArrow(scored, "id long, score double, n_tokens long, n_known long, logs double, "
                                "rest array<struct<key:long,spelled:float>>, part array<struct<key:long,spelled:float,codes:array<long>>>").withColumn("row", F.monotonically_increasing_id()))
     log = F.log10(F.coalesce("n", F.lit(0)) + 1)
-    half = F.log10((F.pow(F.lit(10.0), log - scale) + F.pow(F.lit(10.0), F.col("spelled").cast("double"))) / 2)
+    spelled = F.col("spelled").cast("double")
+    half = (F.when(F.col("n").isNull(), spelled + F.lit(float(np.log10((1 + 10 ** -scale) / 2))))
+            .otherwise(F.log10((F.pow(F.lit(10.0), log - scale) + F.pow(F.lit(10.0), spelled)) / 2)))
     # Words with rare codes are spelled to the end first.
     part = (made.select("row", F.posexplode("part").alias("place", "word"))
             .select("row", "place", "word.key", "word.spelled", F.explode("word.codes").alias("code"))

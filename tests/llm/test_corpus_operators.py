@@ -1,8 +1,11 @@
 """Corpus operators on small made-up tables: brute force, exact round trips and held-out accuracy."""
 
+import math
 import os
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -143,6 +146,28 @@ def test_language_model_scores(docs):
     assert rows[65].score > rows[65].base_score
 
 
+def test_text_probabilities_add_up_to_one_at_most(spark, docs):
+    """Learns the made-up documents and scores all texts of one or two syllables, seen and unseen, one row each."""
+    learnt = docs.where("doc_id < 90").select((-F.col("doc_id") - 1).alias("id"), "text")
+    words = [a + b for a in ["", *SYLLABLES, "q"] for b in [*SYLLABLES, *"abcdefghijklmnopqrstuvwxyz"]]
+    texts = sorted({*words, *(f"{a} {b}" for a in words[:60] for b in words[:60]), "", "q" * 2000})
+    asked = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    scores = [r.score for r in suffix_tree.score_texts(learnt.unionByName(asked), F.col("id") < 0).where("id >= 0").collect()]
+    assert len(scores) == len(texts) and np.isfinite(scores).all() and 0 < np.power(10.0, scores).sum() <= 1
+
+
+def test_base_scores_equal_plain_counts(docs):
+    rows = docs.select("doc_id", "text").collect()
+    tokens = [[*re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").lower()), None] for r in rows]
+    counts = Counter(t for r, ts in zip(rows, tokens) if r.doc_id is not None and r.doc_id % 3 for t in ts)
+    total, types = sum(counts.values()), len(counts)
+    want = sorted((-1 if r.doc_id is None else r.doc_id, len(ts), sum(t in counts for t in ts), total,
+                   sum(math.log10((counts[t] + 1) / (total + types + 1)) for t in ts)) for r, ts in zip(rows, tokens))
+    found = suffix_tree.score_texts(docs.select(F.col("doc_id").alias("id"), "text"), F.col("id") % 3 != 0).collect()
+    got = sorted((-1 if r.id is None else r.id, r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in found)
+    assert [g[:4] for g in got] == [w[:4] for w in want] and np.allclose([g[4] for g in got], [w[4] for w in want])
+
+
 def test_rare_contexts_stay_in_a_large_corpus(spark, monkeypatch):
     """After a rare context the next symbol is foretold, however many other symbols were counted."""
     def code(text):
