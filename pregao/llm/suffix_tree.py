@@ -20,6 +20,7 @@ from copy import copy
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,11 +33,11 @@ LEAST_COUNT = 2
 # grown in parts of about so many codes, each with all contexts that end in the same symbols.
 SHARED_CONTEXT, PART_CODES = 2, 400_000
 # Codes that make up this share of all are looked up in place, the others by a join.
-FREQUENT_CODES = 2e-7
+FREQUENT_CODES = 5e-8
 # Weight of the shorter context's distribution, in symbols seen.
 PRIOR = 4.0
 # Words that make up this share of all are looked up in place, the others by a join.
-FREQUENT_SHARE = 2e-6
+FREQUENT_SHARE = 2e-7
 HELD_COUNTS = 1_200_000
 REMEMBERED = 1 << 21
 # Text bytes handled at once: codes take eight bytes a symbol, several times over.
@@ -266,6 +267,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_logs, keys, n = shared.value
         scorer = Scorer(held, held_logs)
+        number = TaskContext.get().partitionId() << 40
         for batch in batches:
             for first, last, data, offsets in text_slices(batch.column(1), PIECE_BYTES):
                 size = last - first
@@ -284,27 +286,31 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                 edges, part_edges = (np.searchsorted(row[x], np.arange(size + 1)).astype(np.int32) for x in (rest, part))
                 rare_codes = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(left[part])].astype(np.int32)),
                                                       pa.array(tokens.code[missing].astype(np.int64)))
+                numbers = pa.array(np.arange(number, number + len(part)))
+                number += len(part)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[first:last], pa.array(score), pa.array(np.bincount(row, minlength=size)),
                      pa.array(np.bincount(row[known], minlength=size)), pa.array(logs),
                      pa.ListArray.from_arrays(pa.array(edges), pa.StructArray.from_arrays(
                          [pa.array(word[rest]), pa.array(spelled[rest].astype(np.float32))], ["key", "spelled"])),
                      pa.ListArray.from_arrays(pa.array(part_edges), pa.StructArray.from_arrays(
-                         [pa.array(word[part]), pa.array(spelled[part].astype(np.float32)), rare_codes], ["key", "spelled", "codes"]))],
+                         [numbers, pa.array(word[part]), pa.array(spelled[part].astype(np.float32)), rare_codes],
+                         ["number", "key", "spelled", "codes"]))],
                     ["id", "score", "n_tokens", "n_known", "logs", "rest", "part"])
 
     made = stored(docs.select("id", "text").mapInArrow(scored, "id long, score double, n_tokens long, n_known long, logs double, "
-                               "rest array<struct<key:long,spelled:float>>, part array<struct<key:long,spelled:float,codes:array<long>>>").withColumn("row", F.monotonically_increasing_id()))
+                               "rest array<struct<key:long,spelled:float>>, part array<struct<number:long,key:long,spelled:float,codes:array<long>>>")
+                  .withColumn("row", F.monotonically_increasing_id()))
     log = F.log10(F.coalesce("n", F.lit(0)) + 1)
     spelled = F.col("spelled").cast("double")
     half = (F.when(F.col("n").isNull(), spelled + F.lit(float(np.log10((1 + 10 ** -scale) / 2))))
             .otherwise(F.log10((F.pow(F.lit(10.0), log - scale) + F.pow(F.lit(10.0), spelled)) / 2)))
-    # Words with rare codes are spelled to the end first.
-    part = (made.select("row", F.posexplode("part").alias("place", "word"))
-            .select("row", "place", "word.key", "word.spelled", F.explode("word.codes").alias("code"))
-            .join(logs.where(~often).select(F.col("key").alias("code"), "log"), "code").groupBy("row", "place")
-            .agg(F.first("key").alias("key"), (F.first("spelled") + F.sum("log")).cast("float").alias("spelled")))
-    rest = made.select("row", F.inline("rest")).unionByName(part.select("row", "key", "spelled"))
+    # Words with rare codes are spelled to the end first. Only their numbers travel with the codes.
+    part = made.select("row", F.inline("part"))
+    ends = (part.select("number", F.explode("codes").alias("code"))
+            .join(logs.where(~often).select(F.col("key").alias("code"), "log"), "code").groupBy("number").agg(F.sum("log").alias("end")))
+    part = part.drop("codes").join(ends, "number").select("row", "key", (F.col("spelled") + F.col("end")).cast("float").alias("spelled"))
+    rest = made.select("row", F.inline("rest")).unionByName(part)
     rare = (rest.join(words, "key", "left").groupBy("row")
             .agg(F.sum(log).alias("more"), F.count("n").alias("found"), F.sum(half).alias("scored")))
     none = F.lit(0.0)
