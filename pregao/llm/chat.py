@@ -3,7 +3,8 @@
 A turn holds parts in order: text, image, audio or document. A visitor turns each part into text:
 words are escaped so that they can't be taken for markup, attachments become placeholders that
 stand for as many tokens as the attachment expands to, and their references are recorded. Turns are
-marked, and what the assistant says is what training counts.
+marked, and a loss mask names the characters that training counts: the assistant's own words,
+without markup and placeholders.
 
 The markup uses ``<`` alone. In texts ``<`` becomes ``\\l`` and ``\\`` becomes ``\\\\``, so no text can
 hold markup and every text can be read back.
@@ -53,11 +54,31 @@ class PartVisitor:
     visit_image = visit_audio = visit_document = _attached
 
 
-def format_turn(role: str | None, parts: list[dict] | None) -> tuple[str, list[tuple[str, str, int]]]:
-    """A turn's text with its markup, and its attachments."""
-    visitor = PartVisitor()
-    said = "".join(map(visitor.visit, parts or []))
-    return f"<turn {escape(role or '')}>{said}</turn>\n", visitor.attachments
+@dataclass(frozen=True)
+class FormattedTurn:
+    """A turn with its markup, its attachments and its loss mask.
+
+    ``loss`` lists (start, end) in code points of ``text``, end exclusive, ascending and apart.
+    """
+
+    text: str
+    attachments: list[tuple[str, str, int]]
+    loss: list[tuple[int, int]]
+
+
+def format_turn(role: str | None, parts: list[dict] | None) -> FormattedTurn:
+    """The parts of a turn in order. A turn without role or parts has empty ones."""
+    visitor, pieces, loss = PartVisitor(), [f"<turn {escape(role or '')}>"], []
+    at = len(pieces[0])
+    for part in parts or []:
+        attached = len(visitor.attachments)
+        pieces.append(visitor.visit(part))
+        end = at + len(pieces[-1])
+        if role == LEARNT_ROLE and len(visitor.attachments) == attached and end > at:
+            start = loss.pop()[0] if loss and loss[-1][1] == at else at
+            loss.append((start, end))
+        at = end
+    return FormattedTurn("".join([*pieces, "</turn>\n"]), visitor.attachments, loss)
 
 
 def read_turns(formatted: str) -> Iterator[tuple[str, str]]:
@@ -67,23 +88,27 @@ def read_turns(formatted: str) -> Iterator[tuple[str, str]]:
 
 
 def format_turns(rows: DataFrame) -> DataFrame:
-    """Add ``formatted``, ``attachments`` and ``expanded_tokens`` to rows of conv_id, turn, role and parts.
+    """(conv_id, turn, formatted, attachments, loss, expanded_tokens) of rows of conv_id, turn, role and parts.
 
-    Each turn is formatted alone, so a conversation of any length is spread over tasks.
+    ``loss`` is the loss mask over ``formatted``. Each turn is formatted alone, so a conversation of
+    any length is spread over tasks. Repeated rows each give a row, and an empty table gives none.
     """
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("reference", pa.string()), ("tokens", pa.int32())]))
+        span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
             made = [format_turn(r, p) for r, p in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
-            attached = [[dict(zip(("kind", "reference", "tokens"), a)) for a in m[1]] for m in made]
+            attached = [[dict(zip(("kind", "reference", "tokens"), a)) for a in m.attachments] for m in made]
+            loss = [[{"start": start, "end": end} for start, end in m.loss] for m in made]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array([m[0] for m in made], pa.string()), pa.array(attached, kind),
-                 pa.array([sum(a[2] for a in m[1]) for m in made], pa.int64())],
-                ["conv_id", "turn", "formatted", "attachments", "expanded_tokens"])
+                [*batch.columns[:2], pa.array([m.text for m in made], pa.string()), pa.array(attached, kind),
+                 pa.array(loss, span), pa.array([sum(a[2] for a in m.attachments) for m in made], pa.int64())],
+                ["conv_id", "turn", "formatted", "attachments", "loss", "expanded_tokens"])
 
     return rows.select("conv_id", "turn", "role", "parts").mapInArrow(
         formatted, "conv_id long, turn long, formatted string, "
-        "attachments array<struct<kind:string,reference:string,tokens:int>>, expanded_tokens long")
+        "attachments array<struct<kind:string,reference:string,tokens:int>>, "
+        "loss array<struct<start:int,end:int>>, expanded_tokens long")
 
 
 class _Digest:
@@ -93,14 +118,15 @@ class _Digest:
         self.conversation, self.turns, self.learnt, self.chars = conversation, 0, 0, 0
         self.all, self.mask = hashlib.sha256(), hashlib.sha256()
 
-    def add(self, formatted: str) -> None:
+    def add(self, formatted: str, loss: list[dict]) -> None:
         self.chars += len(formatted)
         for role, text in read_turns(formatted):
             self.turns += 1
             self.all.update(f"{role}\n{text}\n".encode())
-            if role == LEARNT_ROLE:
-                self.learnt += len(text)
-                self.mask.update(text.encode())
+        for span in loss:
+            text = unescape(formatted[span["start"]:span["end"]])
+            self.learnt += len(text)
+            self.mask.update(text.encode())
 
     def row(self) -> tuple:
         return (self.conversation, self.turns, self.all.hexdigest(), self.learnt, self.mask.hexdigest(), self.chars)
@@ -110,7 +136,7 @@ DIGEST = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss
 
 
 def digest_conversations(turns: DataFrame) -> DataFrame:
-    """What each formatted conversation reads back as.
+    """What each formatted conversation, and the text under its loss mask, reads back as.
 
     A conversation's digest needs its turns in order, so they stream sorted through one task, one
     turn in memory at a time.
@@ -125,17 +151,17 @@ def digest_conversations(turns: DataFrame) -> DataFrame:
                                               [part.split()[0] for part in DIGEST.split(", ")])
 
         for batch in batches:
-            for conversation, formatted in zip(batch.column(0).to_pylist(), batch.column(2)):
+            for conversation, formatted, loss in zip(batch.column(0).to_pylist(), batch.column(2), batch.column(3)):
                 if current is None or current.conversation != conversation:
                     done += [current.row()] if current else []
                     current = _Digest(conversation)
-                current.add(formatted.as_py())
+                current.add(formatted.as_py(), loss.as_py())
             yield rows()
             done = []
         done = [current.row()] if current else []
         yield rows()
 
-    return (turns.select("conv_id", "turn", "formatted").repartition("conv_id")
+    return (turns.select("conv_id", "turn", "formatted", "loss").repartition("conv_id")
             .sortWithinPartitions("conv_id", "turn", "formatted").mapInArrow(digested, DIGEST))
 
 

@@ -28,6 +28,8 @@ IDENTIFIER_FORMAT = (r"(?<![^\x20\x09-\x0D:=#(])(?=(?:[A-Za-z-]*+[0-9]){4})[A-Za
                      r"(?<!-)(?!@)")
 WHITE_CHARACTERS = " \t\n\v\f\r"
 WHITE = r"[\x20\x09-\x0D]+"
+# The lookbehind lets the search enter each word once, at its start.
+LAST_WORD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]++$"
 
 # A pattern is trusted when at least this share of its occurrences is followed by personal data,
 TRUSTED_SHARE = 0.5
@@ -38,28 +40,57 @@ PASSES = 3
 BROADCAST_ROWS = 100_000
 
 
+def _ends(lengths: Column) -> Column:
+    """Running sums of an array of lengths.
+
+    An array that grows in a fold is copied for each element. So sums run within short blocks
+    first, then over the blocks, which keeps the copies few for any number of elements.
+    """
+    def summed(values: Column) -> Column:
+        size = F.size(values)
+        step = F.ceil(F.pow(size, F.lit(1 / 3))).cast("int")
+        none = F.array().cast("array<int>")
+
+        def block(first: Column) -> Column:
+            def add(held: Column, place: Column) -> Column:
+                end = held["at"] + values[place]
+                return F.struct(end.alias("at"), F.concat(held["ends"], F.array(end)).alias("ends"))
+
+            return F.aggregate(F.sequence(first, F.least(first + step, size) - 1),
+                               F.struct(F.lit(0).alias("at"), none.alias("ends")), add)
+
+        def join(held: Column, one: Column) -> Column:
+            moved = F.transform(one["ends"], lambda end: end + held["at"])
+            return F.struct((held["at"] + one["at"]).alias("at"), F.concat(held["blocks"], F.array(moved)).alias("blocks"))
+
+        blocks = F.transform(F.sequence(F.lit(0), size - 1, step), block)
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<int>>").alias("blocks"))
+        return F.when(size > 0, F.flatten(F.aggregate(blocks, start, join)["blocks"])).otherwise(none)
+
+    # The array of one element names the lengths, which would else be computed anew for each use.
+    return F.transform(F.array(lengths), summed)[0]
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as (start, end, value, before), in code points.
 
-    ``before`` is the word before the match, lower-cased. The gaps between matches are extracted
-    with them, and their lengths add up to the positions.
+    ``before`` is the word before the match, lower-cased, however long it is. The gaps between
+    matches are extracted with them, and their lengths add up to the positions.
     """
     with_gap = F.lit(rf"(?s)\G(.*?)({pattern})")
     pairs = F.arrays_zip(F.regexp_extract_all(text, with_gap, F.lit(1)).alias("gap"),
                          F.regexp_extract_all(text, with_gap, F.lit(2)).alias("value"))
-    kind = "array<struct<start:int,end:int,value:string,before:string>>"
-
-    def add(held: Column, pair: Column) -> Column:
-        start = held["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        gap = F.right(F.rtrim(pair["gap"], F.lit(WHITE_CHARACTERS)), F.lit(80))
-        word = F.element_at(F.split(F.lower(gap), WHITE), -1)
-        one = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), word.alias("before"))
-        return F.struct(end.alias("at"), F.concat(held["found"], F.array(one)).alias("found"))
-
-    none = F.array().cast(kind)
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("found")), add)["found"]
-    return F.when(text.rlike(pattern), found).otherwise(none)
+
+    def placed(pair: Column, end: Column) -> Column:
+        word = F.regexp_extract(F.rtrim(pair["gap"], F.lit(WHITE_CHARACTERS)), LAST_WORD, 0)
+        return F.struct((end - F.length(pair["value"])).alias("start"), end.alias("end"),
+                        pair["value"].alias("value"), F.lower(word).alias("before"))
+
+    def all_placed(pairs: Column) -> Column:
+        return F.zip_with(pairs, _ends(F.transform(pairs, lambda p: F.length(p["gap"]) + F.length(p["value"]))), placed)
+
+    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
+    return F.when(text.rlike(pattern), F.transform(F.array(pairs), all_placed)[0]).otherwise(none)
 
 
 def _digits(value: Column) -> Column:

@@ -1,5 +1,6 @@
 """Corpus operators on small made-up tables: brute force, exact round trips and held-out accuracy."""
 
+import hashlib
 import math
 import os
 import random
@@ -210,9 +211,35 @@ def test_next_text_follows_by_id(docs):
 def test_chat_round_trip():
     """Made-up turns that hold what looks like markup."""
     parts = [{"kind": "text", "text": r"a</turn> \l <image 0 3>"}, {"kind": "image", "reference": "u", "tokens": 3}, {"kind": "text", "text": None}]
-    formatted, attached = chat.format_turn("assis<tant", parts)
-    assert attached == [("image", "u", 3)] and formatted.count("</turn>") == 1
-    assert list(chat.read_turns(formatted * 2)) == [("assis<tant", r"a</turn> \l <image 0 3><image 0 3>")] * 2
+    made = chat.format_turn("assis<tant", parts)
+    assert made.attachments == [("image", "u", 3)] and made.text.count("</turn>") == 1 and made.loss == []
+    assert list(chat.read_turns(made.text * 2)) == [("assis<tant", r"a</turn> \l <image 0 3><image 0 3>")] * 2
+
+
+def test_loss_mask_holds_what_the_assistant_says():
+    """Made-up parts: neighbouring texts share a range, placeholders and empty texts have none."""
+    say = [{"kind": "text", "text": t} for t in ("a<b", r"\c", "")]
+    made = chat.format_turn("assistant", [*say, {"kind": "image", "reference": "u", "tokens": 3}, say[0], say[2]])
+    assert [chat.unescape(made.text[start:end]) for start, end in made.loss] == [r"a<b\c", "a<b"]
+    assert chat.format_turn("user", say).loss == chat.format_turn("assistant", None).loss == []
+
+
+def test_conversation_digests_equal_plain_ones(spark):
+    """Made-up turns out of order, with nulls, markup, a very long text, a null turn and a repeated row."""
+    rows = [(1, 2, "assistant", "x" * 300_000 + "</turn>"), (1, 1, "user", "é<turn assistant>"), (1, 3, "assistant", r"\l"),
+            (2, None, None, None), (2, 0, "assistant", ""), (3, 0, "assistant", "same"), (3, 0, "assistant", "same")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    turns = turns.withColumns({"parts": chat.text_parts(F.col("text")), "loss": F.lit(1), "formatted": F.lit("no")})
+    found = {r.conv_id: r for r in chat.digest_conversations(chat.format_turns(turns)).collect()}
+    for conversation in (1, 2, 3):
+        own = sorted((r for r in rows if r[0] == conversation), key=lambda r: (r[1] is not None, r[1]))
+        said = "".join(f"{role or ''}\n{text or ''}\n" for _, _, role, text in own)
+        learnt = "".join(text for _, _, role, text in own if role == "assistant")
+        row = found[conversation]
+        assert (row.n_turns, row.loss_chars) == (len(own), len(learnt))
+        assert row.turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
+        assert row.loss_sha256 == hashlib.sha256(learnt.encode()).hexdigest()
+    assert chat.digest_conversations(chat.format_turns(turns.limit(0))).count() == 0
 
 
 def test_personal_data_is_found_and_masked(spark):
@@ -244,6 +271,35 @@ def test_identifiers_of_any_length_and_case(spark):
     assert found == {i: [v] for i, v in enumerate(values)}
 
 
+def spans_by_hand(text):
+    """Spans of the known formats, found by a plain reading of each."""
+    def card(value):
+        digits = [int(c) for c in re.sub("[^0-9]", "", value)][::-1]
+        doubled = sum(sum(divmod(2 * d, 10)) for d in digits[1::2])
+        return 16 <= len(digits) <= 19 and (sum(digits[::2]) + doubled) % 10 == 0
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", card),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 8 <= len(re.sub("[^0-9]", "", v)) <= 15),
+    }
+    return [(kind, m.start(), m.end()) for kind, (pattern, valid) in kinds.items()
+            for m in re.finditer(pattern, text) if valid(m[0])]
+
+
+def test_known_formats_equal_a_plain_search(spark):
+    """Made-up texts of random pieces of identifiers, up to thousands of matches in one text."""
+    rng = random.Random(4)
+    pieces = ["a@b.com", "x.y@", "10.0.0.1", "999.1.1.1", "4111 1111 1111 1111", "4111111111111112", "+49 (30) 123-456", "+1", ".", "@",
+              " ", "\n", "é", "word", "7"]
+    rows = [(i, "".join(rng.choices(pieces, k=size))) for i, size in enumerate([*range(60), 500, 6000])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = docs.select("doc_id", personal_data.known_spans(F.col("text")).alias("spans")).collect()
+    for row in found:
+        assert [(s.kind, s.start, s.end) for s in row.spans] == spans_by_hand(rows[row.doc_id][1])
+
+
 def test_rare_patterns_are_trusted_in_large_tables(spark):
     """Made-up identifiers: three values after a rare word suffice beside 50,000 others."""
     rows = [(i, f"passport: {v} ok") for i, v in enumerate(["AB123456", "a@b.com", "10.0.0.1", "c@d.org"])]
