@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pregao.llm.common import cut, table
@@ -22,8 +22,12 @@ SAMPLE = 8_000
 VECTORS_IN_PARTITION, MOST_PARTITIONS = 1_000, 256
 GRAPH_NEIGHBOURS, HIDDEN, EPOCHS, BATCH, RATE = 10, 128, 12, 256, 0.003
 WANTED_RECALL = 0.97
-# About as many vectors of one partition, and as many queries sent to it, meet in one task.
-BLOCK = 4_096
+# A task searches a shelf of neighbouring partitions and returns the best of all of them together.
+PARTITIONS_ON_SHELF = 64
+# About as many vectors of one shelf, and as many queries sent to it, meet in one task.
+VECTOR_BLOCK, QUERY_BLOCK = 65_536, 4_096
+# A task merges its partial results when it holds more than this.
+HELD_RESULTS = 1 << 20
 
 
 def _products(a: np.ndarray, b: np.ndarray, k: int) -> np.ndarray:
@@ -146,30 +150,57 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def deal(homes: DataFrame, routes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Vectors and queries, both (part, block, query_block, id, vector), so that each pair of one part meets once.
+    """Vectors and queries by (shelf, block, query_block), so that each pair of one shelf meets once.
 
     ``homes`` has id, vector and part, ``routes`` id, vector and the array parts. Both sides of a
-    part are dealt into blocks of bounded size by a hash of the id.
+    shelf are dealt into blocks of bounded size by a hash of the id.
     """
-    asked = routes.select("id", "vector", F.explode("parts").alias("part"))
-    blocks = (homes.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("blocks"))
-              .join(asked.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("query_blocks")), "part"))
+    def shelf(part: Column) -> Column:
+        return F.floor(part / PARTITIONS_ON_SHELF)
 
-    def dealt(rows: DataFrame, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
+    homes = homes.withColumn("shelf", shelf(F.col("part")))
+    routes = routes.withColumn("shelf", F.explode(F.array_distinct(F.transform("parts", shelf))))
+    blocks = (homes.groupBy("shelf").agg(F.ceil(F.count("*") / VECTOR_BLOCK).cast("long").alias("blocks"))
+              .join(routes.groupBy("shelf").agg(F.ceil(F.count("*") / QUERY_BLOCK).cast("long").alias("query_blocks")), "shelf"))
+
+    def dealt(rows: DataFrame, parts: str, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_blocks) - 1))
-        return (rows.join(F.broadcast(blocks), "part").withColumn(own, F.pmod(F.xxhash64("id"), own_blocks))
-                .withColumn(other, every).select("part", "block", "query_block", "id", "vector"))
+        return (rows.join(F.broadcast(blocks), "shelf").withColumn(own, F.pmod(F.xxhash64("id"), own_blocks))
+                .withColumn(other, every).select("shelf", "block", "query_block", "id", "vector", parts))
+
+    return (dealt(homes, "part", "block", "blocks", "query_block", "query_blocks"),
+            dealt(routes, "parts", "query_block", "query_blocks", "block", "blocks"))
+
+
+def _best(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """Of (query, id, score) the ``k`` of each query with the largest scores, ties to smaller ids."""
+    query, ids, score = (np.concatenate(c) for c in zip(*found))
+    order = np.lexsort((ids, -score, query))
+    query = query[order]
+    kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[kept], ids[order][kept], score[order][kept]
+
 
-    return (dealt(homes, "block", "blocks", "query_block", "query_blocks"),
-            dealt(asked, "query_block", "query_blocks", "block", "blocks"))
+def _search(ids: np.ndarray, x: np.ndarray, own: np.ndarray, q: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """(query, id, score) of the ``k`` best of the vectors ``x`` for each query; ``ids`` ascend."""
+    # Equal vectors get their product from one row, so rounding can't part them.
+    same, back = np.unique(x, axis=0, return_inverse=True)
+    step = max(1, min(256, (1 << 22) // len(x)))
+    for i in range(0, len(q), step):
+        score = (q[i:i + step] @ same.T)[:, back.ravel()]
+        score[own[i:i + step, None] == ids] = -np.inf
+        top = np.argsort(-score, axis=1, kind="stable")[:, :k]
+        exact = np.einsum("qkd,qd->qk", x[top], q[i:i + step])
+        real = np.take_along_axis(score, top, axis=1) > -np.inf
+        yield np.broadcast_to(own[i:i + step, None], top.shape)[real], ids[top][real], exact[real]
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` vectors found with the largest inner product to each query.
 
     Both frames have id and vector. A query's own id is no candidate, and ties go to the smaller
-    id. Partitions are searched in blocks, so one that holds most vectors or is sent most queries is
-    spread over tasks.
+    id. Shelves of partitions are searched in blocks, so one that holds most vectors or is sent most
+    queries is spread over tasks. An empty table gives no rows.
     """
     vectors = cut(vectors)
     rows = vectors.count()
@@ -191,24 +222,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     held, asked = deal(homes, cut(queries.mapInArrow(routed(probes), kind)))
 
     def searched(have: pa.Table, ask: pa.Table) -> pa.Table:
-        found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(have) and len(ask):
-            have = have.sort_by("id")
-            ids, x, own = have["id"].to_numpy(), _matrix(have["vector"]), ask["id"].to_numpy()
-            q = _matrix(ask["vector"])
-            same, back = np.unique(x, axis=0, return_inverse=True)
-            parts = []
-            for i in range(0, len(q), 256):
-                score = (q[i:i + 256] @ same.T)[:, back.ravel()]
-                score[own[i:i + 256, None] == ids] = -np.inf
-                top = np.argsort(-score, axis=1, kind="stable")[:, :k]
-                exact = np.einsum("qkd,qd->qk", x[top], q[i:i + 256])
-                real = np.take_along_axis(score, top, axis=1) > -np.inf
-                parts.append((np.broadcast_to(own[i:i + 256, None], top.shape)[real], ids[top][real], exact[real]))
-            found = [np.concatenate(c) for c in zip(*parts)]
-        return pa.table({"query_id": found[0], "vec_id": found[1], "score": found[2]})
-
-    group = ("part", "block", "query_block")
+            have = have.sort_by([("part", "ascending"), ("id", "ascending")])
+            ids, x, part = have["id"].to_numpy(), _matrix(have["vector"]), have["part"].to_numpy()
+            own, q, sent = ask["id"].to_numpy(), _matrix(ask["vector"]), ask["parts"].combine_chunks()
+            goes, row = sent.flatten().to_numpy(), np.repeat(np.arange(len(q)), sent.value_lengths().to_numpy())
+            for one in np.unique(part):
+                here, asks = slice(*np.searchsorted(part, [one, one + 1])), row[goes == one]
+                for some in _search(ids[here], x[here], own[asks], q[asks], k):
+                    found.append(some)
+                    if sum(len(f[0]) for f in found[1:]) > HELD_RESULTS:
+                        found = [_best(found, k)]
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), _best(found, k))))
+
+    group = ("shelf", "block", "query_block")
     found = (held.groupBy(*group).cogroup(asked.groupBy(*group))
              .applyInArrow(searched, "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

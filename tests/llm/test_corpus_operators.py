@@ -354,10 +354,11 @@ def test_neighbour_search_bounds_vectors_and_queries_of_a_task(spark, monkeypatc
     rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((600, 8)))]
     vectors = spark.createDataFrame(rows, "id long, vector array<double>").cache()
     whole = neighbours.nearest(vectors, vectors, 5).collect()
-    monkeypatch.setattr(neighbours, "BLOCK", 100)
+    for limit in ("VECTOR_BLOCK", "QUERY_BLOCK", "HELD_RESULTS"):
+        monkeypatch.setattr(neighbours, limit, 100)
     assert sorted(neighbours.nearest(vectors, vectors, 5).collect()) == sorted(whole) and len(whole) == 3000
     for side in neighbours.deal(vectors.withColumn("part", F.lit(0).cast("long")), vectors.withColumn("parts", F.array(F.lit(0).cast("long")))):
-        sizes = [r["count"] for r in side.groupBy("part", "block", "query_block").count().collect()]
+        sizes = [r["count"] for r in side.groupBy("shelf", "block", "query_block").count().collect()]
         assert len(sizes) == 36 and max(sizes) < 200
 
 
