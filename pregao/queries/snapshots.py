@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pregao.operators import membership as M
 from pregao.operators import snapshots as S
+from pregao.operators.faults import delivery_fault_model as fault_model
 from pregao.operators.revisions import daily_series_revisions as revisions
 from pregao.operators.sizing import broadcast_if_small
 from pregao.session import source_lake_dir
@@ -135,3 +136,8 @@ def next_membership_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_series_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """How late and corrected deliveries changed each figure of the daily series since it came out."""
     return revisions(_history(spark, source_dir), _landing(spark, source_dir))
+
+
+def delivery_fault_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landing delivery with the learned chance that it is faulty and will be corrected."""
+    return fault_model(_history(spark, source_dir), _landing(spark, source_dir))
