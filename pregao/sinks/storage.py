@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pregao.sinks.small_files import holds_other_files, mounted_folder, write_small_partitions
+
 
 def write_partitioned(df: DataFrame, path: str, keys: list[str], mode: str = "overwrite",
                       rebalance: bool = True, small: bool = False) -> None:
@@ -21,8 +23,15 @@ def write_partitioned(df: DataFrame, path: str, keys: list[str], mode: str = "ov
     written, so readers of the table never see a marker file.
 
     ``small`` says that there are many partitions and none is large, such as one per delivered file.
-    Opening files then takes longest, so they are dealt to all tasks instead of a few.
+    Creating files then takes longest, so they are dealt to all tasks instead of a few, and tasks that
+    reach ``path`` as a mounted folder create them without Spark's writer. A table that Spark's writer
+    began is continued by it.
     """
+    if small and mode == "overwrite":
+        folder = mounted_folder(df.sparkSession, path)
+        if folder and not holds_other_files(folder):
+            write_small_partitions(df, folder, keys)
+            return
     if small:
         df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
     elif rebalance and keys:
