@@ -35,6 +35,14 @@ def test_a_delivery_is_one_file_and_a_rerun_replaces_it(spark, scratch_dir):
     assert sorted(map(str, stored.collect())) == sorted(map(str, expected.collect()))
 
 
+def test_partition_values_with_special_characters_are_read_back(spark, scratch_dir):
+    names = ["a b (1).csv", "50%=x/y:z.csv", "ação's {1} [2]^#?.csv", 'q"*\\.csv', None]
+    df = spark.createDataFrame([(i, name) for i, name in enumerate(names)], "n long, name string")
+    write_partitioned(df, scratch_dir + "/t", ["name"], small=True)
+    assert len(files_below(scratch_dir + "/t")) == len(names)
+    assert [r.name for r in read_partitioned(spark, scratch_dir + "/t", df.schema).orderBy("n").collect()] == names
+
+
 def test_a_table_begun_by_sparks_writer_keeps_one_copy_of_each_partition(spark, scratch_dir):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "n long, name string")
     write_partitioned(df, scratch_dir + "/t", ["name"])
