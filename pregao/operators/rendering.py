@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pregao.sinks.small_files import mounted_folder, write_line_files
+
 HEADER_LINE = "Código;Ação;Tipo;Qtde. Teórica;Part. (%);"
 
 
@@ -29,7 +31,8 @@ def render_snapshot_reports(snapshots: DataFrame, folder: str) -> DataFrame:
     parsing turns back into the same label. Characters that Latin-1 lacks become '?'.
 
     Tasks write the files from sorted lines, so no report is gathered into one value. Each lies in
-    a folder of its report's name, within a new folder per call. Returns (file_id, path, file_name,
+    a folder of its report's name, within a folder of its date, within a new folder per call, so that
+    Spark lists a date per task and not a report. Returns (file_id, path, file_name,
     modified_at, length, content).
     """
     spark = snapshots.sparkSession
@@ -39,7 +42,7 @@ def render_snapshot_reports(snapshots: DataFrame, folder: str) -> DataFrame:
                           F.coalesce(F.replace(F.col("tipo"), F.lit("_"), F.lit(" ")), F.lit("")),
                           F.coalesce(_grouped_integer("qtd_teorica"), F.lit("")),
                           F.coalesce(_decimal_comma("participacao"), F.lit("")), F.lit(""))
-    holdings = snapshots.select(name.alias("file_name"), F.lit(2).alias("place"), "codigo", holding.alias("line"))
+    holdings = snapshots.select("data", name.alias("file_name"), F.lit(2).alias("place"), "codigo", holding.alias("line"))
     title = F.concat(F.col("indice"), F.lit(" - Composição prévia em "), F.date_format(day, "dd/MM/yy"))
     total = F.concat(F.lit("Soma;;;"), F.coalesce(_grouped_integer("quantity"), F.lit("")), F.lit(";"),
                      F.coalesce(_decimal_comma("weight"), F.lit("")), F.lit(";"))
@@ -47,14 +50,19 @@ def render_snapshot_reports(snapshots: DataFrame, folder: str) -> DataFrame:
         (0, title), (1, F.lit(HEADER_LINE)), (3, total), (4, F.lit("Fator;;;;;")))])
     frame = (snapshots.groupBy("indice", "data")
              .agg(F.sum("qtd_teorica").alias("quantity"), F.sum("participacao").alias("weight"))
-             .select(name.alias("file_name"), F.explode(around).alias("l"))
-             .select("file_name", "l.place", F.lit(None).cast("string").alias("codigo"), "l.line"))
+             .select("data", name.alias("file_name"), F.explode(around).alias("l"))
+             .select("data", "file_name", "l.place", F.lit(None).cast("string").alias("codigo"), "l.line"))
     target = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
-    # One text column: a separator that no line holds keeps the writer from quoting.
-    (holdings.unionByName(frame).repartition("file_name")
-     .sortWithinPartitions("file_name", "place", "codigo", "line").select("file_name", "line")
-     .write.partitionBy("file_name").option("encoding", "ISO-8859-1").option("sep", "\u0001").option("quote", "")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(target))
+    lines = holdings.unionByName(frame)
+    mounted = mounted_folder(spark, target)
+    if mounted:
+        write_line_files(lines, mounted, ["data", "file_name"], "line", ["place", "codigo"])
+    else:
+        # One text column: a separator that no line holds keeps the writer from quoting.
+        (lines.repartition("data", "file_name")
+         .sortWithinPartitions("data", "file_name", "place", "codigo", "line").select("data", "file_name", "line")
+         .write.partitionBy("data", "file_name").option("encoding", "ISO-8859-1").option("sep", "\u0001").option("quote", "")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(target))
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(target)
     return files.select(F.xxhash64("path").alias("file_id"), "path", F.col("file_name").cast("string").alias("file_name"),
                         F.col("modificationTime").alias("modified_at"), "length", "content")

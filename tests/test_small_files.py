@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 from pregao import schemas
+from pregao.operators.rendering import render_snapshot_reports
 from pregao.plans import ingest
 from pregao.sinks import read_partitioned, write_partitioned
 
@@ -48,3 +49,11 @@ def test_a_table_begun_by_sparks_writer_keeps_one_copy_of_each_partition(spark,
     write_partitioned(df, scratch_dir + "/t", ["name"])
     write_partitioned(df.where("n = 1"), scratch_dir + "/t", ["name"], small=True)
     assert sorted(r.n for r in read_partitioned(spark, scratch_dir + "/t", df.schema).collect()) == [1, 2]
+
+
+def test_rendered_reports_lie_in_a_folder_per_date(spark, scratch_dir):
+    rows = [("A", "ON", 1, None, f"2031-02-0{day}", "T3", index) for index in "IJKLM" for day in (3, 4)]
+    files = render_snapshot_reports(spark.createDataFrame(rows, schemas.REFINED), scratch_dir).collect()
+    [call] = os.listdir(scratch_dir)
+    assert len(files) == 10 and len(files_below(scratch_dir)) == 10
+    assert len(os.listdir(f"{scratch_dir}/{call}")) == 2
