@@ -27,7 +27,8 @@ def rebuild_from_reports(spark: SparkSession, files: DataFrame, landing: DataFra
     landing batch. Returns the daily quantity-change series of the written silver layer.
     """
     I.ingest_reports(files, ingest_targets)
-    from_files = I.read_landing(spark, ingest_targets.landing).withColumn("_fonte", F.lit(FROM_FILE))
+    # Several steps of the refresh read the deliveries, and opening their many small files takes longest.
+    from_files = written_once(I.read_landing(spark, ingest_targets.landing)).withColumn("_fonte", F.lit(FROM_FILE))
     deliveries = from_files.unionByName(landing.withColumn("_fonte", F.lit(FROM_LANDING)))
     refresh_layers(spark, history, deliveries, tables, source="_fonte")
     silver = read_layer(spark, tables.silver_path, schemas.SILVER)

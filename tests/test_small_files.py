@@ -5,7 +5,8 @@ import os
 
 from pregao import schemas
 from pregao.operators.rendering import render_snapshot_reports
-from pregao.plans import ingest
+from pregao.plans import ingest, rebuild
+from pregao.plans.layers import LayerTables
 from pregao.sinks import read_partitioned, write_partitioned
 
 T0 = dt.datetime(2031, 6, 2, 10)
@@ -57,3 +58,14 @@ def test_rendered_reports_lie_in_a_folder_per_date(spark, scratch_dir):
     [call] = os.listdir(scratch_dir)
     assert len(files) == 10 and len(files_below(scratch_dir)) == 10
     assert len(os.listdir(f"{scratch_dir}/{call}")) == 2
+
+
+def test_a_rebuild_opens_the_small_delivery_files_once(spark, scratch_dir, monkeypatch):
+    # A made-up report of one holding.
+    content = bytearray("t\nCódigo;Ação;Tipo;Qtde. Teórica;Part. (%);\nAAA3;A;ON;1;100,0;\nSoma;\nFator;\n".encode("latin-1"))
+    files = spark.createDataFrame([(1, "/in/I_Dia_02-06-31.csv", "I_02-06-31.csv", T0, len(content), content)], schemas.TABLES["report_files"])
+    refreshed = []
+    monkeypatch.setattr(rebuild, "refresh_layers", lambda spark, history, landing, tables, **_: refreshed.append(landing))
+    rebuild.rebuild_from_reports(spark, files, landing(spark, [2], "B"), spark.createDataFrame([], schemas.REFINED),
+                                 ingest.IngestTargets.under(scratch_dir + "/i"), LayerTables(scratch_dir + "/t", "unused"))
+    assert refreshed[0].count() == 2 and refreshed[0].inputFiles() == []
