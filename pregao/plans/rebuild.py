@@ -72,7 +72,7 @@ def reprocess_dates(spark: SparkSession, files: DataFrame, dates: list[str], lan
     """
     chosen = files.join(scan_reports_for_dates(files, dates).select("file_id"), "file_id", "left_semi")
     I.ingest_reports(chosen, ingest_targets)
-    stored = I.read_landing(spark, ingest_targets.landing)
+    stored = written_once(I.read_landing(spark, ingest_targets.landing))
     picked = stored.join(chosen.select(F.col("file_id").alias("lote_id")), "lote_id", "left_semi")
     deliveries = (stored.withColumn("_fonte", F.lit(FROM_FILE))
                   .unionByName(landing.withColumn("_fonte", F.lit(FROM_LANDING))))
