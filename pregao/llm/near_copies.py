@@ -8,8 +8,10 @@ several frequent n-grams, so many that a linked document must agree in one of th
 meet under an index entry are compared by a parity sketch that never overestimates the difference,
 and the rest are verified on the whole sets.
 
-Members of one group need not all be compared: links are verified nearest first, and in later
-passes only pairs that still lie in different components count.
+Members of one group need not all be compared. First each document meets others under two of its
+entries only and is linked to the nearest before it, which joins most groups. Then all entries count,
+but only where their documents still lie in different components, and of entries with the same
+documents one suffices.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.llm.common import cut, mix, shingle_hashes, table, text_slices, word_hashes
+from pregao.llm.common import cut, mix, shingle_hashes, stored, table, text_slices, word_hashes
 from pregao.llm.components import connected_components
 
 SKETCH_BITS = 512
@@ -32,8 +34,9 @@ CELLS_PER_DOCUMENT, MOST_CELLS, CELLS_IN_ROW = 16, 1 << 24, 1 << 16
 MEAN_LEVEL, FREQUENT_LEVEL, LEAST_MEAN = 16, 64, 8
 # An index entry with more documents than this is compared in pairs of blocks of this size.
 BLOCK = 1000
-# Nearest partners that a document proposes under an index entry, by pass; in the last all of them.
-PROPOSALS = (1, 8, None)
+# Nearest partners that a document proposes under an index entry, by pass over all entries; in the last all of them.
+PROPOSALS = (8, None)
+ROWS_AT_ONCE = 1 << 17
 FILTER_BITS = 1 << 24
 BROADCAST_ROWS = 1_000_000
 
@@ -122,34 +125,62 @@ def _levels(docs: DataFrame, words: int) -> np.ndarray:
     return np.frombuffer(b"".join(parts), np.uint8) if parts else np.zeros(cells, np.uint8)
 
 
-def _described(docs: DataFrame, words: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """Per document its id, set size, set name and sketch, and once per task and set its index entries."""
-    shared = docs.sparkSession.sparkContext.broadcast(levels)
-
+def _described(docs: DataFrame, words: int) -> DataFrame:
+    """Per document its id, set size and set name, and once per task and set its sketch."""
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, seen = shared.value, set()
+        seen = set()
         for batch in batches:
-            ids, sizes, nodes, sketches, entries = batch.column(0), [], [], [], []
+            sizes, nodes, sketches = [], [], []
             for _, grams in _sets(batch.column(1), words):
                 node = _node(grams)
-                new = len(grams) > 0 and node not in seen
                 sizes.append(len(grams))
                 nodes.append(node)
-                if new:
+                if len(grams) and node not in seen:
                     seen.add(node)
                     sketches.append(np.packbits(np.bincount((grams >> np.uint64(40)).astype(np.int64) % SKETCH_BITS,
                                                             minlength=SKETCH_BITS) & 1).tobytes())
-                    entries.append(index_entries(grams, levels[(grams % np.uint64(len(levels))).astype(np.int64)],
-                                                 percent).view(np.int64))
                 else:
                     sketches.append(None)
-                    entries.append(None)
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sketches, pa.binary()),
-                 pa.array(entries, pa.list_(pa.int64()))], ["id", "size", "node", "sketch", "entries"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sketches, pa.binary())],
+                ["id", "size", "node", "sketch"])
+
+    return docs.select("id", "text").mapInArrow(described, "id long, size long, node long, sketch binary")
 
-    return docs.select("id", "text").mapInArrow(
-        described, "id long, size long, node long, sketch binary, entries array<long>")
+
+def _indexed(docs: DataFrame, words: int, percent: int, levels: np.ndarray) -> DataFrame:
+    """(entry, size, node) for every index entry of every set, once per task and set.
+
+    Sets are made anew for it: keeping the entries would take more room than the texts need time.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(levels)
+
+    def rows(entries: list[np.ndarray], sizes: list[int], nodes: list[int]) -> pa.RecordBatch:
+        counts = [len(e) for e in entries]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([np.zeros(0, np.uint64), *entries]).view(np.int64)),
+             pa.array(np.repeat(np.array(sizes, np.int64), counts)), pa.array(np.repeat(np.array(nodes, np.int64), counts))],
+            ["entry", "size", "node"])
+
+    def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels, seen = shared.value, set()
+        for batch in batches:
+            entries, sizes, nodes, held = [], [], [], 0
+            for _, grams in _sets(batch.column(0), words):
+                node = _node(grams)
+                if not len(grams) or node in seen:
+                    continue
+                seen.add(node)
+                entries.append(index_entries(grams, levels[(grams % np.uint64(len(levels))).astype(np.int64)], percent))
+                sizes.append(len(grams))
+                nodes.append(node)
+                held += len(entries[-1])
+                if held > ROWS_AT_ONCE:
+                    yield rows(entries, sizes, nodes)
+                    entries, sizes, nodes, held = [], [], [], 0
+            yield rows(entries, sizes, nodes)
+
+    return docs.select("text").mapInArrow(indexed, "entry long, size long, node long")
 
 
 def _meeting(percent: int):
@@ -186,17 +217,18 @@ def _meeting(percent: int):
     return met
 
 
-def _proposed(percent: int, most: int | None):
+def _proposed(percent: int, most: int | None, before: bool = False):
     """Pairs under each index entry that may be linked and lie in different components.
 
     Rows come sorted by (entry, left, right), at most two blocks of them per group. Each document
-    proposes its ``most`` nearest partners.
+    proposes its ``most`` nearest partners, with ``before`` only from those named before it: then
+    one partner each suffices to join a whole group.
     """
     def nearest(pairs: np.ndarray) -> np.ndarray:
         if most is None or not len(pairs):
             return pairs
         keep = np.zeros(len(pairs), bool)
-        for side in (0, 1):
+        for side in (1,) if before else (0, 1):
             order = np.lexsort((pairs[:, 1 - side], pairs[:, 2], pairs[:, side]))
             own = pairs[order, side]
             first = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
@@ -254,8 +286,11 @@ def _proposed(percent: int, most: int | None):
     return proposed
 
 
-def _whole_sets(docs: DataFrame, words: int, nodes: DataFrame) -> DataFrame:
-    """(node, grams) of the named sets, once per task, and of the few others that a bit table lets through."""
+def _whole_texts(docs: DataFrame, words: int, nodes: DataFrame) -> DataFrame:
+    """(node, text) of the named sets, once per task, and of the few others that a bit table lets through.
+
+    A text takes a fraction of the room of its n-grams.
+    """
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros(FILTER_BITS, bool)
         for batch in batches:
@@ -268,49 +303,65 @@ def _whole_sets(docs: DataFrame, words: int, nodes: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, seen = np.unpackbits(shared.value), set()
+        wanted, seen = shared.value, set()
         for batch in batches:
-            out, held = [], 0
-            for _, grams in _sets(batch.column(0), words):
+            rows, nodes = [], []
+            for row, grams in _sets(batch.column(0), words):
                 node = _node(grams)
-                if len(grams) and wanted[node % FILTER_BITS] and node not in seen:
+                place = node % FILTER_BITS
+                if len(grams) and wanted[place >> 3] >> (7 - (place & 7)) & 1 and node not in seen:
                     seen.add(node)
-                    out.append((node, grams.tobytes()))
-                    held += grams.nbytes
-                if held > 8 << 20:
-                    yield _rows(out)
-                    out, held = [], 0
-            yield _rows(out)
-
-    def _rows(out: list) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([o[0] for o in out], pa.int64()), pa.array([o[1] for o in out], pa.binary())],
-                                          ["node", "grams"])
+                    rows.append(row)
+                    nodes.append(node)
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), batch.column(0).take(pa.array(rows, pa.int64()))],
+                                             ["node", "text"])
 
-    return docs.select("text").mapInArrow(named, "node long, grams binary")
+    return docs.select("text").mapInArrow(named, "node long, text string")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
     def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            for (_, x), (_, y) in zip(_sets(batch.column(2), words), _sets(batch.column(3), words)):
                 both = np.sort(np.concatenate([x, y]), kind="stable")
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    # Both joins read the sets by node, so they are shuffled once; later passes need few of them.
+    # Both joins read the texts by node, so they are shuffled once; later passes need few of them.
     asked = cut(pairs.select(F.col("a").alias("asked")).union(pairs.select("b")).distinct())
     if asked.count() <= BROADCAST_ROWS // 4:
-        sets = sets.join(F.broadcast(asked), F.col("node") == F.col("asked"), "left_semi")
-    sets = sets.dropDuplicates(["node"])
-    left = pairs.join(sets, F.col("a") == F.col("node")).select("a", "b", F.col("grams").alias("x"))
-    both = left.join(sets, F.col("b") == F.col("node")).select("a", "b", "x", F.col("grams").alias("y"))
+        texts = texts.join(F.broadcast(asked), F.col("node") == F.col("asked"), "left_semi")
+    texts = texts.dropDuplicates(["node"])
+    left = pairs.join(texts, F.col("a") == F.col("node")).select("a", "b", F.col("text").alias("x"))
+    both = left.join(texts, F.col("b") == F.col("node")).select("a", "b", "x", F.col("text").alias("y"))
     return both.mapInArrow(checked, "a long, b long")
 
 
+def _under_two_entries(met: DataFrame) -> DataFrame:
+    """Every node under its least and its greatest entry, dealt into blocks where many share one."""
+    ends = met.groupBy("node").agg(F.min("entry").alias("least"), F.max("entry").alias("greatest"))
+    own = ends.select("node", F.explode(F.array_distinct(F.array("least", "greatest"))).alias("entry"))
+    blocks = own.groupBy("entry").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("n")).where("n > 1")
+    return (own.join(blocks, "entry")
+            .select("entry", "node", F.pmod(F.xxhash64("node", "entry"), "blocks").cast("int").alias("block")))
+
+
+def _under_split_entries(met: DataFrame, components: DataFrame, more_than: int) -> DataFrame:
+    """Nodes of entries with over ``more_than`` + 1 sets of different components, once for each pair of their blocks."""
+    placed = met.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    split = (placed.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.max("place").alias("others"),
+                                         F.count("*").alias("n"), F.bit_xor("node").alias("names"), F.bit_xor(F.xxhash64("node")).alias("hashes"))
+             .where((F.col("x") != F.col("y")) & (F.col("others") > more_than))
+             .dropDuplicates(["n", "names", "hashes"]).select("entry", (F.col("others") / BLOCK).cast("int").alias("last")))
+    return (placed.join(split, "entry").withColumn("block", (F.col("place") / BLOCK).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last"))))
+            .select("entry", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
+                    "node", "component", "block"))
+
+
 def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
     """Per document: id, size of its set of word n-grams, and component, the smallest id linked to it.
@@ -320,44 +371,32 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
     and empty texts have none and are linked with nothing. Repeated rows each give a row.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    described = cut(_described(docs, words, percent, _levels(docs, words)))
-    entries = described.where("entries is not null").select(F.explode("entries").alias("entry"), "size", "node")
-    met = cut(entries.repartition("entry").sortWithinPartitions("entry", "size", "node")
+    described = cut(_described(docs, words))
+    met = cut(_indexed(docs, words, percent, _levels(docs, words)).repartition("entry").sortWithinPartitions("entry", "size", "node")
               .mapInArrow(_meeting(percent), "entry long, node long, place long"))
     nodes = cut(met.select("node").distinct())
     names = described.select("id", "size", "node")
-    links = None
     if not nodes.isEmpty():
         sketches = described.where("sketch is not null").select("node", "size", "sketch").join(nodes, "node", "left_semi")
-        sketches = sketches.dropDuplicates(["node"])
-        # A pass that proposes k partners compares all of an entry with k + 1 sets; later ones leave it out.
-        busy = met.where(F.col("place") > PROPOSALS[0]).groupBy("entry").agg(F.max("place").alias("others"))
-        index = cut(met.join(sketches, "node").join(busy, "entry", "left")
-                    .select("entry", "node", "size", "sketch", (F.col("place") / BLOCK).cast("int").alias("block"),
-                            F.coalesce("others", F.lit(0)).alias("others"), F.coalesce((F.col("others") / BLOCK).cast("int"), F.lit(0)).alias("last")))
-        sets = components = tried = None
+        sketches = cut(sketches.dropDuplicates(["node"]))
+        links = components = tried = texts = None
         done = 0
-        for most in PROPOSALS:
-            rows = index.where(F.col("others") > done).drop("others") if done else index.drop("others")
-            done = most
-            rows = rows.withColumn("component", F.col("node")) if components is None else \
-                rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            if components is not None:
-                split = rows.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-                rows = rows.join(split.select("entry"), "entry", "left_semi")
-            rows = (rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last"))))
-                    .select("entry", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
-                            "node", "size", "component", "block", "sketch"))
+        for most in (1, *PROPOSALS):
+            if components is None:
+                rows = _under_two_entries(met).withColumns({"left": F.col("block"), "right": F.col("block"), "component": F.col("node")})
+            else:
+                rows = _under_split_entries(met, components, done)
+                done = most
+            rows = rows.join(sketches, "node").select("entry", "left", "right", "node", "size", "component", "block", "sketch")
             pairs = (rows.repartition("entry", "left", "right").sortWithinPartitions("entry", "left", "right")
-                     .mapInArrow(_proposed(percent, most), "a long, b long").distinct())
+                     .mapInArrow(_proposed(percent, most, components is None), "a long, b long").distinct())
             if tried is not None:  # pairs that failed before are proposed again, as they stay apart
                 pairs = pairs.join(tried, ["a", "b"], "left_anti")
             pairs = cut(pairs)
             tried = pairs if tried is None else tried.union(pairs)
-            if sets is None:  # every document with a possible partner has proposed one
-                paired = cut(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
-                sets = cut(_whole_sets(docs, words, paired))
-            found = cut(_verified(pairs, sets, percent))
+            if texts is None:
+                texts = stored(_whole_texts(docs, words, nodes))
+            found = cut(_verified(pairs, texts, words, percent))
             links = found if links is None else links.union(found)
             components = connected_components(links)
         names = names.join(components, "node", "left")

@@ -120,6 +120,23 @@ def test_near_copies_of_frequent_ngrams_meet():
                 assert len(np.intersect1d(*entries))
 
 
+def test_a_group_of_near_copies_proposes_one_pair_for_each_document():
+    """Fifty made-up sets with equal sketches, all under one index entry."""
+    n = 50
+    same = {name: pa.array([0] * n, pa.int64()) for name in ("entry", "left", "right", "block")}
+    rows = pa.RecordBatch.from_pydict(same | {"node": list(range(n)), "size": [100] * n, "component": list(range(n)),
+                                              "sketch": [bytes(near_copies.SKETCH_BITS // 8)] * n})
+    pairs = pa.Table.from_batches(near_copies._proposed(80, 1, before=True)(iter([rows])))
+    assert sorted(pairs["b"].to_pylist()) == list(range(1, n))
+
+
+def test_of_entries_with_the_same_sets_one_is_compared(spark):
+    met = [(entry, node, place) for entry in (1, 2, 3) for place, node in enumerate((10, 20, 30))] + [(4, 10, 0), (4, 20, 1), (5, 20, 0), (5, 40, 1)]
+    components = spark.createDataFrame([(10, 10), (20, 10)], "node long, component long")
+    rows = near_copies._under_split_entries(spark.createDataFrame(met, "entry long, node long, place long"), components, 0).collect()
+    assert sorted(r.node for r in rows) == [10, 20, 20, 30, 40]
+
+
 def test_toxicity_learns_words_and_word_parts():
     """Made-up insults: one word, and a family of words that begin alike."""
     rng = random.Random(4)
