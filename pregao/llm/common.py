@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pregao.session import shared_dir
 from pregao.sources.tables import table_path
 
-# Text bytes handled at once in a task; numpy temporaries take about thirty times as much.
-SLICE_BYTES = 2 << 20
+# Text bytes handled at once in a task; numpy temporaries take about thirty times as much, in every worker process.
+SLICE_BYTES = 1 << 19
 
 _MIX1, _MIX2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
