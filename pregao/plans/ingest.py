@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from pregao import schemas
 from pregao.operators import reports as R
 from pregao.operators.sizing import released_after, written_once
-from pregao.sinks import read_partitioned, write_partitioned
+from pregao.sinks import read_partitioned, replace_rows
 
 ARCHIVE_SCHEMA = T.StructType([
     T.StructField("data_carteira", T.StringType()),
@@ -35,8 +35,9 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 QUARANTINE_KEYS = ["data_carteira", "file_name", "file_id"]
 
-# Each part of a delivery has its own partition, so a write never touches what another one stored.
+# Each part of a delivery is replaced alone, so a write never changes what another one stored.
 LANDING_KEYS = ["data", "lote_id", "parte"]
+STORED_LANDING = T.StructType([*schemas.LANDING_ROWS.fields, T.StructField("parte", T.LongType())])
 
 
 @dataclass(frozen=True)
@@ -58,14 +59,14 @@ def write_archive(files: DataFrame, path: str) -> None:
     Copies are compared with the stored ones too, so an old copy that arrives late changes nothing.
     """
     stored = read_archive(files.sparkSession, path).select(*ARCHIVE_KEYS, "modified_at", "file_id")
-    write_partitioned(R.archive_selection(files, stored), path, ARCHIVE_KEYS, small=True)
+    replace_rows(R.archive_selection(files, stored), path, ARCHIVE_SCHEMA, ["data_carteira"], ARCHIVE_KEYS)
 
 
 def write_quarantine(files: DataFrame, path: str, status: DataFrame | None = None) -> None:
     """Keep rejected files, bytes and reason, by snapshot date (or 'sem-data'), file name and delivery."""
     rejected = R.rejected_reports(files, keep_content=True, status=status)
     rejected = rejected.withColumn("data_carteira", F.coalesce("data", F.lit("sem-data"))).drop("data")
-    write_partitioned(rejected, path, QUARANTINE_KEYS, small=True)
+    replace_rows(rejected, path, QUARANTINE_SCHEMA, ["data_carteira"], QUARANTINE_KEYS)
 
 
 def write_landing_batch(rows: DataFrame, path: str, part: int = 0) -> None:
@@ -74,7 +75,7 @@ def write_landing_batch(rows: DataFrame, path: str, part: int = 0) -> None:
     ``part`` tells apart the writes of a delivery that arrives in pieces, such as the
     micro-batches of a stream: each piece replaces only itself.
     """
-    write_partitioned(rows.select(*R.LANDING_COLUMNS).withColumn("parte", F.lit(part).cast("long")), path, LANDING_KEYS, small=True)
+    replace_rows(rows.withColumn("parte", F.lit(part).cast("long")), path, STORED_LANDING, ["data", "parte"], LANDING_KEYS)
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
@@ -93,7 +94,7 @@ def ingest_reports(files: DataFrame, targets: IngestTargets) -> None:
     """Archive every file, quarantine rejected ones, and write landing rows of accepted ones.
 
     Copies of a file are collapsed first and the distinct files are kept for the three
-    writes. They are validated once, for both the quarantine and the landing rows. Every write replaces exactly the partitions of the files in this batch, so the
+    writes. They are validated once, for both the quarantine and the landing rows. Every write replaces exactly what is stored of the files in this batch, so the
     job can be rerun, or resumed after a failure, without duplicating anything.
     """
     distinct = R.distinct_files(files).persist(StorageLevel.MEMORY_AND_DISK)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +45,29 @@ def write_partitioned(df: DataFrame, path: str, keys: list[str], mode: str = "ov
      .parquet(path))
 
 
+def replace_rows(df: DataFrame, path: str, schema: T.StructType, folders: list[str], keys: list[str]) -> None:
+    """Write ``df`` into a table with one file per ``folders``, replacing stored rows of the same ``keys``.
+
+    Writing the same rows again changes nothing, and rows of other keys stay, though they share the
+    file. So many small deliveries need few files. The first of ``folders`` must have few values,
+    such as dates: they are listed to read only the files that change. Empty text there is no value.
+    """
+    day = folders[0]
+    fresh = df.select(*schema.fieldNames()).withColumn(day, F.nullif(F.col(day), F.lit("")))
+    stored = read_partitioned(df.sparkSession, path, schema)
+    if not stored.isEmpty():
+        days = [r[0] for r in fresh.select(day).distinct().collect()]
+        same = F.col(day).isin([d for d in days if d is not None])
+        stored = stored.where(F.coalesce(same, F.lit(None in days)))
+        for name in folders[1:]:
+            stored = stored.join(fresh.select(F.col(name).alias("_folder")).distinct(), F.col(name).eqNullSafe(F.col("_folder")), "left_semi")
+        new = fresh.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+        matches = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+        # Written before the files it reads are replaced.
+        fresh = stored.join(new, matches, "left_anti").unionByName(fresh).checkpoint(eager=True)
+    write_partitioned(fresh, path, folders, small=True)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned Parquet table back with its declared schema and column order.
 

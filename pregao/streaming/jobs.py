@@ -206,7 +206,7 @@ def stream_snapshot_arrivals(spark: SparkSession, landing: DataFrame, history: D
                              deliveries_path: str, tables: LayerTables, checkpoint: str) -> None:
     """Refresh the layers whenever landing deliveries arrive.
 
-    Each batch's rows are kept in a deliveries table (one partition per date, delivery and batch); the layers
+    Each batch's rows are kept in a deliveries table (one file per date and batch); the layers
     are then refreshed from the stored history and every delivery kept so far, recomputing
     only the snapshots this batch changed (and the next stored dates after them).
     """

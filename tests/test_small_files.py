@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from pregao import schemas
 from pregao.operators.rendering import render_snapshot_reports
 from pregao.plans import ingest, rebuild
@@ -37,6 +39,17 @@ def test_a_delivery_is_one_file_and_a_rerun_replaces_it(spark, scratch_dir):
     assert sorted(map(str, stored.collect())) == sorted(map(str, expected.collect()))
 
 
+def test_deliveries_of_a_date_share_a_file_and_are_replaced_alone(spark, scratch_dir):
+    def one_date(lots, tickers):
+        return landing(spark, lots, tickers).withColumn("data", F.lit("2031-06-02"))
+
+    ingest.write_landing_batch(one_date(range(1, 9), "AB"), scratch_dir + "/l")
+    ingest.write_landing_batch(one_date([3], "C"), scratch_dir + "/l")
+    assert len(files_below(scratch_dir + "/l")) == 1
+    stored = sorted((r.lote_id, r.codigo) for r in ingest.read_landing(spark, scratch_dir + "/l").collect())
+    assert stored == sorted([(lot, t) for lot in range(1, 9) if lot != 3 for t in "AB"] + [(3, "C")])
+
+
 def test_partition_values_with_special_characters_are_read_back(spark, scratch_dir):
     names = ["a b (1).csv", "50%=x/y:z.csv", "ação's {1} [2]^#?.csv", 'q"*\\.csv', None]
     df = spark.createDataFrame([(i, name) for i, name in enumerate(names)], "n long, name string")
