@@ -10,8 +10,8 @@ and the rest are verified on the whole sets.
 
 Members of one group need not all be compared. First each document meets others under two of its
 entries only and is linked to the nearest before it, which joins most groups. Then all entries count,
-but only where their documents still lie in different components, and of entries with the same
-documents one suffices.
+but only where their documents still lie in different components. Copies meet under dozens of entries,
+so entries with much the same documents are merged into one family, in which a pair is compared once.
 """
 
 from __future__ import annotations
@@ -32,9 +32,9 @@ SKETCH_BITS = 512
 # keeps the table, of one byte a cell, small. A cell of level 16 holds as many n-grams as the mean.
 CELLS_PER_DOCUMENT, MOST_CELLS, CELLS_IN_ROW = 16, 1 << 24, 1 << 16
 MEAN_LEVEL, FREQUENT_LEVEL, LEAST_MEAN = 16, 64, 8
-# An index entry with more documents than this is compared in pairs of blocks of this size.
+# An index entry or family with more documents than this is compared in blocks of this size.
 BLOCK = 1000
-# Nearest partners that a document proposes under an index entry, by pass over all entries; in the last all of them.
+# Nearest partners that a document proposes in a family of index entries, by pass over them; in the last all of them.
 PROPOSALS = (8, None)
 ROWS_AT_ONCE = 1 << 17
 FILTER_BITS = 1 << 24
@@ -187,13 +187,13 @@ def _meeting(percent: int):
     """Of rows sorted by (entry, size, node), one per node of those entries where sets of similar size meet.
 
     Linked sets differ little in size, so a set that neither neighbour in the order comes near has
-    no partner there. Adds the row's place under its entry. Only one row is held back between batches.
+    no partner there. Only one row is held back between batches.
     """
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, place, near = None, 0, False
+        held, near = None, False
 
-        def rows(entry: np.ndarray, node: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(entry), pa.array(node), pa.array(at)], ["entry", "node", "place"])
+        def rows(entry: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(entry), pa.array(node)], ["entry", "node"])
 
         for batch in batches:
             entry, size, node = (batch.column(k).to_numpy() for k in range(3))
@@ -203,16 +203,13 @@ def _meeting(percent: int):
             entry, size, node = entry[new], size[new], node[new]
             if not len(entry):
                 continue
-            first = np.flatnonzero(np.r_[True, entry[1:] != entry[:-1]])
-            at = np.arange(len(entry)) - np.repeat(first, np.diff(np.r_[first, len(entry)]))
-            at[:first[1] if len(first) > 1 else len(at)] += place
             joins = (entry[1:] == entry[:-1]) & (100 * size[:-1] >= percent * size[1:])
             keep = np.r_[near, joins] | np.r_[joins, False]
-            held, place, near = (entry[-1:], size[-1:], node[-1:]), int(at[-1]), bool(keep[-1])
+            held, near = (entry[-1:], size[-1:], node[-1:]), bool(keep[-1])
             keep[-1] = False
-            yield rows(entry[keep], node[keep], at[keep])
+            yield rows(entry[keep], node[keep])
         if near:
-            yield rows(held[0], held[2], np.array([place]))
+            yield rows(held[0], held[2])
 
     return met
 
@@ -350,14 +347,32 @@ def _under_two_entries(met: DataFrame) -> DataFrame:
 
 
 def _under_split_entries(met: DataFrame, components: DataFrame, more_than: int) -> DataFrame:
-    """Nodes of entries with over ``more_than`` + 1 sets of different components, once for each pair of their blocks."""
-    placed = met.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = (placed.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.max("place").alias("others"),
-                                         F.count("*").alias("n"), F.bit_xor("node").alias("names"), F.bit_xor(F.xxhash64("node")).alias("hashes"))
-             .where((F.col("x") != F.col("y")) & (F.col("others") > more_than))
-             .dropDuplicates(["n", "names", "hashes"]).select("entry", (F.col("others") / BLOCK).cast("int").alias("last")))
-    return (placed.join(split, "entry").withColumn("block", (F.col("place") / BLOCK).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last"))))
+    """Nodes and components of entries with over ``more_than`` + 1 sets of different components, merged into families.
+
+    A family is named by the least hash among the nodes of an entry. Two entries have the same least
+    one with the probability that their nodes are the same, so copies are kept a few times instead
+    of once for each entry they share, and entries with little in common stay apart.
+    """
+    placed = met.select("entry", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    split = (placed.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"),
+                                         F.min(F.xxhash64("node")).alias("family"))
+             .where((F.col("x") != F.col("y")) & (F.col("n") > more_than + 1)).select("entry", "family"))
+    return placed.join(split, "entry").select(F.col("family").alias("entry"), "node", "component").distinct()
+
+
+def _in_block_pairs(families: DataFrame) -> DataFrame:
+    """Each node of a family once for each pair of blocks in which it is compared.
+
+    The largest component of a large family has blocks of its own, which need not be compared with one another.
+    """
+    sizes = (families.groupBy("entry", "component").count().groupBy("entry")
+             .agg(F.max_by("component", "count").alias("largest"), F.max("count").alias("most"), F.sum("count").alias("n"))
+             .select("entry", "largest", F.when(F.col("n") > BLOCK, F.ceil(F.col("most") / BLOCK)).otherwise(0).alias("own"),
+                     F.when(F.col("n") > BLOCK, F.ceil((F.col("n") - F.col("most")) / BLOCK)).otherwise(1).alias("others")))
+    dealt, within = F.xxhash64("node", "entry"), (F.col("own") > 0) & (F.col("component") == F.col("largest"))
+    return (families.join(sizes, "entry")
+            .withColumn("block", F.when(within, F.pmod(dealt, F.greatest("own", F.lit(1)))).otherwise(F.col("own") + F.pmod(dealt, "others")))
+            .withColumn("other", F.explode(F.sequence(F.when(within, F.col("own")).otherwise(0), F.col("own") + F.col("others") - 1)))
             .select("entry", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
                     "node", "component", "block"))
 
@@ -373,7 +388,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     described = cut(_described(docs, words))
     met = cut(_indexed(docs, words, percent, _levels(docs, words)).repartition("entry").sortWithinPartitions("entry", "size", "node")
-              .mapInArrow(_meeting(percent), "entry long, node long, place long"))
+              .mapInArrow(_meeting(percent), "entry long, node long"))
     nodes = cut(met.select("node").distinct())
     names = described.select("id", "size", "node")
     if not nodes.isEmpty():
@@ -385,8 +400,8 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
             if components is None:
                 rows = _under_two_entries(met).withColumns({"left": F.col("block"), "right": F.col("block"), "component": F.col("node")})
             else:
-                rows = _under_split_entries(met, components, done)
-                done = most
+                met = cut(_under_split_entries(met, components, done))
+                rows, done = _in_block_pairs(met), most
             rows = rows.join(sketches, "node").select("entry", "left", "right", "node", "size", "component", "block", "sketch")
             pairs = (rows.repartition("entry", "left", "right").sortWithinPartitions("entry", "left", "right")
                      .mapInArrow(_proposed(percent, most, components is None), "a long, b long").distinct())

@@ -137,6 +137,28 @@ def test_of_entries_with_the_same_sets_one_is_compared(spark):
     assert sorted(r.node for r in rows) == [10, 20, 20, 30, 40]
 
 
+def test_entries_with_nearly_the_same_sets_are_merged(spark):
+    """Sixty entries over 40 sets, each lacking another set, make a few families that hold all pairs."""
+    met = spark.createDataFrame([(entry, node) for entry in range(60) for node in range(40) if node != entry % 40], "entry long, node long")
+    none = spark.createDataFrame([], "node long, component long")
+    rows = near_copies._under_split_entries(met, none, 0).collect()
+    families = {f: {r.node for r in rows if r.entry == f} for f in {r.entry for r in rows}}
+    assert len(rows) <= 3 * 40 and all(any({a, b} <= f for f in families.values()) for a in range(40) for b in range(a))
+
+
+def test_blocks_of_one_component_are_not_compared(spark, monkeypatch):
+    """Every pair of sets from different components shares a pair of blocks; the largest component adds none of its own."""
+    monkeypatch.setattr(near_copies, "BLOCK", 10)
+    for linked, apart in ((200, 5), (30, 25), (4, 3)):
+        families = spark.createDataFrame([(1, n, 0 if n < linked else n) for n in range(1, linked + apart)],
+                                         "entry long, node long, component long")
+        rows = near_copies._in_block_pairs(families).collect()
+        met = {(a.node, b.node) for a in rows for b in rows if a.node < b.node and (a.left, a.right) == (b.left, b.right)
+               and (a.left == a.right or a.block != b.block)}
+        assert {(a, b) for b in range(linked, linked + apart) for a in range(1, b)} <= met
+        assert linked < 200 or len(rows) < 2 * linked
+
+
 def test_toxicity_learns_words_and_word_parts():
     """Made-up insults: one word, and a family of words that begin alike."""
     rng = random.Random(4)
