@@ -11,7 +11,7 @@ from pregao.llm.common import cut
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); a component is named by its smallest node.
 
-    Alternates two steps until nothing changes: every node links its larger neighbours, then its
+    Alternates two steps until only stars are left: every node links its larger neighbours, then its
     smaller ones, to the smallest node it knows. Both reduce to a minimum per node, which is
     combined before the shuffle, and a join; no node's neighbours meet in one place.
     """
@@ -25,12 +25,15 @@ def connected_components(links: DataFrame) -> DataFrame:
             out = out.union(least.select("a", F.col("least").alias("b")))
         return out.where("a <> b").distinct()
 
-    edges, before = links.where("a <> b").select("a", "b"), None
+    def are_stars(edges: DataFrame) -> bool:
+        """Whether every node has either one edge to a smaller node or only edges from larger ones."""
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("b", F.lit(0), F.lit(1)))
+        return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
+
+    edges = links.where("a <> b").select("a", "b")
     while True:
         edges = cut(towards_smallest(towards_smallest(edges, True), False))
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        if are_stars(edges):
             break
-        before = state
     stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.union(stars.select(F.col("component").alias("node"), "component").distinct())

@@ -394,7 +394,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
     if not nodes.isEmpty():
         sketches = described.where("sketch is not null").select("node", "size", "sketch").join(nodes, "node", "left_semi")
         sketches = cut(sketches.dropDuplicates(["node"]))
-        links = components = tried = texts = None
+        components = tried = texts = None
         done = 0
         for most in (1, *PROPOSALS):
             if components is None:
@@ -412,8 +412,10 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
             if texts is None:
                 texts = stored(_whole_texts(docs, words, nodes))
             found = cut(_verified(pairs, texts, words, percent))
-            links = found if links is None else links.union(found)
-            components = connected_components(links)
+            if components is None:
+                components = connected_components(found)
+            elif not found.isEmpty():
+                components = connected_components(found.union(components.select("node", "component")))
         names = names.join(components, "node", "left")
     else:
         names = names.withColumn("component", F.lit(None).cast("long"))

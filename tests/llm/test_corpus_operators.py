@@ -17,6 +17,7 @@ import corpus_pipeline
 from pregao.llm import (
     chat, fingerprints, main_text, mixing, near_copies, neighbours, packing, personal_data, suffix_tree, toxicity,
 )
+from pregao.llm.components import connected_components
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json") if "TOKENIZER_DIR" in os.environ else None
 SYLLABLES = "ka lo mi ne ru ta so ve di pan tor sel".split()
@@ -159,6 +160,13 @@ def test_blocks_of_one_component_are_not_compared(spark, monkeypatch):
         assert linked < 200 or len(rows) < 2 * linked
 
 
+def test_components_of_chains_and_stars(spark):
+    links = [(n, n + 1) for n in range(1, 40)] + [(50, n) for n in range(60, 70)] + [(69, 45), (80, 80)]
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == [(n, 1) for n in range(1, 41)] + [(n, 45) for n in (45, 50, *range(60, 70))]
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 def test_toxicity_learns_words_and_word_parts():
     """Made-up insults: one word, and a family of words that begin alike."""
     rng = random.Random(4)
